@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import date_key
+from .warehouse_sql import with_warehouse
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -421,3 +421,197 @@ def machine_health_summary(fact_sensor_readings: DataFrame, fact_alerts: DataFra
     return j.select("machine_sk", *[F.coalesce(c, zero).alias(c) for c in
                                     ("readings", "anomalies", "alerts", "open_alerts", "maintenance_events")],
                     "maintenance_cost")
+
+
+# -- the same queries in plain SQL over the raw tables, for checking ---------------------------------------------
+
+PRODUCTION_KPIS_SQL = with_warehouse("""
+SELECT dd.year, fa.factory_name, f.line_sk, CAST(sum(f.units_produced) AS BIGINT) AS total_units,
+       CAST(sum(f.units_defective) AS BIGINT) AS total_defects, avg(f.efficiency_percentage) AS avg_eff
+FROM f_production f JOIN d_date dd ON dd.date_sk = f.date_sk JOIN d_factory fa ON fa.factory_sk = f.factory_sk
+WHERE dd.year = 2025 GROUP BY ALL""")
+
+TELEMETRY_VS_DEFECTS_SQL = with_warehouse("""
+SELECT dd.date_actual, dt.hour_of_day, m.machine_name, avg(r.value) AS avg_sensor,
+       CAST(sum(p.units_defective) AS BIGINT) AS defects
+FROM f_sensor_readings r JOIN d_time dt ON dt.time_sk = r.time_sk JOIN d_date dd ON dd.date_sk = r.date_sk
+JOIN d_machine m ON m.machine_sk = r.machine_sk
+LEFT JOIN f_production p ON p.date_sk = r.date_sk AND p.line_sk = r.line_sk
+WHERE dd.date_actual BETWEEN DATE '2025-01-01' AND DATE '2025-01-07' GROUP BY ALL""")
+
+_ALERTS_2025 = """FROM f_alerts f JOIN d_alert_type aty ON aty.alert_type_sk = f.alert_type_sk
+JOIN d_date dd ON dd.date_sk = f.date_sk WHERE dd.year = 2025"""
+
+ALERT_SLA_SQL = with_warehouse(f"""
+SELECT aty.alert_type_name, aty.severity_level, count(*) AS alert_count, avg(f.resolution_time_min) AS mean_resolution_min
+{_ALERTS_2025} GROUP BY ALL
+ORDER BY mean_resolution_min DESC NULLS LAST, alert_type_name ASC NULLS FIRST, severity_level ASC NULLS FIRST""")
+
+ALERT_SLA_BY_ACK_SQL = with_warehouse(f"""
+SELECT aty.alert_type_name, aty.severity_level, f.acknowledged_flag, count(*) AS alert_count,
+       avg(f.resolution_time_min) AS mean_resolution_min
+{_ALERTS_2025} GROUP BY ALL
+ORDER BY mean_resolution_min DESC NULLS LAST, alert_type_name ASC NULLS FIRST, severity_level ASC NULLS FIRST,
+         acknowledged_flag ASC NULLS FIRST""")
+
+MAINTENANCE_COST_SQL = with_warehouse("""
+SELECT m.machine_name, mt.maint_type_name, count(*) AS events, sum(f.cost_amount) AS total_cost,
+       sum(f.downtime_hours) AS total_downtime
+FROM f_maintenance f JOIN d_machine m ON m.machine_sk = f.machine_sk
+JOIN d_maintenance_type mt ON mt.maint_type_sk = f.maintenance_type_sk
+WHERE f.date_sk BETWEEN 20250101 AND 20251231 GROUP BY ALL
+ORDER BY total_cost DESC NULLS LAST, machine_name ASC NULLS FIRST, maint_type_name ASC NULLS FIRST""")
+
+_FLAGGED_ORDERS = """
+SELECT od.order_id, p.product_code, CAST(sum(f.defects_found) AS BIGINT) AS total_defects,
+       avg(f.defect_rate_pct) AS avg_defect_rate, count(*) FILTER (WHERE NOT f.check_passed) AS failed_checks
+FROM f_quality f JOIN d_order od ON od.order_sk = f.order_sk JOIN d_product p ON p.product_sk = f.product_sk
+WHERE f.date_sk BETWEEN 20250101 AND 20251231 GROUP BY ALL HAVING avg(f.defect_rate_pct) > 5"""
+
+QUALITY_BY_ORDER_SQL = with_warehouse(_FLAGGED_ORDERS + """
+ORDER BY avg_defect_rate DESC, order_id ASC NULLS FIRST, product_code ASC NULLS FIRST""")
+
+UNITS_LOST_ON_FAILING_ORDERS_SQL = with_warehouse(f"""
+SELECT q.order_id, q.product_code, q.avg_defect_rate, CAST(coalesce(p.tu, 0) AS BIGINT) AS total_units,
+       CAST(coalesce(p.td, 0) AS BIGINT) AS total_defective
+FROM ({_FLAGGED_ORDERS}) q
+LEFT JOIN (SELECT order_sk, sum(units_produced) AS tu, sum(units_defective) AS td FROM f_production
+           WHERE date_sk BETWEEN 20250101 AND 20251231 AND order_sk IS NOT NULL GROUP BY 1) p
+  ON p.order_sk = q.order_id""")
+
+TOP_ANOMALOUS_SENSORS_SQL = with_warehouse("""
+SELECT s.sensor_id, m.line_id, m.machine_name, count(*) AS anomaly_count, avg(f.quality_score) AS avg_quality
+FROM f_sensor_readings f JOIN d_sensor s ON s.sensor_sk = f.sensor_sk JOIN d_machine m ON m.machine_sk = f.machine_sk
+WHERE f.is_anomaly AND f.date_sk BETWEEN 20250101 AND 20251231 GROUP BY ALL
+ORDER BY anomaly_count DESC, sensor_id ASC NULLS FIRST, line_id ASC NULLS FIRST, machine_name ASC NULLS FIRST
+LIMIT 50""")
+
+STAR_JOIN_SQL = with_warehouse("""
+SELECT f.sensor_reading_sk, m.machine_name, dd.date_actual
+FROM f_sensor_readings f JOIN d_machine m ON m.machine_sk = f.machine_sk JOIN d_date dd ON dd.date_sk = f.date_sk""")
+
+FACT_TO_FACT_JOIN_SQL = with_warehouse("""
+SELECT r.sensor_reading_sk, r.date_sk, r.line_sk, p.units_produced, p.units_defective
+FROM f_sensor_readings r LEFT JOIN f_production p ON p.date_sk = r.date_sk AND p.line_sk = r.line_sk
+WHERE r.date_sk BETWEEN 20250101 AND 20250107""")
+
+DAILY_SENSOR_ROLLUP_SQL = with_warehouse("""
+SELECT date_sk, sensor_sk, count(*) AS reading_count, min(value) AS value_min, max(value) AS value_max,
+       avg(value) AS value_avg, count(*) FILTER (WHERE is_anomaly) AS anomaly_count
+FROM f_sensor_readings WHERE date_sk IS NOT NULL GROUP BY ALL""")
+
+WEEKLY_PRODUCTION_ROLLUP_SQL = with_warehouse("""
+SELECT dd.year, dd.week_of_year, f.line_sk, count(*) AS records, CAST(sum(f.units_produced) AS BIGINT) AS units_produced,
+       CAST(sum(f.units_defective) AS BIGINT) AS units_defective,
+       CAST(sum(f.downtime_minutes) AS BIGINT) AS downtime_minutes
+FROM f_production f JOIN d_date dd ON dd.date_sk = f.date_sk GROUP BY ALL""")
+
+SENSOR_DETAIL_RETENTION_SQL = with_warehouse("""
+SELECT * FROM f_sensor_readings
+WHERE "timestamp" >= TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 90 DAY AND "timestamp" < TIMESTAMP '2026-01-01 00:00:00'""")
+
+MAINTENANCE_COST_PER_OPERATING_HOUR_SQL = with_warehouse("""
+SELECT c.machine_sk, c.total_cost, h.operating_hours,
+       CASE WHEN h.operating_hours <> 0 THEN c.total_cost / h.operating_hours END AS cost_per_hour
+FROM (SELECT machine_sk, sum(cost_amount) AS total_cost FROM f_maintenance WHERE machine_sk IS NOT NULL GROUP BY 1) c
+LEFT JOIN (SELECT machine_sk, max(operating_hours) AS operating_hours FROM d_machine GROUP BY 1) h
+  ON h.machine_sk = c.machine_sk""")
+
+PRODUCTION_BY_SHIFT_SQL = with_warehouse("""
+SELECT f.date_sk, sh.shift_name, count(*) AS records, CAST(sum(f.units_produced) AS BIGINT) AS units_produced,
+       CAST(sum(f.units_defective) AS BIGINT) AS units_defective,
+       CAST(sum(f.downtime_minutes) AS BIGINT) AS downtime_minutes, avg(f.efficiency_percentage) AS avg_efficiency
+FROM f_production f JOIN d_shift sh ON sh.shift_sk = f.shift_sk WHERE f.date_sk IS NOT NULL GROUP BY ALL""")
+
+LINE_DOWNTIME_MONTHLY_SQL = with_warehouse("""
+SELECT coalesce(p.year, m.year) AS year, coalesce(p.month_number, m.month_number) AS month_number,
+       coalesce(p.line_sk, m.line_sk) AS line_sk, p.production_downtime_min, m.maintenance_downtime_hours,
+       coalesce(m.maintenance_events, 0) AS maintenance_events
+FROM (SELECT dd.year, dd.month_number, f.line_sk, CAST(sum(f.downtime_minutes) AS BIGINT) AS production_downtime_min
+      FROM f_production f JOIN d_date dd ON dd.date_sk = f.date_sk WHERE f.line_sk IS NOT NULL GROUP BY ALL) p
+FULL OUTER JOIN
+     (SELECT dd.year, dd.month_number, f.line_sk, sum(f.downtime_hours) AS maintenance_downtime_hours,
+             count(*) AS maintenance_events
+      FROM f_maintenance f JOIN d_date dd ON dd.date_sk = f.date_sk WHERE f.line_sk IS NOT NULL GROUP BY ALL) m
+  ON p.year = m.year AND p.month_number = m.month_number AND p.line_sk = m.line_sk""")
+
+INSPECTOR_QUALITY_SUMMARY_SQL = with_warehouse("""
+SELECT f.operator_sk, op.certification_level, count(*) AS checks, count(*) FILTER (WHERE NOT f.check_passed) AS failed_checks,
+       avg(f.defect_rate_pct) AS avg_defect_rate
+FROM f_quality f JOIN d_operator op ON op.operator_sk = f.operator_sk GROUP BY ALL""")
+
+TECHNICIAN_MAINTENANCE_SUMMARY_SQL = with_warehouse("""
+SELECT operator_sk, count(*) AS events, sum(cost_amount) AS total_cost, sum(labor_hours) AS total_labor_hours,
+       count(DISTINCT machine_sk) AS machines
+FROM f_maintenance WHERE operator_sk IS NOT NULL GROUP BY ALL""")
+
+ALERTS_BY_TIME_OF_DAY_SQL = with_warehouse("""
+SELECT dt.time_of_day, dt.is_peak_hour, count(*) AS alert_count,
+       count(*) FILTER (WHERE f.acknowledged_flag) AS acknowledged_count, avg(f.resolution_time_min) AS mean_resolution_min
+FROM f_alerts f JOIN d_time dt ON dt.time_sk = f.time_sk GROUP BY ALL""")
+
+FACTORY_DAILY_SCORECARD_SQL = with_warehouse("""
+SELECT coalesce(p.factory_id, a.factory_id, m.factory_id) AS factory_id,
+       coalesce(p.date_sk, a.date_sk, m.date_sk) AS date_sk,
+       p.units_produced, p.units_defective, coalesce(a.alert_count, 0) AS alert_count, m.maintenance_cost
+FROM (SELECT factory_sk AS factory_id, date_sk, CAST(sum(units_produced) AS BIGINT) AS units_produced,
+             CAST(sum(units_defective) AS BIGINT) AS units_defective
+      FROM f_production WHERE date_sk IS NOT NULL AND factory_sk IS NOT NULL GROUP BY ALL) p
+FULL OUTER JOIN
+     (SELECT l.factory_id, f.date_sk, count(*) AS alert_count
+      FROM f_alerts f JOIN d_line l ON l.line_sk = f.line_sk
+      WHERE f.date_sk IS NOT NULL AND l.factory_id IN (SELECT factory_id FROM d_factory) GROUP BY ALL) a
+  ON a.factory_id = p.factory_id AND a.date_sk = p.date_sk
+FULL OUTER JOIN
+     (SELECT l.factory_id, f.date_sk, sum(f.cost_amount) AS maintenance_cost
+      FROM f_maintenance f JOIN d_line l ON l.line_sk = f.line_sk
+      WHERE f.date_sk IS NOT NULL AND l.factory_id IN (SELECT factory_id FROM d_factory) GROUP BY ALL) m
+  ON m.factory_id = coalesce(p.factory_id, a.factory_id) AND m.date_sk = coalesce(p.date_sk, a.date_sk)""")
+
+MACHINE_HEALTH_SUMMARY_SQL = with_warehouse("""
+SELECT k.machine_sk, coalesce(r.readings, 0) AS readings, coalesce(r.anomalies, 0) AS anomalies,
+       coalesce(a.alerts, 0) AS alerts, coalesce(a.open_alerts, 0) AS open_alerts,
+       coalesce(m.maintenance_events, 0) AS maintenance_events, m.maintenance_cost
+FROM (SELECT machine_sk FROM f_sensor_readings UNION SELECT machine_sk FROM f_alerts
+      UNION SELECT machine_sk FROM f_maintenance) k
+LEFT JOIN (SELECT machine_sk, count(*) AS readings, count(*) FILTER (WHERE is_anomaly) AS anomalies
+           FROM f_sensor_readings GROUP BY 1) r ON r.machine_sk = k.machine_sk
+LEFT JOIN (SELECT machine_sk, count(*) AS alerts, count(*) FILTER (WHERE resolution_time_min IS NULL) AS open_alerts
+           FROM f_alerts GROUP BY 1) a ON a.machine_sk = k.machine_sk
+LEFT JOIN (SELECT machine_sk, count(*) AS maintenance_events, sum(cost_amount) AS maintenance_cost
+           FROM f_maintenance GROUP BY 1) m ON m.machine_sk = k.machine_sk
+WHERE k.machine_sk IS NOT NULL""")
+
+PRODUCT_YIELD_SQL = with_warehouse("""
+SELECT p.product_code, CAST(sum(f.units_produced) AS BIGINT) AS units_produced,
+       CAST(sum(f.units_defective) AS BIGINT) AS units_defective,
+       CASE WHEN sum(f.units_produced) FILTER (WHERE f.units_defective IS NOT NULL) <> 0 THEN
+         (sum(f.units_produced) FILTER (WHERE f.units_defective IS NOT NULL)
+          - sum(f.units_defective) FILTER (WHERE f.units_produced IS NOT NULL)) * 100.0
+         / sum(f.units_produced) FILTER (WHERE f.units_defective IS NOT NULL) END AS yield_pct
+FROM f_production f JOIN d_product p ON p.product_sk = f.product_sk GROUP BY ALL""")
+
+ROLLING_DEFECT_RATE_SQL = with_warehouse("""
+SELECT d.line_sk, d.date_actual, CAST(sum(x.u) AS BIGINT) AS units_7d, CAST(sum(x.dd) AS BIGINT) AS defective_7d,
+       CASE WHEN sum(x.u) <> 0 THEN sum(x.dd) * 100.0 / sum(x.u) END AS rate_7d_pct
+FROM daily d JOIN daily x ON x.line_sk = d.line_sk
+ AND x.date_actual BETWEEN d.date_actual - INTERVAL 6 DAY AND d.date_actual
+GROUP BY d.line_sk, d.date_actual""", extra_ctes="""
+daily AS (SELECT f.line_sk, dd.date_actual, sum(f.units_produced) AS u, sum(f.units_defective) AS dd
+          FROM f_production f JOIN d_date dd ON dd.date_sk = f.date_sk WHERE f.line_sk IS NOT NULL GROUP BY ALL)""")
+
+ORDER_FULFILLMENT_SQL = with_warehouse("""
+SELECT o.order_id, o.quantity_ordered, o.target_end_date, CAST(coalesce(p.up, 0) AS BIGINT) AS units_produced,
+       CAST(coalesce(p.ud, 0) AS BIGINT) AS units_defective,
+       CASE WHEN o.quantity_ordered <> 0 THEN (coalesce(p.up, 0) - coalesce(p.ud, 0)) * 100.0 / o.quantity_ordered END
+         AS fulfillment_pct,
+       p.last_production_date, p.last_production_date > o.target_end_date AS is_late
+FROM (SELECT order_id, max(quantity_ordered) AS quantity_ordered,
+             max(CAST(try_strptime(target_end_date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS DATE))
+               AS target_end_date
+      FROM c_production_orders GROUP BY 1) o
+LEFT JOIN (SELECT order_id, sum(units_produced) AS up, sum(coalesce(units_defective, 0)) AS ud,
+                  max(CASE WHEN d BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN d END) AS last_production_date
+           FROM (SELECT *, CAST(try_strptime(production_date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d'])
+                                AS DATE) AS d FROM c_production_output)
+           WHERE order_id IS NOT NULL GROUP BY 1) p ON p.order_id = o.order_id""")

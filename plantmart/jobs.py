@@ -293,3 +293,138 @@ def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder, ALL_TABLES)
     return reports.duplicate_key_report({t: wh.cleaned(t) for t in ALL_TABLES})
+
+
+# -- payloads, snapshots, CSV and the ETL run -------------------------------------------------------------------
+# These jobs write; each works in a fresh folder under the session's shared work folder.
+
+def _lake(spark: SparkSession, name: str):
+    from .plans.etl import Lake
+    from .session import scratch_dir
+
+    ensure_utc(spark)
+    return Lake(spark, scratch_dir(spark, name))
+
+
+def payload_split(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per delivered record of every payload document."""
+    from .sources.payloads import payload_split as split
+    from .sources.raw import read_table
+
+    return split(read_table(spark, folder, "payloads"))
+
+
+def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered defect records typed by the declared schema, repeats kept."""
+    return warehouse(spark, folder, ["defects"]).raw["defects"]
+
+
+def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store machines as a new snapshot version and read that version back."""
+    from .sources.raw import read_table
+
+    lake = _lake(spark, "snapshot-write")
+    version = lake.raw.next_version()
+    lake.raw.write("machines", read_table(spark, folder, "machines"), version)
+    return lake.raw.read("machines", version)
+
+
+def snapshot_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Two versions of machines (all rows, then active rows only); read the latest."""
+    from pyspark.sql import functions as F
+
+    from .sources.raw import read_table
+
+    lake = _lake(spark, "snapshot-latest")
+    machines = read_table(spark, folder, "machines")
+    first = lake.raw.next_version()
+    lake.raw.write("machines", machines, first)
+    second = lake.raw.next_version()
+    lake.raw.write("machines", machines.where(F.col("is_active") == F.lit(True)), second)
+    return lake.raw.read("machines")
+
+
+def csv_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write quality checks as CSV and read them back with their own types."""
+    from .schemas import RAW_SCHEMAS
+    from .sources.csv import read_csv, write_csv
+    from .sources.raw import read_table
+
+    lake = _lake(spark, "csv-write")
+    path = f"{lake.exports}/quality_checks.csv"
+    write_csv(read_table(spark, folder, "quality_checks"), path)
+    return read_csv(spark, path, RAW_SCHEMAS["quality_checks"])
+
+
+def extract_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the payload documents into raw snapshots; manifest of tables and record counts."""
+    from .plans import etl
+    from .sources.raw import read_table
+
+    lake = _lake(spark, "extract")
+    return etl.extract_payloads(spark, read_table(spark, folder, "payloads"), lake.raw, lake.next_version())
+
+
+def _landed_lake(spark: SparkSession, folder: str, name: str):
+    from .plans import etl
+    from .sources.raw import read_table
+
+    lake = _lake(spark, name)
+    version = lake.next_version()
+    etl.land_tables(spark, folder, lake, version)
+    etl.extract_payloads(spark, read_table(spark, folder, "payloads"), lake.raw, version)
+    return lake, version
+
+
+def clean_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean every raw table into the processed layer; manifest with row counts and id sums."""
+    from .plans import etl
+
+    lake, version = _landed_lake(spark, folder, "clean-all")
+    return etl.clean_all(spark, lake.raw, lake.processed, version)
+
+
+def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store all dimensions; manifest with row counts and key sums."""
+    from .plans import etl
+
+    lake, version = _landed_lake(spark, folder, "build-dimensions")
+    etl.clean_all(spark, lake.raw, lake.processed, version)
+    return etl.build_dimensions(spark, lake.processed, lake.output, version)
+
+
+def build_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the five facts; manifest with row counts and date key sums."""
+    from .plans import etl
+
+    lake, version = _landed_lake(spark, folder, "build-facts")
+    etl.clean_all(spark, lake.raw, lake.processed, version)
+    etl.build_dimensions(spark, lake.processed, lake.output, version)
+    return etl.build_facts(spark, lake.processed, lake.output, version)
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw layer to star schema in one run; manifest of every table written per layer."""
+    from .plans import etl
+
+    lake, version = _landed_lake(spark, folder, "build-warehouse")
+    return etl.build_warehouse(spark, lake, version)
+
+
+def export_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then export every output table as CSV; manifest of exported tables."""
+    from .plans import etl
+
+    lake, version = _landed_lake(spark, folder, "export")
+    etl.build_warehouse(spark, lake, version)
+    return etl.export_tables(spark, lake.output, lake.exports)
+
+
+def daily_etl_run(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
+    """Extract, transform and load once for a day from a landing folder; the export manifest."""
+    import datetime as dt
+
+    from .plans import etl
+
+    lake = _lake(spark, "daily")
+    return etl.daily_etl_run(spark, folder, lake, run_date or dt.date.today().isoformat())

@@ -25,13 +25,14 @@ class Warehouse:
     """Cleaned tables, dimensions and facts over one set of raw tables."""
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], strict: bool = True,
-                 calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)):
+                 calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+                 cleaned: dict[str, DataFrame] | None = None, dimensions: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw = dict(raw)
         self.strict = strict
         self.calendar = calendar
-        self._cleaned: dict[str, DataFrame] = {}
-        self._dims: dict[str, DataFrame] = {}
+        self._cleaned: dict[str, DataFrame] = dict(cleaned or {})
+        self._dims: dict[str, DataFrame] = dict(dimensions or {})
         self._facts: dict[str, DataFrame] = {}
 
     @classmethod
@@ -49,6 +50,12 @@ class Warehouse:
                 raw[name] = type_records(records, name)
         return cls(spark, raw, strict=strict)
 
+    @classmethod
+    def from_cleaned(cls, spark: SparkSession, cleaned: dict[str, DataFrame], strict: bool = True,
+                     dimensions: dict[str, DataFrame] | None = None) -> Warehouse:
+        """A warehouse over tables that are already clean (for example a processed layer)."""
+        return cls(spark, dict(cleaned), strict=strict, cleaned=cleaned, dimensions=dimensions)
+
     def has(self, table: str) -> bool:
         return table in self.raw
 

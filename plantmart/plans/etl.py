@@ -27,6 +27,7 @@ from ..sources.snapshots import SnapshotStore, _filesystem
 from .dimensions import DIMENSION_ORDER
 from .facts import FACT_ORDER
 from .warehouse import Warehouse
+from .warehouse_sql import with_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -276,3 +277,46 @@ def daily_etl_run(spark: SparkSession, landing: str, lake: Lake, run_date: str,
     manifest = export_tables(spark, lake.output, lake.exports)
     _mark_stage(lake, run_date, "load", version)
     return manifest
+
+
+# -- manifests of a full run in plain SQL over the raw tables, for checking --------------------------------------
+
+_DIM_CTES = {"dim_date": ("d_date", "date_sk"), "dim_time": ("d_time", "time_sk"),
+             "dim_factory": ("d_factory", "factory_sk"), "dim_production_line": ("d_line", "line_sk"),
+             "dim_machine": ("d_machine", "machine_sk"), "dim_sensor": ("d_sensor", "sensor_sk"),
+             "dim_shift": ("d_shift", "shift_sk"), "dim_operator": ("d_operator", "operator_sk"),
+             "dim_order": ("d_order", "order_sk"), "dim_product": ("d_product", "product_sk"),
+             "dim_alert_type": ("d_alert_type", "alert_type_sk"),
+             "dim_maintenance_type": ("d_maintenance_type", "maint_type_sk")}
+_FACT_CTES = {"fact_production": "f_production", "fact_quality": "f_quality",
+              "fact_sensor_readings": "f_sensor_readings", "fact_maintenance": "f_maintenance",
+              "fact_alerts": "f_alerts"}
+
+_CLEAN_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST(sum({i}) AS DECIMAL(38,0)) AS id_sum FROM c_{t}"
+    for t, i in TABLE_IDS.items())
+_DIM_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS table_name, count(*) AS row_count, CAST(sum({k}) AS DECIMAL(38,0)) AS key_sum FROM {c}"
+    for d, (c, k) in _DIM_CTES.items())
+_FACT_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS table_name, count(*) AS row_count, CAST(sum(date_sk) AS DECIMAL(38,0)) AS date_key_sum FROM {c}"
+    for f, c in _FACT_CTES.items())
+
+CLEAN_ALL_SQL = with_warehouse(_CLEAN_COUNTS)
+BUILD_DIMENSIONS_SQL = with_warehouse(_DIM_COUNTS)
+BUILD_FACTS_SQL = with_warehouse(_FACT_COUNTS)
+BUILD_WAREHOUSE_SQL = with_warehouse(
+    f"SELECT 'processed' AS layer, table_name, row_count FROM ({_CLEAN_COUNTS})\nUNION ALL\n"
+    f"SELECT 'output' AS layer, table_name, row_count FROM ({_DIM_COUNTS})\nUNION ALL\n"
+    f"SELECT 'output' AS layer, table_name, row_count FROM ({_FACT_COUNTS})")
+EXPORT_TABLES_SQL = with_warehouse(
+    f"SELECT table_name, row_count FROM ({_DIM_COUNTS})\nUNION ALL\n"
+    f"SELECT table_name, row_count FROM ({_FACT_COUNTS})")
+EXTRACT_PAYLOADS_SQL = """
+SELECT k AS table_name, CAST(sum(coalesce(json_array_length(json_extract(body, '$.tables."' || k || '"')), 0))
+       AS BIGINT) AS row_count
+FROM (SELECT body, unnest(json_keys(body, '$.tables')) AS k FROM payloads)
+GROUP BY k HAVING sum(coalesce(json_array_length(json_extract(body, '$.tables."' || k || '"')), 0)) > 0"""
+SNAPSHOT_MACHINES_SQL = "SELECT * FROM machines"
+ACTIVE_MACHINES_SQL = "SELECT * FROM machines WHERE is_active"
+QUALITY_CHECKS_SQL = "SELECT * FROM quality_checks"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import parse_time
 from .analytics import count_if
+from .warehouse_sql import with_warehouse
 
 
 def anomaly_threshold_check(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -72,3 +73,37 @@ def open_alerts_by_machine(alerts: DataFrame, strict: bool = True) -> DataFrame:
         F.count(F.lit(1)).alias("open_count"),
         count_if(F.col("status") == "acknowledged").alias("acknowledged_count"),
         F.min(parse_time("triggered_at", strict)).alias("oldest_triggered_at"))
+
+
+# -- the same views in plain SQL over the raw tables, for checking -----------------------------------------------
+
+ANOMALY_THRESHOLD_CHECK_SQL = with_warehouse("""
+SELECT t.sensor_id, t.min_threshold, t.max_threshold, count(r.sensor_id) AS readings,
+       count(*) FILTER (WHERE r.is_anomaly) AS flagged,
+       count(*) FILTER (WHERE r.outside) AS outside_count,
+       count(*) FILTER (WHERE r.is_anomaly AND NOT r.outside) AS false_alarms,
+       count(*) FILTER (WHERE r.outside AND NOT coalesce(r.is_anomaly, false)) AS missed
+FROM (SELECT DISTINCT sensor_id, min_threshold, max_threshold FROM c_sensors) t
+LEFT JOIN LATERAL (
+  SELECT x.sensor_id, x.is_anomaly,
+         coalesce((t.min_threshold IS NOT NULL AND x.value < t.min_threshold)
+                  OR (t.max_threshold IS NOT NULL AND x.value > t.max_threshold), false) AS outside
+  FROM c_sensor_readings x WHERE x.sensor_id = t.sensor_id) r ON true
+GROUP BY t.sensor_id, t.min_threshold, t.max_threshold""")
+
+ALERTS_BEFORE_CORRECTIVE_MAINTENANCE_SQL = with_warehouse("""
+SELECT alert_id, machine_id, trig AS triggered_at, log_id, CAST(days AS INTEGER) AS days_to_maintenance
+FROM (SELECT a.*, g.log_id, g.d - CAST(a.trig AS DATE) AS days,
+             row_number() OVER (PARTITION BY a.alert_id, a.sensor_id, a.machine_id, a.alert_type, a.severity,
+                                 a.triggered_at, a.acknowledged_at, a.resolved_at, a.resolved_by
+                                ORDER BY g.d, g.log_id) AS rn
+      FROM (SELECT *, try_strptime(triggered_at, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS trig FROM c_alerts WHERE machine_id IS NOT NULL) a
+      JOIN (SELECT machine_id, log_id, CAST(try_strptime(performed_date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS DATE) AS d FROM c_maintenance_logs
+            WHERE maintenance_type = 'corrective') g
+        ON g.machine_id = a.machine_id AND g.d BETWEEN CAST(a.trig AS DATE) AND CAST(a.trig AS DATE) + 7)
+WHERE rn = 1""")
+
+OPEN_ALERTS_BY_MACHINE_SQL = with_warehouse("""
+SELECT machine_id, severity, count(*) AS open_count, count(*) FILTER (WHERE status = 'acknowledged') AS acknowledged_count,
+       min(try_strptime(triggered_at, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d'])) AS oldest_triggered_at
+FROM c_alerts WHERE status <> 'resolved' GROUP BY ALL""")

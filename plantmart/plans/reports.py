@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ..functions.times import is_bad_time
 from ..schemas import TABLE_IDS, TIME_COLUMNS
 from .analytics import count_if
+from .warehouse_sql import (RAW_DEFECTS_SQL, RAW_MAINTENANCE_SCHEDULES_SQL, RAW_SHIFTS_SQL,
+                            with_warehouse)
 
 # Foreign keys of the raw model: (child table, child column, parent table).
 RELATIONS = (
@@ -106,3 +108,38 @@ def duplicate_key_report(cleaned: dict[str, DataFrame]) -> DataFrame:
             F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("rows_with_repeated_ids"),
         ).select(F.lit(table).alias("table_name"), "rows", "repeated_ids", "rows_with_repeated_ids"))
     return _union(frames)
+
+
+# -- the same reports in plain SQL over the raw tables, for checking ---------------------------------------------
+
+_RAW_SOURCES = {"shifts": RAW_SHIFTS_SQL, "defects": RAW_DEFECTS_SQL,
+                "maintenance_schedules": RAW_MAINTENANCE_SCHEDULES_SQL}
+
+
+def _validate_sql(table: str) -> str:
+    source = _RAW_SOURCES.get(table, table)
+    parts = []
+    for column, rule in table_rules(table):
+        test = (f"{column} IS NULL" if rule == "null_id" else
+                f"{column} IS NOT NULL AND try_strptime({column}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', "
+                f"'%Y-%m-%d']) IS NULL")
+        parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+                     f"count(*) FILTER (WHERE {test}) AS bad_rows FROM {source}")
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_RAW_TABLES_SQL = "\nUNION ALL\n".join(_validate_sql(t) for t in TABLE_IDS)
+
+DUPLICATE_KEY_REPORT_SQL = with_warehouse("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, "
+    f"count(*) FILTER (WHERE n > 1) AS repeated_ids, "
+    f"CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS rows_with_repeated_ids "
+    f"FROM (SELECT {i}, count(*) AS n FROM c_{t} GROUP BY 1)" for t, i in TABLE_IDS.items()))
+
+ORPHAN_KEY_REPORT_SQL = with_warehouse("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS child_table, '{col}' AS child_column, '{p}' AS parent_table, count(*) AS child_rows, "
+    f"count(*) FILTER (WHERE x.{col} IS NULL) AS null_refs, "
+    f"count(*) FILTER (WHERE x.{col} IS NOT NULL AND y.pid IS NULL) AS orphan_refs, "
+    f"count(DISTINCT x.{col}) FILTER (WHERE x.{col} IS NOT NULL AND y.pid IS NULL) AS orphan_values "
+    f"FROM c_{c} x LEFT JOIN (SELECT DISTINCT {TABLE_IDS[p]} AS pid FROM c_{p}) y ON y.pid = x.{col}"
+    for c, col, p in RELATIONS))

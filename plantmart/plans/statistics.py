@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import parse_time
 from .analytics import ratio
+from .warehouse_sql import with_warehouse
 
 
 def quality_control_limits(fact_quality: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -72,4 +73,32 @@ def machine_mtbf(logs: DataFrame, failure_types: tuple[str, ...] = ("corrective"
     return agg.withColumn("mtbf_days", F.when(F.col("failure_days") >= 2, span / (F.col("failure_days") - 1)))
 
 
-__all__ = ["quality_control_limits", "sensor_zscore_anomalies", "approx_sensor_percentiles", "machine_mtbf", "ratio"]
+
+
+# -- the same statistics in plain SQL over the raw tables, for checking ------------------------------------------
+
+QUALITY_CONTROL_LIMITS_SQL = with_warehouse("""
+SELECT line_sk, date_sk, n, p, center, center + 3 * sqrt(center * (1 - center) / n) AS ucl,
+       greatest(0.0, center - 3 * sqrt(center * (1 - center) / n)) AS lcl,
+       p > center + 3 * sqrt(center * (1 - center) / n) OR p < greatest(0.0, center - 3 * sqrt(center * (1 - center) / n))
+         AS out_of_control
+FROM (SELECT line_sk, date_sk, n, d / n AS p, sum(d) OVER (PARTITION BY line_sk) / sum(n) OVER (PARTITION BY line_sk)
+               AS center
+      FROM (SELECT line_sk, date_sk, CAST(sum(sample_size) AS BIGINT) AS n, CAST(sum(defects_found) AS BIGINT) AS d
+            FROM f_quality WHERE sample_size > 0 AND defects_found IS NOT NULL AND date_sk IS NOT NULL
+              AND line_sk IS NOT NULL GROUP BY ALL))""")
+
+SENSOR_ZSCORE_ANOMALIES_SQL = with_warehouse("""
+SELECT reading_id, sensor_id, value, (value - m) / s AS zscore
+FROM (SELECT reading_id, sensor_id, value, avg(value) OVER (PARTITION BY sensor_id) AS m,
+             stddev_pop(value) OVER (PARTITION BY sensor_id) AS s
+      FROM c_sensor_readings WHERE sensor_id IS NOT NULL AND value IS NOT NULL)
+WHERE s > 0 AND abs(value - m) > 3 * s""")
+
+MACHINE_MTBF_SQL = with_warehouse("""
+SELECT machine_id, count(*) AS failure_events, count(DISTINCT d) AS failure_days, min(d) AS first_failure,
+       max(d) AS last_failure,
+       CASE WHEN count(DISTINCT d) >= 2 THEN CAST(max(d) - min(d) AS DOUBLE) / (count(DISTINCT d) - 1) END AS mtbf_days
+FROM (SELECT machine_id, CAST(try_strptime(performed_date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS DATE) AS d FROM c_maintenance_logs
+      WHERE maintenance_type IN ('corrective', 'emergency') AND machine_id IS NOT NULL AND performed_date IS NOT NULL)
+GROUP BY machine_id""")

@@ -428,3 +428,56 @@ def daily_etl_run(spark: SparkSession, folder: str, run_date: str | None = None)
 
     lake = _lake(spark, "daily")
     return etl.daily_etl_run(spark, folder, lake, run_date or dt.date.today().isoformat())
+
+
+# -- streaming --------------------------------------------------------------------------------------------------
+# Each job streams the folder's table file through a fresh checkpoint until all
+# available input is consumed, then returns what its sink holds.
+
+def _stream_source(folder: str, table: str) -> str:
+    """A file-stream source path for a table: its folder, or a glob matching exactly its single file."""
+    from .sources.raw import table_path
+
+    path = table_path(folder, table)
+    return path[:-1] + "[t]"
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    from .session import scratch_dir
+
+    ensure_utc(spark)
+    base = scratch_dir(spark, name)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading fact loaded from the readings file as a stream."""
+    from .streaming import jobs as streams
+
+    wh = warehouse(spark, folder, ["sensors", "machines", "production_lines"])
+    sink, checkpoint = _stream_paths(spark, "stream-readings")
+    query = streams.stream_sensor_readings(
+        spark, _stream_source(folder, "sensor_readings"), sink, checkpoint, wh.dimension("dim_date"),
+        wh.dimension("dim_time"), wh.dimension("dim_sensor"), wh.dimension("dim_machine"),
+        wh.dimension("dim_production_line"))
+    query.awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_sensor_window_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-sensor statistics computed by the streaming job over the readings file."""
+    from .streaming import jobs as streams
+
+    sink, checkpoint = _stream_paths(spark, "stream-window-stats")
+    streams.stream_sensor_window_stats(spark, _stream_source(folder, "sensor_readings"), sink,
+                                       checkpoint).awaitTermination()
+    return streams.read_window_stats(spark, sink)
+
+
+def stream_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily alert counts computed by the streaming job over the alerts file."""
+    from .streaming import jobs as streams
+
+    sink, checkpoint = _stream_paths(spark, "stream-alert-counts")
+    streams.stream_alert_counts(spark, _stream_source(folder, "alerts"), sink, checkpoint).awaitTermination()
+    return streams.read_alert_counts(spark, sink)

@@ -481,3 +481,30 @@ def stream_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _stream_paths(spark, "stream-alert-counts")
     streams.stream_alert_counts(spark, _stream_source(folder, "alerts"), sink, checkpoint).awaitTermination()
     return streams.read_alert_counts(spark, sink)
+
+
+# -- learned scores ---------------------------------------------------------------------------------------------
+
+def reading_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-reading anomaly score learned from the device flags (held-out AUC in the log)."""
+    import logging
+
+    from .plans import models
+
+    wh = warehouse(spark, folder, ["sensor_readings", "sensors"])
+    result = models.reading_anomaly_model(wh.cleaned("sensor_readings"), wh.cleaned("sensors"))
+    logging.getLogger(__name__).info("reading anomaly model: held-out AUC %.4f", result.test_auc)
+    return result.scores
+
+
+def maintenance_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and day, the chance of corrective or emergency maintenance within seven days."""
+    import logging
+
+    from .plans import models
+
+    wh = warehouse(spark, folder, ["alerts", "sensor_readings", "maintenance_logs", "machines"])
+    result = models.maintenance_risk_model(wh.cleaned("alerts"), wh.cleaned("sensor_readings"),
+                                           wh.cleaned("maintenance_logs"), wh.cleaned("machines"))
+    logging.getLogger(__name__).info("maintenance risk model: held-out AUC %.4f", result.test_auc)
+    return result.scores

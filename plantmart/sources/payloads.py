@@ -50,7 +50,7 @@ def records_to_table(records: DataFrame, schema: T.StructType) -> DataFrame:
     return typed.select(*[F.col("r").getField(f.name).alias(f.name) for f in schema.fields])
 
 
-_NUMERIC = re.compile(r"\b(?:BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE|DECIMAL\(\d+,\s*\d+\))\b")
+_NUMERIC = re.compile(r"\b(?:BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE)\b|\bDECIMAL\(\d+,\s*\d+\)", re.IGNORECASE)
 
 
 def infer_record_schema(records: DataFrame) -> str:

@@ -38,6 +38,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _in_parallel(tasks: list, max_workers: int = 8) -> list:
+    """Run independent table writes as concurrent Spark jobs; results in task order.
+
+    Each task is a zero-argument callable.  Spark schedules the jobs of all
+    threads on the same executors, so small tables no longer wait on each other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 @dataclass
 class Lake:
     """The layers of one warehouse: raw, processed and output snapshots plus CSV exports."""
@@ -80,8 +94,9 @@ def land_tables(spark: SparkSession, folder: str, lake: Lake, version: str,
         if info.type == pafs.FileType.NotFound:
             log.warning("raw table %s is not in %s; skipped", name, folder)
             continue
-        lake.raw.write(name, read_table(spark, folder, name), version)
         stored.append(name)
+    raw = lake.raw
+    _in_parallel([lambda n=n: raw.write(n, read_table(spark, folder, n), version) for n in stored])
     return stored
 
 
@@ -103,8 +118,7 @@ def extract_payloads(spark: SparkSession, payloads: DataFrame, raw: SnapshotStor
     skipped = sorted(set(r["n"] for r in listed.collect()) - set(names))
     if skipped:
         log.warning("payload tables without records skipped: %s", ", ".join(skipped))
-    for name in names:
-        raw.write(name, type_records(records, name), version)
+    _in_parallel([lambda n=n: raw.write(n, type_records(records, n), version) for n in names])
     return records.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -113,20 +127,21 @@ def clean_all(spark: SparkSession, raw: SnapshotStore, processed: SnapshotStore,
 
     Absent tables are skipped and logged.  Manifest: table_name, row_count, id_sum.
     """
-    frames = []
+    present = []
     for table in ALL_TABLES:
         try:
-            df = raw.read(table)
+            present.append((table, raw.read(table)))
         except KeyError:
             log.warning("raw table %s has no snapshot; skipped", table)
-            continue
-        processed.write(table, clean(table, df), version)
+    if not present:
+        raise ValueError("no raw table has a snapshot")
+    _in_parallel([lambda t=t, df=df: processed.write(t, clean(t, df), version) for t, df in present])
+    frames = []
+    for table, _ in present:
         back = processed.read(table, version)
         frames.append(back.agg(F.count(F.lit(1)).alias("row_count"),
                                F.sum(F.col(TABLE_IDS[table]).cast("decimal(38,0)")).cast("decimal(38,0)").alias("id_sum"))
                       .select(F.lit(table).alias("table_name"), "row_count", "id_sum"))
-    if not frames:
-        raise ValueError("no raw table has a snapshot")
     return _union(frames)
 
 
@@ -144,12 +159,16 @@ def build_dimensions(spark: SparkSession, processed: SnapshotStore, output: Snap
                      version: str) -> DataFrame:
     """Build every dimension whose source is present; manifest: table_name, row_count, key_sum."""
     wh = Warehouse.from_cleaned(spark, _latest_all(processed, ALL_TABLES))
-    frames = []
+    names = []
     for name in DIMENSION_ORDER:
         if not wh.can_build_dimension(name):
             log.warning("dimension %s skipped: its source table is absent", name)
             continue
-        output.write(name, wh.dimension(name), version)
+        names.append(name)
+    plans = {n: wh.dimension(n) for n in names}
+    _in_parallel([lambda n=n: output.write(n, plans[n], version) for n in names])
+    frames = []
+    for name in names:
         back = output.read(name, version)
         key = back.columns[0]
         frames.append(back.agg(F.count(F.lit(1)).alias("row_count"),
@@ -169,15 +188,19 @@ def build_facts(spark: SparkSession, processed: SnapshotStore, output: SnapshotS
         if output.has_version(name, version):
             dims[name] = output.read(name, version)
     wh = Warehouse.from_cleaned(spark, _latest_all(processed, ALL_TABLES), strict=strict, dimensions=dims)
-    frames = []
-    for name in FACT_ORDER:
-        from .facts import FACT_INPUTS
+    from .facts import FACT_INPUTS
 
+    names = []
+    for name in FACT_ORDER:
         sources, needed = FACT_INPUTS[name]
         if not all(wh.has(t) for t in sources) or not all(d in dims for d in needed):
             log.warning("fact %s skipped: an input is missing", name)
             continue
-        output.write(name, wh.fact(name), version)
+        names.append(name)
+    plans = {n: wh.fact(n) for n in names}
+    _in_parallel([lambda n=n: output.write(n, plans[n], version) for n in names])
+    frames = []
+    for name in names:
         back = output.read(name, version)
         frames.append(back.agg(F.count(F.lit(1)).alias("row_count"),
                                F.sum(F.col("date_sk").cast("decimal(38,0)")).cast("decimal(38,0)").alias("date_key_sum"))
@@ -222,13 +245,15 @@ def export_tables(spark: SparkSession, output: SnapshotStore, exports_root: str,
     A table folder without a finished snapshot is an error naming that table.
     Manifest: table_name, row_count.
     """
-    frames = []
+    snaps = []
     for table in output.tables():
         try:
-            snap = output.read(table, version) if version else output.read(table)
+            snaps.append((table, output.read(table, version) if version else output.read(table)))
         except KeyError as exc:
             raise ValueError(f"output table {table!r} has no snapshot to export") from exc
-        write_csv(snap, f"{exports_root.rstrip('/')}/{table}.csv")
+    _in_parallel([lambda t=t, df=df: write_csv(df, f"{exports_root.rstrip('/')}/{t}.csv") for t, df in snaps])
+    frames = []
+    for table, snap in snaps:
         frames.append(snap.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table_name"),
                                                                              "row_count"))
     if not frames:

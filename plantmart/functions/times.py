@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # Accepted layouts of time text, most common first.
 TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd")
 
+# The three layouts as one pattern: the ISO ``T`` separator is read as a space
+# and the time of day is an optional section.
+_ONE_PATTERN = "yyyy-MM-dd[ HH:mm:ss]"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,7 +26,7 @@ def _col(c: str | Column) -> Column:
 def try_parse_time(c: str | Column) -> Column:
     """Parse time text in any accepted layout; NULL when none fits."""
     text = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
+    return F.try_to_timestamp(F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})T", "$1 "), F.lit(_ONE_PATTERN))
 
 
 def parse_time(c: str | Column, strict: bool = True, name: str | None = None) -> Column:

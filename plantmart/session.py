@@ -19,6 +19,15 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Runtime settings applied to any session a job is handed.  Constraint
+# propagation re-derives filters from every join and projection; on the long
+# time-parsing expressions of the facts it multiplies planning time while the
+# plans already filter explicitly, so it is switched off.
+JOB_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "plantmart",
                   shuffle_partitions: int | None = None,
@@ -27,7 +36,7 @@ def build_session(master: str | None = None, app_name: str = "plantmart",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = dict(DEFAULT_CONF)
+    conf = dict(DEFAULT_CONF, **JOB_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
@@ -39,8 +48,9 @@ def build_session(master: str | None = None, app_name: str = "plantmart",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Plant times are UTC text; parse and render them in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Plant times are UTC text; parse and render them in UTC.  Also applies the other job settings."""
+    for key, value in JOB_CONF.items():
+        spark.conf.set(key, value)
 
 
 def work_dir(spark: SparkSession) -> str:

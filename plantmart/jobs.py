@@ -508,3 +508,187 @@ def maintenance_risk_model(spark: SparkSession, folder: str) -> DataFrame:
                                            wh.cleaned("maintenance_logs"), wh.cleaned("machines"))
     logging.getLogger(__name__).info("maintenance risk model: held-out AUC %.4f", result.test_auc)
     return result.scores
+
+
+# -- single operators over the cleaned plant tables -------------------------------------------------------------
+# Each shows one building block of the warehouse on real tables: the row id and what the operator computes.
+
+def _cleaned(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return warehouse(spark, folder, [table]).cleaned(table)
+
+
+def fill_from_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts without an acknowledgement time take their resolution time."""
+    from pyspark.sql import functions as F
+
+    alerts = cleaning.drop_null_ids(cleaning.dedup_rows(warehouse(spark, folder, ["alerts"]).raw["alerts"]), "alert_id")
+    return alerts.select("alert_id", cleaning.fill_from_column("acknowledged_at", "resolved_at").alias("acknowledged_at"),
+                         F.col("resolved_at"))
+
+
+def fill_constant(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts without a resolver get the fixed label; empty strings stay."""
+    alerts = cleaning.drop_null_ids(cleaning.dedup_rows(warehouse(spark, folder, ["alerts"]).raw["alerts"]), "alert_id")
+    return alerts.select("alert_id", cleaning.fill_constant("resolved_by", cleaning.UNKNOWN_RESOLVER).alias("resolved_by"))
+
+
+def entity_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The generic entity-dimension projection shown on machines (key copy first, configured columns)."""
+    from .plans.dimensions import ENTITY_DIMENSIONS
+    from .plans.dimensions import entity_dimension as project
+
+    spec = ENTITY_DIMENSIONS["dim_machine"]
+    return project(_cleaned(spark, folder, "machines"), spec.natural_key, spec.surrogate_key, spec.columns)
+
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines stored as a named snapshot version and scanned back from that version's folder."""
+    from .sources.raw import read_table
+
+    lake = _lake(spark, "parquet-scan")
+    version = lake.raw.next_version()
+    path = lake.raw.write("machines", read_table(spark, folder, "machines"), version)
+    return spark.read.parquet(path)
+
+
+def _readings_keys(spark: SparkSession, folder: str):
+    from pyspark.sql import functions as F
+
+    from .functions.times import parse_time
+
+    wh = warehouse(spark, folder, ["sensor_readings", "machines", "production_lines"])
+    readings = wh.cleaned("sensor_readings").select("reading_id", "machine_id", parse_time("timestamp").alias("ts"))
+    return wh, readings, F
+
+
+def lookup_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading id and the machine key found for its machine id (NULL when unmatched)."""
+    from .operators.lookups import lookup
+
+    wh, readings, _ = _readings_keys(spark, folder)
+    return lookup(readings, wh.dimension("dim_machine"), "machine_id", "machine_id",
+                  {"machine_sk": "machine_sk"}).select("reading_id", "machine_sk")
+
+
+def lookup_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading id and the calendar key of its day (NULL outside the calendar)."""
+    from .operators.lookups import lookup_date as by_day
+
+    wh, readings, F = _readings_keys(spark, folder)
+    return by_day(readings, wh.dimension("dim_date"), F.to_date("ts")).select("reading_id", "date_sk")
+
+
+def lookup_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading id and the hour key of its time."""
+    from .operators.lookups import lookup_hour as by_hour
+
+    wh, readings, F = _readings_keys(spark, folder)
+    return by_hour(readings, wh.dimension("dim_time"), F.col("ts")).select("reading_id", "time_sk")
+
+
+def lookup_parent(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading id with its machine key and, through the machine, its line key."""
+    from .operators.lookups import lookup_parent as two_hops
+
+    wh, readings, _ = _readings_keys(spark, folder)
+    return two_hops(readings, wh.dimension("dim_machine"), "machine_id", "machine_sk", "line_id",
+                    wh.dimension("dim_production_line"), "line_id", "line_sk", left="machine_id",
+                    out_child="machine_sk", out_parent="line_sk").select("reading_id", "machine_sk", "line_sk")
+
+
+def lookup_composite(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert id and the alert-type key matched on type and severity together."""
+    from .operators.lookups import lookup_composite as on_pairs
+
+    wh = warehouse(spark, folder, ["alerts"])
+    return on_pairs(wh.cleaned("alerts"), wh.dimension("dim_alert_type"),
+                    [("alert_type", "alert_type_name"), ("severity", "severity_level")],
+                    "alert_type_sk", "alert_type_sk").select("alert_id", "alert_type_sk")
+
+
+def lookup_extracted_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintenance log id and the operator key read from the digits of ``performed_by``."""
+    from .operators.lookups import lookup_extracted_id as by_digits
+
+    wh = warehouse(spark, folder, ["maintenance_logs", "operators"])
+    return by_digits(wh.cleaned("maintenance_logs"), wh.dimension("dim_operator"), "performed_by", "operator_id",
+                     "operator_sk", "operator_sk").select("log_id", "operator_sk")
+
+
+def enrich_from_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Output id with the product code and ordered quantity of every order row of its order."""
+    from .operators.lookups import lookup
+
+    wh = warehouse(spark, folder, ["production_output", "production_orders"])
+    return lookup(wh.cleaned("production_output"), wh.cleaned("production_orders"), "order_id", "order_id",
+                  {"product_code": "product_code", "quantity_ordered": "quantity_ordered"}
+                  ).select("output_id", "product_code", "quantity_ordered")
+
+
+def dense_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct product codes of the orders with their dense key."""
+    from .operators.keys import dense_key
+
+    return dense_key(_cleaned(spark, folder, "production_orders"), ["product_code"], "product_sk")
+
+
+def fact_row_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert id with a generated unique row key."""
+    from .operators.keys import row_key
+
+    return _cleaned(spark, folder, "alerts").select("alert_id", row_key().alias("alert_sk"))
+
+
+def _measure(table: str, id_column: str, build):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        df = _cleaned(spark, folder, table)
+        return df.select(id_column, *build(df))
+    return job
+
+
+def _resolution(df):
+    from .functions.measures import resolution_time_min as minutes
+    from .functions.times import parse_time
+
+    return [minutes(parse_time("triggered_at"), parse_time("resolved_at")).alias("resolution_time_min")]
+
+
+def _normalized(df):
+    from pyspark.sql import functions as F
+
+    from .functions.measures import quality_score_int
+    from .functions.times import parse_time
+
+    return [parse_time("timestamp").alias("timestamp"), F.col("value"), F.col("is_anomaly"),
+            quality_score_int().alias("quality_score")]
+
+
+def _m(name):
+    from .functions import measures
+
+    return getattr(measures, name)
+
+
+cycle_time_avg = _measure("production_output", "output_id", lambda df: [_m("cycle_time_avg")().alias("cycle_time_avg")])
+defect_rate_pct = _measure("quality_checks", "check_id", lambda df: [_m("defect_rate_pct")().alias("defect_rate_pct")])
+check_passed = _measure("quality_checks", "check_id", lambda df: [_m("check_passed")().alias("check_passed")])
+resolution_time_min = _measure("alerts", "alert_id", _resolution)
+acknowledged_flag = _measure("alerts", "alert_id", lambda df: [_m("acknowledged_flag")().alias("acknowledged_flag")])
+labor_hours = _measure("maintenance_logs", "log_id", lambda df: [_m("labor_hours")().alias("labor_hours")])
+normalize_readings = _measure("sensor_readings", "reading_id", _normalized)
+alert_category = _measure("alerts", "alert_id", lambda df: [df["alert_type"], _m("alert_category")().alias("category")])
+requires_ack = _measure("alerts", "alert_id", lambda df: [df["severity"], _m("requires_ack")().alias("requires_ack")])
+
+for _name, _doc in {
+    "cycle_time_avg": "Output id and its average cycle time.",
+    "defect_rate_pct": "Check id and its defect rate in percent.",
+    "check_passed": "Check id and whether it passed.",
+    "resolution_time_min": "Alert id and its resolution time in minutes.",
+    "acknowledged_flag": "Alert id and whether it was acknowledged.",
+    "labor_hours": "Log id and its labour hours.",
+    "normalize_readings": "Reading id with its parsed time and typed measures.",
+    "alert_category": "Alert id, type and category.",
+    "requires_ack": "Alert id, severity and whether acknowledgement is required.",
+}.items():
+    globals()[_name].__name__ = _name
+    globals()[_name].__doc__ = _doc

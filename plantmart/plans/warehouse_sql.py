@@ -202,3 +202,56 @@ DIM_MAINTENANCE_TYPE_SQL = _select_all("d_maintenance_type")
 
 # The reading fact (its key is the reading id, so it compares row by row).
 FACT_SENSOR_READINGS_SQL = _select_all("f_sensor_readings")
+
+
+# Single operators over the cleaned tables.
+_TS3 = "['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']"
+_DEDUPED_ALERTS = "(SELECT DISTINCT * FROM alerts WHERE alert_id IS NOT NULL)"
+FILL_ACKNOWLEDGED_SQL = (f"SELECT alert_id, coalesce(acknowledged_at, resolved_at) AS acknowledged_at, resolved_at "
+                         f"FROM {_DEDUPED_ALERTS}")
+FILL_RESOLVER_SQL = f"SELECT alert_id, coalesce(resolved_by, 'unknown') AS resolved_by FROM {_DEDUPED_ALERTS}"
+ENTITY_DIMENSION_SQL = DIM_MACHINE_SQL
+MACHINE_KEYS_OF_READINGS_SQL = with_warehouse(
+    "SELECT r.reading_id, m.machine_sk FROM c_sensor_readings r LEFT JOIN d_machine m ON m.machine_id = r.machine_id")
+DATE_KEYS_OF_READINGS_SQL = with_warehouse(
+    f"SELECT r.reading_id, d.date_sk FROM c_sensor_readings r "
+    f"LEFT JOIN d_date d ON d.date_actual = CAST(try_strptime(r.\"timestamp\", {_TS3}) AS DATE)")
+HOUR_KEYS_OF_READINGS_SQL = with_warehouse(
+    f"SELECT r.reading_id, t.time_sk FROM c_sensor_readings r "
+    f"LEFT JOIN d_time t ON t.time_sk = hour(try_strptime(r.\"timestamp\", {_TS3}))")
+MACHINE_AND_LINE_KEYS_OF_READINGS_SQL = with_warehouse(
+    "SELECT r.reading_id, m.machine_sk, l.line_sk FROM c_sensor_readings r "
+    "LEFT JOIN d_machine m ON m.machine_id = r.machine_id LEFT JOIN d_line l ON l.line_id = m.line_id")
+ALERT_TYPE_KEYS_SQL = with_warehouse(
+    "SELECT a.alert_id, t.alert_type_sk FROM c_alerts a LEFT JOIN d_alert_type t "
+    "ON t.alert_type_name = a.alert_type AND t.severity_level = a.severity")
+TECHNICIAN_KEYS_SQL = with_warehouse(
+    "SELECT g.log_id, o.operator_sk FROM c_maintenance_logs g LEFT JOIN d_operator o "
+    "ON o.operator_id = TRY_CAST(NULLIF(regexp_extract(g.performed_by, '([0-9]+)', 1), '') AS BIGINT)")
+ORDER_ATTRIBUTES_OF_OUTPUT_SQL = with_warehouse(
+    "SELECT o.output_id, r.product_code, r.quantity_ordered FROM c_production_output o "
+    "LEFT JOIN c_production_orders r ON r.order_id = o.order_id")
+PRODUCT_KEYS_SQL = with_warehouse("SELECT product_sk, product_code FROM d_product")
+CYCLE_TIME_SQL = with_warehouse(
+    "SELECT output_id, CASE WHEN units_produced > 0 THEN (480 - downtime_minutes) / units_produced END "
+    "AS cycle_time_avg FROM c_production_output")
+DEFECT_RATE_SQL = with_warehouse(
+    "SELECT check_id, CASE WHEN sample_size > 0 THEN (defects_found / sample_size) * 100 ELSE 0.0 END "
+    "AS defect_rate_pct FROM c_quality_checks")
+CHECK_PASSED_SQL = with_warehouse(
+    "SELECT check_id, coalesce(lower(result) = 'pass', false) AS check_passed FROM c_quality_checks")
+RESOLUTION_TIME_SQL = with_warehouse(
+    f"SELECT alert_id, (epoch(try_strptime(resolved_at, {_TS3})) - epoch(try_strptime(triggered_at, {_TS3}))) / 60.0 "
+    f"AS resolution_time_min FROM c_alerts")
+ACKNOWLEDGED_FLAG_SQL = with_warehouse(
+    "SELECT alert_id, acknowledged_at IS NOT NULL AS acknowledged_flag FROM c_alerts")
+LABOR_HOURS_SQL = with_warehouse("SELECT log_id, coalesce(downtime_hours, 0.0) AS labor_hours FROM c_maintenance_logs")
+NORMALIZED_READINGS_SQL = with_warehouse(
+    f"SELECT reading_id, try_strptime(\"timestamp\", {_TS3}) AS \"timestamp\", value, is_anomaly, "
+    f"CAST(trunc(quality_score) AS INTEGER) AS quality_score FROM c_sensor_readings")
+ALERT_CATEGORY_SQL = with_warehouse(
+    "SELECT alert_id, alert_type, CASE WHEN contains(alert_type, 'threshold') THEN 'Quality' "
+    "WHEN contains(alert_type, 'quality') THEN 'Environmental' WHEN contains(alert_type, 'machine') THEN 'Mechanical' "
+    "WHEN contains(alert_type, 'offline') THEN 'Electrical' ELSE 'Operational' END AS category FROM c_alerts")
+REQUIRES_ACK_SQL = with_warehouse(
+    "SELECT alert_id, severity, coalesce(severity IN ('critical', 'high'), false) AS requires_ack FROM c_alerts")

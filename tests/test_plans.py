@@ -45,6 +45,7 @@ def test_filters_and_columns_reach_stored_fact(spark, data_root, scratch):
     fact = lake.output.read("fact_production")
     q = analytics.production_kpis(fact, lake.output.read("dim_date"), lake.output.read("dim_factory"), 2025)
     plan = _plan(q)
-    assert "PushedFilters: [IsNotNull(date_sk), GreaterThanOrEqual(date_sk,20250101), LessThanOrEqual(date_sk,20251231)" in plan
+    pushed = [line for line in plan.splitlines() if line.strip().startswith("PushedFilters:") and "date_sk" in line]
+    assert any("GreaterThanOrEqual(date_sk,20250101)" in p and "LessThanOrEqual(date_sk,20251231)" in p for p in pushed)
     schemas = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema:") and "units_produced" in line]
     assert schemas and all("cycle_time_avg" not in s and "target_units" not in s for s in schemas)

@@ -282,7 +282,12 @@ def open_alerts_by_machine(spark: SparkSession, folder: str) -> DataFrame:
 # -- data-quality reports ---------------------------------------------------------------------------------------
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.validate_raw_tables(warehouse(spark, folder, ALL_TABLES).raw)
+    """Missing ids and unreadable times per raw table; breaking rows go to a quarantine table."""
+    from .plans import etl
+
+    lake = _lake(spark, "validate")
+    return etl.validate_and_quarantine(spark, warehouse(spark, folder, ALL_TABLES).raw, lake.raw,
+                                       lake.next_version())
 
 
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:

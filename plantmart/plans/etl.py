@@ -345,3 +345,53 @@ GROUP BY k HAVING sum(coalesce(json_array_length(json_extract(body, '$.tables."'
 SNAPSHOT_MACHINES_SQL = "SELECT * FROM machines"
 ACTIVE_MACHINES_SQL = "SELECT * FROM machines WHERE is_active"
 QUALITY_CHECKS_SQL = "SELECT * FROM quality_checks"
+
+
+# -- rollups, detail retention and raw-data quarantine ----------------------------------------------------------
+
+def build_rollups(spark: SparkSession, output: SnapshotStore, version: str) -> DataFrame:
+    """Store the daily sensor rollup and the weekly production rollup as output tables of ``version``.
+
+    Manifest: table_name, row_count.
+    """
+    from .analytics import daily_sensor_rollup, weekly_production_rollup
+
+    readings = output.read("fact_sensor_readings")
+    rollups = {
+        "daily_sensor_rollup": daily_sensor_rollup(readings),
+        "weekly_production_rollup": weekly_production_rollup(output.read("fact_production"), output.read("dim_date")),
+    }
+    _in_parallel([lambda n=n: output.write(n, rollups[n], version) for n in rollups])
+    return _union([output.read(n, version).agg(F.count(F.lit(1)).alias("row_count"))
+                   .select(F.lit(n).alias("table_name"), "row_count") for n in rollups])
+
+
+def apply_detail_retention(spark: SparkSession, output: SnapshotStore, version: str,
+                           as_of: str = "2026-01-01 00:00:00", days: int = 90) -> DataFrame:
+    """Replace the stored reading detail by its last ``days`` days, keeping history in daily rollups.
+
+    The daily rollup is (re)built from the full detail first and stored under
+    ``version``; only then is the shortened detail written as a newer version of
+    the reading fact.  Older versions stay readable.  Returns the retained rows.
+    """
+    from .analytics import daily_sensor_rollup, sensor_detail_retention
+
+    detail = output.read("fact_sensor_readings")
+    if not output.has_version("daily_sensor_rollup", version):
+        output.write("daily_sensor_rollup", daily_sensor_rollup(detail), version)
+    retained_version = output.next_version(["fact_sensor_readings", "daily_sensor_rollup"])
+    output.write("fact_sensor_readings", sensor_detail_retention(detail, as_of, days), retained_version)
+    return output.read("fact_sensor_readings", retained_version)
+
+
+def validate_and_quarantine(spark: SparkSession, raw_tables: dict[str, DataFrame], quarantine: SnapshotStore,
+                            version: str) -> DataFrame:
+    """Count rule breaks per raw table and store every breaking row once in a ``quarantine`` table.
+
+    Returns the counts (table_name, column_name, rule, bad_rows).
+    """
+    from .reports import quarantine_rows, validate_raw_tables
+
+    rows = _union([quarantine_rows(t, df) for t, df in raw_tables.items() if t in TABLE_IDS])
+    quarantine.write("quarantine", rows, version)
+    return validate_raw_tables(raw_tables)

@@ -78,3 +78,40 @@ def test_no_records_is_an_error(spark, scratch):
     lake = etl.Lake(spark, os.path.join(scratch, "lake"))
     with pytest.raises(ValueError, match="no payload document"):
         etl.extract_payloads(spark, docs, lake.raw, lake.next_version())
+
+
+def test_rollups_and_retention(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from plantmart.plans import analytics
+
+    src = os.path.join(data_root, "sf0.001")
+    lake = etl.Lake(spark, os.path.join(scratch, "lake"))
+    version = lake.next_version()
+    etl.land_tables(spark, src, lake, version)
+    etl.extract_payloads(spark, read_table(spark, src, "payloads"), lake.raw, version)
+    etl.build_warehouse(spark, lake, version)
+    full = lake.output.read("fact_sensor_readings")
+    names = {r.table_name for r in etl.build_rollups(spark, lake.output, version).collect()}
+    assert names == {"daily_sensor_rollup", "weekly_production_rollup"}
+    kept = etl.apply_detail_retention(spark, lake.output, version)
+    expected = analytics.sensor_detail_retention(full)
+    assert kept.exceptAll(expected).count() == 0 and expected.exceptAll(kept).count() == 0
+    assert lake.output.read("fact_sensor_readings").count() == kept.count() < full.count()
+    rollup = lake.output.read("daily_sensor_rollup")
+    assert rollup.agg(F.sum("reading_count")).first()[0] == full.where("date_sk IS NOT NULL").count()
+    assert len(lake.output.versions("fact_sensor_readings")) == 2
+
+
+def test_quarantine_holds_each_breaking_row_once(spark, scratch):
+    # Made-up raw rows: one without an id, one with unreadable time text, one with both.
+    logs = spark.createDataFrame(
+        [(1, 1, "corrective", "2024-01-01", None, None, None, None), (None, 1, "corrective", "2024-01-01", None, None, None, None),
+         (3, 1, "corrective", "01/02/2024", None, None, None, None), (None, 1, "x", "soon", None, None, None, None)],
+        RAW_SCHEMAS["maintenance_logs"])
+    lake = etl.Lake(spark, os.path.join(scratch, "lake"))
+    counts = {(r.column_name, r.rule): r.bad_rows for r in
+              etl.validate_and_quarantine(spark, {"maintenance_logs": logs}, lake.raw, lake.next_version()).collect()}
+    assert counts == {("log_id", "null_id"): 2, ("performed_date", "bad_time"): 2}
+    q = lake.raw.read("quarantine").collect()
+    assert len(q) == 3 and sorted(len(r.broken_rules) for r in q) == [1, 1, 2]

@@ -9,6 +9,7 @@ filters of whatever query finally runs over them down to the scans.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +22,33 @@ from .dimensions import (CALENDAR_END, CALENDAR_START, DIMENSION_SOURCES, build_
 from .facts import FACT_INPUTS, build_fact
 
 
+class LazyTables(Mapping):
+    """Named tables that are read only when first used (and then kept)."""
+
+    def __init__(self, loaders: dict[str, Callable[[], DataFrame]]):
+        self._loaders = dict(loaders)
+        self._loaded: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._loaded:
+            self._loaded[name] = self._loaders[name]()
+        return self._loaded[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._loaders)
+
+    def __len__(self) -> int:
+        return len(self._loaders)
+
+
 class Warehouse:
     """Cleaned tables, dimensions and facts over one set of raw tables."""
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], strict: bool = True,
+    def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame], strict: bool = True,
                  calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
                  cleaned: dict[str, DataFrame] | None = None, dimensions: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.raw = dict(raw)
+        self.raw = raw
         self.strict = strict
         self.calendar = calendar
         self._cleaned: dict[str, DataFrame] = dict(cleaned or {})
@@ -38,17 +58,24 @@ class Warehouse:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, strict: bool = True,
                     tables: list[str] | None = None) -> Warehouse:
-        """Raw tables from ``<folder>/<name>.parquet``, payload tables split from ``payloads``."""
-        raw: dict[str, DataFrame] = {}
+        """Raw tables from ``<folder>/<name>.parquet``, payload tables split from ``payloads``.
+
+        Tables are read lazily, so a query touches only the files it uses.
+        """
+        loaders: dict[str, Callable[[], DataFrame]] = {}
+        split: list[DataFrame] = []
+
+        def records() -> DataFrame:
+            if not split:
+                split.append(payload_split(read_table(spark, folder, "payloads")))
+            return split[0]
+
         for name in tables or FILE_TABLES:
             if name in FILE_TABLES:
-                raw[name] = read_table(spark, folder, name)
-        wanted = [t for t in (tables or PAYLOAD_TABLES) if t in PAYLOAD_TABLES]
-        if wanted:
-            records = payload_split(read_table(spark, folder, "payloads"))
-            for name in wanted:
-                raw[name] = type_records(records, name)
-        return cls(spark, raw, strict=strict)
+                loaders[name] = lambda n=name: read_table(spark, folder, n)
+        for name in [t for t in (tables or PAYLOAD_TABLES) if t in PAYLOAD_TABLES]:
+            loaders[name] = lambda n=name: type_records(records(), n)
+        return cls(spark, LazyTables(loaders), strict=strict)
 
     @classmethod
     def from_cleaned(cls, spark: SparkSession, cleaned: dict[str, DataFrame], strict: bool = True,

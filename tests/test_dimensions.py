@@ -60,3 +60,14 @@ def test_dim_maintenance_type(spark):
                                  "log_id bigint, maintenance_type string")
     got = [tuple(r) for r in D.dim_maintenance_type(logs).orderBy("maint_type_sk").collect()]
     assert got == [(1, "corrective"), (2, "predictive"), (3, "preventive")]
+
+
+def test_dense_key_by_ranges_equals_single_window(spark):
+    from plantmart.operators.keys import dense_key
+
+    rows = [(f"P{(i * 7919) % 1000:04d}" if i % 13 else None, i % 3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "code string, grp int")
+    single = sorted(dense_key(df, ["code", "grp"], "k").collect())
+    ranged = sorted(dense_key(df, ["code", "grp"], "k", single_task_limit=0).collect())
+    assert single == ranged
+    assert [r.k for r in single] == list(range(1, len(single) + 1))

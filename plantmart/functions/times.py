@@ -2,8 +2,8 @@
 
 Plant systems deliver UTC times as ``yyyy-MM-dd HH:mm:ss`` or in ISO form
 ``yyyy-MM-ddTHH:mm:ss``; a bare ``yyyy-MM-dd`` means midnight.  Parsing is a
-chain of built-in ``try_to_timestamp`` calls, so it stays inside whole-stage
-code generation.
+shape check plus Spark's built-in cast, both inside whole-stage code
+generation and several times cheaper than pattern-based parsing.
 """
 
 from __future__ import annotations
@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts of time text, most common first.
-TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd")
-
-# The three layouts as one pattern: the ISO ``T`` separator is read as a space
-# and the time of day is an optional section.
-_ONE_PATTERN = "yyyy-MM-dd[ HH:mm:ss]"
+# The accepted layouts as one shape: a date, optionally followed by a space or
+# ``T`` and a time of day.  Text of that shape is converted by Spark's built-in
+# string-to-timestamp cast, which also rejects impossible dates and times.
+TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,7 +24,7 @@ def _col(c: str | Column) -> Column:
 def try_parse_time(c: str | Column) -> Column:
     """Parse time text in any accepted layout; NULL when none fits."""
     text = _col(c)
-    return F.try_to_timestamp(F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})T", "$1 "), F.lit(_ONE_PATTERN))
+    return F.when(text.rlike(TIME_SHAPE), text.try_cast("timestamp"))
 
 
 def parse_time(c: str | Column, strict: bool = True, name: str | None = None) -> Column:
@@ -39,8 +37,8 @@ def parse_time(c: str | Column, strict: bool = True, name: str | None = None) ->
     if not strict:
         return parsed
     label = name or (c if isinstance(c, str) else "time")
-    return F.when(text.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unreadable time in {label}: "), text))).otherwise(parsed)
+    failure = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"unreadable time in {label}: "), text)))
+    return F.coalesce(parsed, failure)
 
 
 def is_bad_time(c: str | Column) -> Column:

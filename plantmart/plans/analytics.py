@@ -178,7 +178,9 @@ def telemetry_vs_defects(fact_sensor_readings: DataFrame, fact_production: DataF
     """
     lo, hi = _to_date(date_from), _to_date(date_to)
     lo_sk, hi_sk = lo.year * 10000 + lo.month * 100 + lo.day, hi.year * 10000 + hi.month * 100 + hi.day
-    readings = (fact_sensor_readings.where(F.col("date_sk").between(lo_sk, hi_sk))
+    # The day range is stated on the reading time as well, so that it reaches the reading scan.
+    in_days = F.col("date_sk").between(lo_sk, hi_sk) & F.to_date("timestamp").between(F.lit(lo), F.lit(hi))
+    readings = (fact_sensor_readings.where(in_days)
                 .groupBy("date_sk", "time_sk", "machine_sk", "line_sk")
                 .agg(F.sum("value").alias("sv"), F.count("value").alias("cv"), F.count(F.lit(1)).alias("nr")))
     prod = (fact_production.where(F.col("date_sk").between(lo_sk, hi_sk) & F.col("line_sk").isNotNull())
@@ -224,8 +226,10 @@ def star_join(fact_sensor_readings: DataFrame, dim_machine: DataFrame, dim_date:
 def fact_to_fact_join(fact_sensor_readings: DataFrame, fact_production: DataFrame,
                       date_from: int = 20250101, date_to: int = 20250107) -> DataFrame:
     """Each reading of the range paired with every production row of its line and day."""
-    r = (fact_sensor_readings.where(F.col("date_sk").between(date_from, date_to))
-         .select("sensor_reading_sk", "date_sk", "line_sk"))
+    lo = dt.date(date_from // 10000, date_from // 100 % 100, date_from % 100)
+    hi = dt.date(date_to // 10000, date_to // 100 % 100, date_to % 100)
+    in_days = F.col("date_sk").between(date_from, date_to) & F.to_date("timestamp").between(F.lit(lo), F.lit(hi))
+    r = fact_sensor_readings.where(in_days).select("sensor_reading_sk", "date_sk", "line_sk")
     p = (fact_production.where(F.col("date_sk").between(date_from, date_to) & F.col("line_sk").isNotNull())
          .select(F.col("date_sk").alias("p_date"), F.col("line_sk").alias("p_line"), "units_produced",
                  "units_defective"))

@@ -74,3 +74,11 @@ def test_strict_parsing_fails_on_unreadable_time(spark):
         df.select(parse_time("t")).collect()
     assert df.select(parse_time("t", strict=False)).first()[0] is None
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_time_parsing_rejects_near_misses(spark):
+    # Made-up malformed time text.
+    bad = ["2024-01-15T10:30:00T", "T2024-01-15", "2024-01-15 10:30", "2024-01-15T", "2024-01-15  10:30:00",
+           "2024-13-01", "2024-01-15 25:00:00", " 2024-01-15", "2024-01-15 10:30:00.5"]
+    df = spark.createDataFrame([(b,) for b in bad], "t string")
+    assert [r[0] for r in df.select(try_parse_time("t")).collect()] == [None] * len(bad)

@@ -7,10 +7,13 @@ from plantmart.plans import dimensions as D
 
 
 def test_telemetry_weighting_matches_pairs(spark):
+    import datetime as dt
+
     dim_date, dim_time = D.dim_date(spark), D.dim_time(spark)
+    at = dt.datetime(2025, 1, 2, 10, 15)
     readings = spark.createDataFrame(
-        [(i, 20250102, 10, 1, 7, 30, None, v, False, 90) for i, v in enumerate([1.0, 2.0, 3.0])]
-        + [(9, 20250102, 10, 1, 8, 31, None, 100.0, False, 90)],
+        [(i, 20250102, 10, 1, 7, 30, at, v, False, 90) for i, v in enumerate([1.0, 2.0, 3.0])]
+        + [(9, 20250102, 10, 1, 8, 31, at, 100.0, False, 90)],
         "sensor_reading_sk bigint, date_sk int, time_sk int, sensor_sk bigint, machine_sk bigint, line_sk bigint, "
         "timestamp timestamp, value double, is_anomaly boolean, quality_score int")
     production = spark.createDataFrame([(20250102, 30, 1), (20250102, 30, 4)],

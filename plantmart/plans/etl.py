@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean
-from ..schemas import ALL_TABLES, FILE_TABLES, TABLE_IDS
+from ..schemas import ALL_TABLES, FILE_TABLES, RAW_SCHEMAS, TABLE_IDS, cleaned_schema
 from ..session import work_dir
 from ..sources.csv import write_csv
 from ..sources.payloads import payload_split, table_names, type_records
@@ -130,7 +130,7 @@ def clean_all(spark: SparkSession, raw: SnapshotStore, processed: SnapshotStore,
     present = []
     for table in ALL_TABLES:
         try:
-            present.append((table, raw.read(table)))
+            present.append((table, raw.read(table, schema=RAW_SCHEMAS[table])))
         except KeyError:
             log.warning("raw table %s has no snapshot; skipped", table)
     if not present:
@@ -138,7 +138,7 @@ def clean_all(spark: SparkSession, raw: SnapshotStore, processed: SnapshotStore,
     _in_parallel([lambda t=t, df=df: processed.write(t, clean(t, df), version) for t, df in present])
     frames = []
     for table, _ in present:
-        back = processed.read(table, version)
+        back = processed.read(table, version, schema=cleaned_schema(table))
         frames.append(back.agg(F.count(F.lit(1)).alias("row_count"),
                                F.sum(F.col(TABLE_IDS[table]).cast("decimal(38,0)")).cast("decimal(38,0)").alias("id_sum"))
                       .select(F.lit(table).alias("table_name"), "row_count", "id_sum"))
@@ -146,10 +146,11 @@ def clean_all(spark: SparkSession, raw: SnapshotStore, processed: SnapshotStore,
 
 
 def _latest_all(store: SnapshotStore, names: list[str]) -> dict[str, DataFrame]:
+    """The latest cleaned snapshot of each present table, read with its known schema."""
     out = {}
     for name in names:
         try:
-            out[name] = store.read(name)
+            out[name] = store.read(name, schema=cleaned_schema(name))
         except KeyError:
             continue
     return out
@@ -169,7 +170,7 @@ def build_dimensions(spark: SparkSession, processed: SnapshotStore, output: Snap
     _in_parallel([lambda n=n: output.write(n, plans[n], version) for n in names])
     frames = []
     for name in names:
-        back = output.read(name, version)
+        back = output.read(name, version, schema=plans[name].schema)
         key = back.columns[0]
         frames.append(back.agg(F.count(F.lit(1)).alias("row_count"),
                                F.sum(F.col(key).cast("decimal(38,0)")).cast("decimal(38,0)").alias("key_sum"))
@@ -183,10 +184,8 @@ def build_facts(spark: SparkSession, processed: SnapshotStore, output: SnapshotS
 
     Manifest: table_name, row_count, date_key_sum.
     """
-    dims = {}
-    for name in DIMENSION_ORDER:
-        if output.has_version(name, version):
-            dims[name] = output.read(name, version)
+    present = [name for name in DIMENSION_ORDER if output.has_version(name, version)]
+    dims = dict(zip(present, _in_parallel([lambda n=n: output.read(n, version) for n in present])))
     wh = Warehouse.from_cleaned(spark, _latest_all(processed, ALL_TABLES), strict=strict, dimensions=dims)
     from .facts import FACT_INPUTS
 
@@ -197,11 +196,14 @@ def build_facts(spark: SparkSession, processed: SnapshotStore, output: SnapshotS
             log.warning("fact %s skipped: an input is missing", name)
             continue
         names.append(name)
-    plans = {n: wh.fact(n) for n in names}
+    # Rows are ordered by day within each written partition (no shuffle), so the
+    # Parquet statistics of every row group cover a narrow date_sk range and
+    # date filters of later queries skip most of the file.
+    plans = {n: wh.fact(n).sortWithinPartitions("date_sk") for n in names}
     _in_parallel([lambda n=n: output.write(n, plans[n], version) for n in names])
     frames = []
     for name in names:
-        back = output.read(name, version)
+        back = output.read(name, version, schema=plans[name].schema)
         frames.append(back.agg(F.count(F.lit(1)).alias("row_count"),
                                F.sum(F.col("date_sk").cast("decimal(38,0)")).cast("decimal(38,0)").alias("date_key_sum"))
                       .select(F.lit(name).alias("table_name"), "row_count", "date_key_sum"))

@@ -91,3 +91,13 @@ TIME_COLUMNS: dict[str, list[str]] = {
     "defects": ["detected_at"],
     "maintenance_schedules": ["next_due_date"],
 }
+
+
+def cleaned_schema(table: str) -> T.StructType | None:
+    """Schema of a table after cleaning: the raw schema, plus the derived status of alerts."""
+    schema = RAW_SCHEMAS.get(table)
+    if schema is None:
+        return None
+    if table == "alerts":
+        return T.StructType(schema.fields + [T.StructField("status", T.StringType(), True)])
+    return schema

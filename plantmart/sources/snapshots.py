@@ -15,6 +15,7 @@ import re
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 STAMP_FORMAT = "%Y%m%dT%H%M%S"
 STAMP_RE = re.compile(r"^\d{8}T\d{6}$")
@@ -96,10 +97,14 @@ class SnapshotStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
-    def read(self, table: str, version: str | None = None) -> DataFrame:
-        """Read a version of a table; the latest finished one by default."""
+    def read(self, table: str, version: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """Read a version of a table; the latest finished one by default.
+
+        With a known ``schema`` no footer has to be read to infer it.
+        """
         version = version or self.latest_version(table)
-        return self.spark.read.parquet(self.path(table, version))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(table, version))
 
     def has_version(self, table: str, version: str) -> bool:
         return version in self.versions(table)

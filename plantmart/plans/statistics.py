@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_time
-from .analytics import ratio
 from .warehouse_sql import with_warehouse
 
 

@@ -19,6 +19,7 @@ from .session import ensure_utc
 
 
 def warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None) -> Warehouse:
+    """The warehouse plans over a raw folder (tables read lazily); also applies the job session settings."""
     ensure_utc(spark)
     return Warehouse.from_folder(spark, folder, tables=tables)
 
@@ -31,18 +32,22 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts cleaned: repeats and id-less rows out, acknowledgement back-filled, resolver defaulted, status derived."""
     return warehouse(spark, folder, ["alerts"]).cleaned("alerts")
 
 
 def clean_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Defect records from the payloads cleaned, with a default corrective action."""
     return warehouse(spark, folder, ["defects"]).cleaned("defects")
 
 
 def clean_maintenance_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintenance logs cleaned, with a default for missing replaced parts."""
     return warehouse(spark, folder, ["maintenance_logs"]).cleaned("maintenance_logs")
 
 
 def clean_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality checks cleaned, with a default for missing notes."""
     return warehouse(spark, folder, ["quality_checks"]).cleaned("quality_checks")
 
 
@@ -86,28 +91,34 @@ dim_maintenance_type = _dimension("dim_maintenance_type", ["maintenance_logs"])
 
 
 def fact_production(spark: SparkSession, folder: str) -> DataFrame:
+    """The production fact: one row per output record with its keys and measures."""
     return warehouse(spark, folder).fact("fact_production")
 
 
 def fact_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality fact: one row per inspection with its keys, defect rate and pass flag."""
     return warehouse(spark, folder).fact("fact_quality")
 
 
 def fact_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading fact: one row per reading with date, hour, sensor, machine and line keys."""
     return warehouse(spark, folder).fact("fact_sensor_readings")
 
 
 def fact_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+    """The maintenance fact: one row per intervention with its keys, cost and hours."""
     return warehouse(spark, folder).fact("fact_maintenance")
 
 
 def fact_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert fact: one row per alert with its keys, resolution time and acknowledgement."""
     return warehouse(spark, folder).fact("fact_alerts")
 
 
 # -- analytic queries -------------------------------------------------------------------------------------------
 
 def production_kpis(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Yearly units, defective units and mean efficiency per factory and line."""
     wh = warehouse(spark, folder)
     return analytics.production_kpis(wh.fact("fact_production"), wh.dimension("dim_date"),
                                      wh.dimension("dim_factory"), year)
@@ -115,6 +126,7 @@ def production_kpis(spark: SparkSession, folder: str, year: int = 2025) -> DataF
 
 def telemetry_vs_defects(spark: SparkSession, folder: str, date_from: str = "2025-01-01",
                          date_to: str = "2025-01-07") -> DataFrame:
+    """Hourly mean sensor value per machine name next to its line's defects of the day, for a week."""
     wh = warehouse(spark, folder)
     return analytics.telemetry_vs_defects(wh.fact("fact_sensor_readings"), wh.fact("fact_production"),
                                           wh.dimension("dim_time"), wh.dimension("dim_date"),
@@ -122,17 +134,20 @@ def telemetry_vs_defects(spark: SparkSession, folder: str, date_from: str = "202
 
 
 def alert_sla(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Yearly alert count and mean resolution minutes per alert type and severity, slowest first."""
     wh = warehouse(spark, folder)
     return analytics.alert_sla(wh.fact("fact_alerts"), wh.dimension("dim_alert_type"), wh.dimension("dim_date"), year)
 
 
 def alert_sla_by_ack(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """The alert SLA split by whether alerts were acknowledged."""
     wh = warehouse(spark, folder)
     return analytics.alert_sla_by_ack(wh.fact("fact_alerts"), wh.dimension("dim_alert_type"),
                                       wh.dimension("dim_date"), year)
 
 
 def maintenance_cost(spark: SparkSession, folder: str, date_from: int = 20250101, date_to: int = 20251231) -> DataFrame:
+    """Maintenance events, cost and downtime per machine name and type over a day range, costliest first."""
     wh = warehouse(spark, folder)
     return analytics.maintenance_cost(wh.fact("fact_maintenance"), wh.dimension("dim_machine"),
                                       wh.dimension("dim_maintenance_type"), date_from, date_to)
@@ -140,6 +155,7 @@ def maintenance_cost(spark: SparkSession, folder: str, date_from: int = 20250101
 
 def quality_by_order(spark: SparkSession, folder: str, date_from: int = 20250101, date_to: int = 20251231,
                      threshold: float = 5.0) -> DataFrame:
+    """Orders whose mean inspection defect rate exceeds the threshold, worst first."""
     wh = warehouse(spark, folder)
     return analytics.quality_by_order(wh.fact("fact_quality"), wh.dimension("dim_order"),
                                       wh.dimension("dim_product"), date_from, date_to, threshold)
@@ -147,42 +163,50 @@ def quality_by_order(spark: SparkSession, folder: str, date_from: int = 20250101
 
 def top_anomalous_sensors(spark: SparkSession, folder: str, date_from: int = 20250101, date_to: int = 20251231,
                           k: int = 50) -> DataFrame:
+    """The k sensor, line and machine-name groups with the most device-flagged anomalies."""
     wh = warehouse(spark, folder)
     return analytics.top_anomalous_sensors(wh.fact("fact_sensor_readings"), wh.dimension("dim_sensor"),
                                            wh.dimension("dim_machine"), date_from, date_to, k)
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading with its machine name and calendar date."""
     wh = warehouse(spark, folder)
     return analytics.star_join(wh.fact("fact_sensor_readings"), wh.dimension("dim_machine"), wh.dimension("dim_date"))
 
 
 def fact_to_fact_join(spark: SparkSession, folder: str, date_from: int = 20250101, date_to: int = 20250107) -> DataFrame:
+    """Each reading of a week paired with every production record of its line and day."""
     wh = warehouse(spark, folder)
     return analytics.fact_to_fact_join(wh.fact("fact_sensor_readings"), wh.fact("fact_production"), date_from, date_to)
 
 
 def daily_sensor_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and sensor: readings, minimum, maximum, mean and anomalies."""
     return analytics.daily_sensor_rollup(warehouse(spark, folder).fact("fact_sensor_readings"))
 
 
 def weekly_production_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ISO week and line: records, units, defective units and downtime."""
     wh = warehouse(spark, folder)
     return analytics.weekly_production_rollup(wh.fact("fact_production"), wh.dimension("dim_date"))
 
 
 def sensor_detail_retention(spark: SparkSession, folder: str, as_of: str = "2026-01-01 00:00:00",
                             days: int = 90) -> DataFrame:
+    """The reading detail of the last 90 days before the cut-off."""
     return analytics.sensor_detail_retention(warehouse(spark, folder).fact("fact_sensor_readings"), as_of, days)
 
 
 def maintenance_cost_per_operating_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: maintenance cost over its operating hours."""
     wh = warehouse(spark, folder)
     return analytics.maintenance_cost_per_operating_hour(wh.fact("fact_maintenance"), wh.dimension("dim_machine"))
 
 
 def units_lost_on_failing_orders(spark: SparkSession, folder: str, date_from: int = 20250101,
                                  date_to: int = 20251231, threshold: float = 5.0) -> DataFrame:
+    """Units produced and defective on the orders flagged by the quality threshold."""
     wh = warehouse(spark, folder)
     flagged = analytics.quality_by_order(wh.fact("fact_quality"), wh.dimension("dim_order"),
                                          wh.dimension("dim_product"), date_from, date_to, threshold)
@@ -190,36 +214,43 @@ def units_lost_on_failing_orders(spark: SparkSession, folder: str, date_from: in
 
 
 def production_by_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and shift: records, units, defective units, downtime and mean efficiency."""
     wh = warehouse(spark, folder)
     return analytics.production_by_shift(wh.fact("fact_production"), wh.dimension("dim_shift"))
 
 
 def line_downtime_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and line: production downtime minutes next to maintenance downtime hours."""
     wh = warehouse(spark, folder)
     return analytics.line_downtime_monthly(wh.fact("fact_production"), wh.fact("fact_maintenance"),
                                            wh.dimension("dim_date"))
 
 
 def order_fulfillment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: good units against the quantity ordered, and whether production ran late."""
     wh = warehouse(spark, folder, ["production_orders", "production_output"])
     return analytics.order_fulfillment(wh.cleaned("production_orders"), wh.cleaned("production_output"))
 
 
 def inspector_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per inspector and certification level: checks, failures and mean defect rate."""
     wh = warehouse(spark, folder)
     return analytics.inspector_quality_summary(wh.fact("fact_quality"), wh.dimension("dim_operator"))
 
 
 def technician_maintenance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per technician: events, cost, labour hours and distinct machines."""
     return analytics.technician_maintenance_summary(warehouse(spark, folder).fact("fact_maintenance"))
 
 
 def alerts_by_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert volume, acknowledgement and resolution by part of day and peak hours."""
     wh = warehouse(spark, folder)
     return analytics.alerts_by_time_of_day(wh.fact("fact_alerts"), wh.dimension("dim_time"))
 
 
 def factory_daily_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per factory and day: output, defects, alerts and maintenance cost."""
     wh = warehouse(spark, folder)
     return analytics.factory_daily_scorecard(wh.fact("fact_production"), wh.fact("fact_alerts"),
                                              wh.fact("fact_maintenance"), wh.dimension("dim_production_line"),
@@ -227,55 +258,66 @@ def factory_daily_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def machine_health_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: readings, anomalies, alerts, open alerts, maintenance events and cost."""
     wh = warehouse(spark, folder)
     return analytics.machine_health_summary(wh.fact("fact_sensor_readings"), wh.fact("fact_alerts"),
                                             wh.fact("fact_maintenance"))
 
 
 def product_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product code: units, defective units and good share."""
     wh = warehouse(spark, folder)
     return analytics.product_yield(wh.fact("fact_production"), wh.dimension("dim_product"))
 
 
 def rolling_defect_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line and production day: seven-day rolling defective share."""
     wh = warehouse(spark, folder)
     return analytics.rolling_defect_rate(wh.fact("fact_production"), wh.dimension("dim_date"))
 
 
 def approx_distinct_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line and day: exact readings and an approximate count of reporting sensors."""
     return analytics.approx_distinct_sensors(warehouse(spark, folder).fact("fact_sensor_readings"))
 
 
 # -- statistics and operations ----------------------------------------------------------------------------------
 
 def quality_control_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily defect proportion per line against its three-sigma p-chart limits."""
     return statistics.quality_control_limits(warehouse(spark, folder).fact("fact_quality"))
 
 
 def sensor_zscore_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings more than three standard deviations from their sensor's mean."""
     return statistics.sensor_zscore_anomalies(warehouse(spark, folder, ["sensor_readings"]).cleaned("sensor_readings"))
 
 
 def approx_sensor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: exact reading count and approximate median, 95th and 99th percentiles."""
     return statistics.approx_sensor_percentiles(
         warehouse(spark, folder, ["sensor_readings"]).cleaned("sensor_readings"))
 
 
 def machine_mtbf(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days between corrective or emergency maintenance per machine."""
     return statistics.machine_mtbf(warehouse(spark, folder, ["maintenance_logs"]).cleaned("maintenance_logs"))
 
 
 def anomaly_threshold_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Device anomaly flags against sensor thresholds: false alarms and missed breaches."""
     wh = warehouse(spark, folder, ["sensor_readings", "sensors"])
     return operations.anomaly_threshold_check(wh.cleaned("sensor_readings"), wh.cleaned("sensors"))
 
 
 def alerts_before_corrective_maintenance(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Alerts followed by corrective maintenance of their machine within the window."""
     wh = warehouse(spark, folder, ["alerts", "maintenance_logs"])
     return operations.alerts_before_corrective_maintenance(wh.cleaned("alerts"), wh.cleaned("maintenance_logs"), days)
 
 
 def open_alerts_by_machine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unresolved alerts per machine and severity with the oldest one."""
     return operations.open_alerts_by_machine(warehouse(spark, folder, ["alerts"]).cleaned("alerts"))
 
 
@@ -291,11 +333,13 @@ def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per foreign key: child rows, NULL references and references to missing parents."""
     wh = warehouse(spark, folder, ALL_TABLES)
     return reports.orphan_key_report({t: wh.cleaned(t) for t in ALL_TABLES})
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: ids still held by more than one row after cleaning."""
     wh = warehouse(spark, folder, ALL_TABLES)
     return reports.duplicate_key_report({t: wh.cleaned(t) for t in ALL_TABLES})
 

@@ -255,11 +255,11 @@ def sensor_detail_retention(fact_sensor_readings: DataFrame, as_of: str | dt.dat
     return fact_sensor_readings.where((ts >= F.lit(start)) & (ts < F.lit(end)))
 
 
-def approx_distinct_sensors(fact_sensor_readings: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_sensors(fact_sensor_readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per (line_sk, date_sk): exact readings and an approximate count of distinct sensors.
 
     The distinct count is a mergeable HyperLogLog sketch: exact while a group
-    holds few sensors, within about 2% (lg_config_k 12) beyond.
+    holds a few hundred sensors or fewer, within about 1% (lg_config_k 14) beyond.
     """
     return (fact_sensor_readings.where(F.col("date_sk").isNotNull() & F.col("line_sk").isNotNull())
             .groupBy("line_sk", "date_sk")

@@ -85,3 +85,11 @@ def payload_table(payloads: DataFrame, table: str) -> DataFrame:
 def table_names(records: DataFrame) -> list[str]:
     """Names that hold at least one record (a small distinct result)."""
     return sorted(r["table_name"] for r in records.select("table_name").distinct().collect())
+
+
+# The records of every payload document in plain SQL (DuckDB), for checking the split.
+PAYLOAD_RECORDS_SQL = """
+WITH kv AS (SELECT payload_id, body, unnest(json_keys(body, '$.tables')) AS k FROM payloads),
+arr AS (SELECT payload_id, k, CAST(json_extract(body, '$.tables."' || k || '"') AS JSON[]) AS recs FROM kv)
+SELECT payload_id, k AS table_name, CAST(i - 1 AS INTEGER) AS record_index, CAST(recs[i] AS VARCHAR) AS record
+FROM (SELECT payload_id, k, recs, generate_subscripts(recs, 1) AS i FROM arr WHERE recs IS NOT NULL)"""

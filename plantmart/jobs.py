@@ -600,38 +600,41 @@ def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _readings_keys(spark: SparkSession, folder: str):
-    from pyspark.sql import functions as F
-
+def _readings_keys(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    """The warehouse and the cleaned readings reduced to id, machine id and parsed time ``ts``."""
     from .functions.times import parse_time
 
     wh = warehouse(spark, folder, ["sensor_readings", "machines", "production_lines"])
     readings = wh.cleaned("sensor_readings").select("reading_id", "machine_id", parse_time("timestamp").alias("ts"))
-    return wh, readings, F
+    return wh, readings
 
 
 def lookup_key(spark: SparkSession, folder: str) -> DataFrame:
     """Reading id and the machine key found for its machine id (NULL when unmatched)."""
     from .operators.lookups import lookup
 
-    wh, readings, _ = _readings_keys(spark, folder)
+    wh, readings = _readings_keys(spark, folder)
     return lookup(readings, wh.dimension("dim_machine"), "machine_id", "machine_id",
                   {"machine_sk": "machine_sk"}).select("reading_id", "machine_sk")
 
 
 def lookup_date(spark: SparkSession, folder: str) -> DataFrame:
     """Reading id and the calendar key of its day (NULL outside the calendar)."""
+    from pyspark.sql import functions as F
+
     from .operators.lookups import lookup_date as by_day
 
-    wh, readings, F = _readings_keys(spark, folder)
+    wh, readings = _readings_keys(spark, folder)
     return by_day(readings, wh.dimension("dim_date"), F.to_date("ts")).select("reading_id", "date_sk")
 
 
 def lookup_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Reading id and the hour key of its time."""
+    from pyspark.sql import functions as F
+
     from .operators.lookups import lookup_hour as by_hour
 
-    wh, readings, F = _readings_keys(spark, folder)
+    wh, readings = _readings_keys(spark, folder)
     return by_hour(readings, wh.dimension("dim_time"), F.col("ts")).select("reading_id", "time_sk")
 
 
@@ -639,7 +642,7 @@ def lookup_parent(spark: SparkSession, folder: str) -> DataFrame:
     """Reading id with its machine key and, through the machine, its line key."""
     from .operators.lookups import lookup_parent as two_hops
 
-    wh, readings, _ = _readings_keys(spark, folder)
+    wh, readings = _readings_keys(spark, folder)
     return two_hops(readings, wh.dimension("dim_machine"), "machine_id", "machine_sk", "line_id",
                     wh.dimension("dim_production_line"), "line_id", "line_sk", left="machine_id",
                     out_child="machine_sk", out_parent="line_sk").select("reading_id", "machine_sk", "line_sk")

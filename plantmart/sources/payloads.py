@@ -19,6 +19,25 @@ from ..schemas import RAW_SCHEMAS
 SPLIT_SCHEMA = "struct<tables: map<string, array<string>>>"
 
 
+def read_payload_files(spark, path: str, one_per_line: bool = False) -> DataFrame:
+    """Landed payload documents as a table (payload_id, received_at, body).
+
+    Each file holds one JSON document, or with ``one_per_line`` one document
+    per line (JSON Lines), so that large deliveries split across tasks.  The
+    id is a 64-bit hash of the file path (and line position), the receipt time
+    the file's modification time.
+    """
+    if one_per_line:
+        lines = spark.read.text(path)
+        ident = F.xxhash64(F.col("_metadata.file_path"), F.monotonically_increasing_id())
+        return (lines.where(F.trim("value") != "")
+                .select(ident.alias("payload_id"), F.col("_metadata.file_modification_time").alias("received_at"),
+                        F.col("value").alias("body")))
+    docs = spark.read.text(path, wholetext=True)
+    return docs.select(F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"),
+                       F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("body"))
+
+
 def payload_split(payloads: DataFrame, strict: bool = True) -> DataFrame:
     """One row per delivered record: payload_id, table_name, record_index, record (JSON text).
 

@@ -97,3 +97,18 @@ def test_csv_round_trip_quality_checks(spark, data_root, scratch):
     back = read_csv(spark, path, RAW_SCHEMAS["quality_checks"])
     assert back.exceptAll(qc).count() == 0 and qc.exceptAll(back).count() == 0
     assert back.where(F.col("result") == "pass ").count() == qc.where(F.col("result") == "pass ").count()
+
+
+def test_landed_payload_files(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, doc in enumerate([DOC_A, DOC_B]):
+        with open(os.path.join(landing, f"doc{i}.json"), "w") as out:
+            out.write(doc)
+    docs = P.read_payload_files(spark, landing)
+    assert docs.count() == 2 and docs.select("payload_id").distinct().count() == 2
+    assert P.payload_split(docs).count() == 4 + 1
+    with open(os.path.join(scratch, "lines.jsonl"), "w") as out:
+        out.write(DOC_A + "\n" + DOC_B + "\n\n")
+    lines = P.read_payload_files(spark, os.path.join(scratch, "lines.jsonl"), one_per_line=True)
+    assert lines.count() == 2 and P.payload_table(lines, "defects").count() == 4

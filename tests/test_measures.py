@@ -82,3 +82,38 @@ def test_time_parsing_rejects_near_misses(spark):
            "2024-13-01", "2024-01-15 25:00:00", " 2024-01-15", "2024-01-15 10:30:00.5"]
     df = spark.createDataFrame([(b,) for b in bad], "t string")
     assert [r[0] for r in df.select(try_parse_time("t")).collect()] == [None] * len(bad)
+
+
+def _python_parse(text):
+    """Brute-force reading of plant time text, for comparison."""
+    import re
+
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?", text):
+        return None
+    fmt = "%Y-%m-%d" if len(text) == 10 else "%Y-%m-%d" + text[10] + "%H:%M:%S"
+    try:
+        return dt.datetime.strptime(text, fmt)
+    except ValueError:
+        return None
+
+
+def test_time_parsing_matches_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    two = st.integers(0, 99).map(lambda v: f"{v:02d}")
+    year = st.integers(1900, 2100).map(str)
+    sep = st.sampled_from([" ", "T", "t", "  ", "_"])
+    valid_like = st.builds(lambda y, m, d, s, h, mi, se, tail: f"{y}-{m}-{d}{s}{h}:{mi}:{se}{tail}",
+                           year, two, two, sep, two, two, two, st.sampled_from(["", "", "", "Z", ".5", " "]))
+    date_like = st.builds(lambda y, m, d: f"{y}-{m}-{d}", year, two, two)
+    texts = st.lists(st.one_of(valid_like, date_like, st.text(max_size=12)), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = [r[0] for r in df.select(try_parse_time("t")).collect()]
+        assert got == [_python_parse(v) for v in values]
+
+    check()

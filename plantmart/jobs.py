@@ -175,7 +175,8 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.star_join(wh.fact("fact_sensor_readings"), wh.dimension("dim_machine"), wh.dimension("dim_date"))
 
 
-def fact_to_fact_join(spark: SparkSession, folder: str, date_from: int = 20250101, date_to: int = 20250107) -> DataFrame:
+def fact_to_fact_join(spark: SparkSession, folder: str, date_from: int = 20250101,
+                      date_to: int = 20250107) -> DataFrame:
     """Each reading of a week paired with every production record of its line and day."""
     wh = warehouse(spark, folder)
     return analytics.fact_to_fact_join(wh.fact("fact_sensor_readings"), wh.fact("fact_production"), date_from, date_to)
@@ -571,14 +572,15 @@ def fill_from_column(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     alerts = cleaning.drop_null_ids(cleaning.dedup_rows(warehouse(spark, folder, ["alerts"]).raw["alerts"]), "alert_id")
-    return alerts.select("alert_id", cleaning.fill_from_column("acknowledged_at", "resolved_at").alias("acknowledged_at"),
-                         F.col("resolved_at"))
+    filled = cleaning.fill_from_column("acknowledged_at", "resolved_at")
+    return alerts.select("alert_id", filled.alias("acknowledged_at"), F.col("resolved_at"))
 
 
 def fill_constant(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts without a resolver get the fixed label; empty strings stay."""
     alerts = cleaning.drop_null_ids(cleaning.dedup_rows(warehouse(spark, folder, ["alerts"]).raw["alerts"]), "alert_id")
-    return alerts.select("alert_id", cleaning.fill_constant("resolved_by", cleaning.UNKNOWN_RESOLVER).alias("resolved_by"))
+    filled = cleaning.fill_constant("resolved_by", cleaning.UNKNOWN_RESOLVER)
+    return alerts.select("alert_id", filled.alias("resolved_by"))
 
 
 def entity_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -691,56 +693,76 @@ def fact_row_key(spark: SparkSession, folder: str) -> DataFrame:
     return _cleaned(spark, folder, "alerts").select("alert_id", row_key().alias("alert_sk"))
 
 
-def _measure(table: str, id_column: str, build):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        df = _cleaned(spark, folder, table)
-        return df.select(id_column, *build(df))
-    return job
+def cycle_time_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Output id and its average cycle time."""
+    from .functions import measures
+
+    outputs = _cleaned(spark, folder, "production_output")
+    return outputs.select("output_id", measures.cycle_time_avg().alias("cycle_time_avg"))
+
+
+def defect_rate_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """Check id and its defect rate in percent."""
+    from .functions import measures
 
+    checks = _cleaned(spark, folder, "quality_checks")
+    return checks.select("check_id", measures.defect_rate_pct().alias("defect_rate_pct"))
 
-def _resolution(df):
-    from .functions.measures import resolution_time_min as minutes
+
+def check_passed(spark: SparkSession, folder: str) -> DataFrame:
+    """Check id and whether it passed."""
+    from .functions import measures
+
+    checks = _cleaned(spark, folder, "quality_checks")
+    return checks.select("check_id", measures.check_passed().alias("check_passed"))
+
+
+def resolution_time_min(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert id and its resolution time in minutes."""
+    from .functions import measures
     from .functions.times import parse_time
 
-    return [minutes(parse_time("triggered_at"), parse_time("resolved_at")).alias("resolution_time_min")]
+    minutes = measures.resolution_time_min(parse_time("triggered_at"), parse_time("resolved_at"))
+    return _cleaned(spark, folder, "alerts").select("alert_id", minutes.alias("resolution_time_min"))
 
 
-def _normalized(df):
-    from pyspark.sql import functions as F
+def acknowledged_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert id and whether it was acknowledged."""
+    from .functions import measures
+
+    alerts = _cleaned(spark, folder, "alerts")
+    return alerts.select("alert_id", measures.acknowledged_flag().alias("acknowledged_flag"))
+
+
+def labor_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Log id and its labour hours."""
+    from .functions import measures
+
+    logs = _cleaned(spark, folder, "maintenance_logs")
+    return logs.select("log_id", measures.labor_hours().alias("labor_hours"))
 
-    from .functions.measures import quality_score_int
+
+def normalize_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading id with its parsed time and typed measures."""
+    from .functions import measures
     from .functions.times import parse_time
 
-    return [parse_time("timestamp").alias("timestamp"), F.col("value"), F.col("is_anomaly"),
-            quality_score_int().alias("quality_score")]
+    return _cleaned(spark, folder, "sensor_readings").select(
+        "reading_id", parse_time("timestamp").alias("timestamp"), "value", "is_anomaly",
+        measures.quality_score_int().alias("quality_score"))
+
+
+def alert_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert id, type and category."""
+    from .functions import measures
+
+    alerts = _cleaned(spark, folder, "alerts")
+    return alerts.select("alert_id", "alert_type", measures.alert_category().alias("category"))
 
 
-def _m(name):
+def requires_ack(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert id, severity and whether acknowledgement is required."""
     from .functions import measures
 
-    return getattr(measures, name)
-
-
-cycle_time_avg = _measure("production_output", "output_id", lambda df: [_m("cycle_time_avg")().alias("cycle_time_avg")])
-defect_rate_pct = _measure("quality_checks", "check_id", lambda df: [_m("defect_rate_pct")().alias("defect_rate_pct")])
-check_passed = _measure("quality_checks", "check_id", lambda df: [_m("check_passed")().alias("check_passed")])
-resolution_time_min = _measure("alerts", "alert_id", _resolution)
-acknowledged_flag = _measure("alerts", "alert_id", lambda df: [_m("acknowledged_flag")().alias("acknowledged_flag")])
-labor_hours = _measure("maintenance_logs", "log_id", lambda df: [_m("labor_hours")().alias("labor_hours")])
-normalize_readings = _measure("sensor_readings", "reading_id", _normalized)
-alert_category = _measure("alerts", "alert_id", lambda df: [df["alert_type"], _m("alert_category")().alias("category")])
-requires_ack = _measure("alerts", "alert_id", lambda df: [df["severity"], _m("requires_ack")().alias("requires_ack")])
-
-for _name, _doc in {
-    "cycle_time_avg": "Output id and its average cycle time.",
-    "defect_rate_pct": "Check id and its defect rate in percent.",
-    "check_passed": "Check id and whether it passed.",
-    "resolution_time_min": "Alert id and its resolution time in minutes.",
-    "acknowledged_flag": "Alert id and whether it was acknowledged.",
-    "labor_hours": "Log id and its labour hours.",
-    "normalize_readings": "Reading id with its parsed time and typed measures.",
-    "alert_category": "Alert id, type and category.",
-    "requires_ack": "Alert id, severity and whether acknowledgement is required.",
-}.items():
-    globals()[_name].__name__ = _name
-    globals()[_name].__doc__ = _doc
+    alerts = _cleaned(spark, folder, "alerts")
+    return alerts.select("alert_id", "severity", measures.requires_ack().alias("requires_ack"))

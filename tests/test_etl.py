@@ -1,6 +1,7 @@
 """End-to-end runs from landed files to CSV exports in fresh folders."""
 
 import os
+import shutil
 
 import pytest
 
@@ -38,7 +39,7 @@ def test_partial_input_skips_what_cannot_be_built(spark, data_root, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     for name in ["factories", "production_lines", "machines", "operators", "maintenance_logs", "alerts", "payloads"]:
-        os.link(os.path.join(src, f"{name}.parquet"), os.path.join(landing, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(landing, f"{name}.parquet"))
     lake = etl.Lake(spark, os.path.join(scratch, "lake"))
     version = lake.next_version()
     etl.land_tables(spark, landing, lake, version)

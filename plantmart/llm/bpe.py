@@ -24,9 +24,9 @@ from .batches import add_columns
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NONE = np.iinfo(np.int32).max
 LONG_PIECE = 256
-CACHED_WORDS = 400_000
-GROUP_CHARS = 1 << 21
-CELLS = 1 << 20
+CACHED_WORDS = 200_000
+GROUP_CHARS = 1 << 20
+CELLS = 1 << 18
 
 
 def read_ranks(path: str) -> list[bytes]:

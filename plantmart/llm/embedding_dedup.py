@@ -120,9 +120,9 @@ class CapFilters:
 
     def __init__(self, length: int, filters: int, chance: float, seed: int = 5):
         words = filters / chance
-        self.blocks = max(1, min(length, ceil(np.log(words) / np.log(BLOCK_CODES))))
+        self.blocks = max(1, min(length // 8, ceil(np.log(words) / np.log(BLOCK_CODES))))
         self.each = ceil(words ** (1 / self.blocks))
-        self.threshold = NormalDist().inv_cdf(1 - chance) / length ** 0.5
+        self.threshold = min(0.9, NormalDist().inv_cdf(1 - chance) / length ** 0.5)
         self.cuts = np.linspace(0, length, self.blocks + 1).astype(int)
         draw = np.random.default_rng(seed)
         self.codes = []

@@ -39,20 +39,17 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 6, fanout:
                        *([F.struct("*").alias("row")] if others else []))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
 
-    cuts = docs.agg(F.percentile_approx("id", [i / batches for i in range(1, batches)])).first()[0] or []
-    batch = sum((F.when(F.col("id") > cut, 1).otherwise(0) for cut in sorted(set(cuts))), F.lit(0))
+    shares = [i / batches for i in range(1, batches)]
+    cuts = set(docs.agg(F.percentile_approx("id", shares)).first()[0] or []) if shares else set()
+    batch = sum((F.when(F.col("id") > cut, 1).otherwise(0) for cut in sorted(cuts)), F.lit(0))
     lines = docs.select("id", "text_key", batch.alias("batch"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    line_key = _line_key(F.col("line"))
-    (lines.select("id", "text_key", "batch", "position", line_key.alias("key"))
-     .where(F.char_length("key") >= min_chars)
-     .select("id", "text_key", "batch", "position", F.xxhash64("key").alias("key1"), F.xxhash64(F.lit(1), "key").alias("key2"))
-     .write.partitionBy("batch").parquet(f"{folder}/lines"))
-    lines = spark.read.parquet(f"{folder}/lines") if cuts else None
-    if lines is None:
-        return _without(docs, None)
+    lines = (lines.withColumn("key", _line_key(F.col("line"))).where(F.char_length("key") >= min_chars)
+             .select("id", "text_key", "position", F.xxhash64("key").alias("key1"), F.xxhash64(F.lit(1), "key").alias("key2"), "batch"))
+    lines.write.partitionBy("batch").parquet(f"{folder}/lines")
+    lines = spark.read.schema(lines.schema).parquet(f"{folder}/lines")
 
     runs = LineRuns(spark, f"{folder}/runs", fanout, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for number in range(len(set(cuts)) + 1):
+    for number in range(len(cuts) + 1):
         runs.add(lines.where(F.col("batch") == number).groupBy(*KEY).agg(F.min("id").alias("id")))
     return _without(docs, lines.join(runs.keys(), [*KEY, "id"], "left_anti"))
 
@@ -101,13 +98,10 @@ def _line_key(line: Column) -> Column:
     return F.when(F.octet_length(line) == F.char_length(line), F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
 
 
-def _without(docs: DataFrame, dropped: DataFrame | None) -> DataFrame:
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents without the lines at the ``dropped`` positions (id, text_key, position)."""
-    if dropped is None:
-        positions = docs.withColumn("dropped", F.lit(None).cast("array<int>"))
-    else:
-        positions = docs.join(dropped.groupBy("id", "text_key").agg(F.collect_set("position").alias("dropped")),
-                              ["id", "text_key"], "left")
+    dropped = dropped.groupBy("id", "text_key").agg(F.collect_set("position").alias("dropped"))
+    positions = docs.join(dropped, ["id", "text_key"], "left")
     parts = F.struct(F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"))
 
     def kept(part: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # The accepted layouts as one shape: a date, optionally followed by a space or
 # ``T`` and a time of day.  Text of that shape is converted by Spark's built-in
 # string-to-timestamp cast, which also rejects impossible dates and times.
-TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
+TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?\z"
 
 
 def _col(c: str | Column) -> Column:

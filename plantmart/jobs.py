@@ -182,21 +182,33 @@ def fact_to_fact_join(spark: SparkSession, folder: str, date_from: int = 2025010
     return analytics.fact_to_fact_join(wh.fact("fact_sensor_readings"), wh.fact("fact_production"), date_from, date_to)
 
 
+def _stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """The table as read back from its first snapshot in a new lake."""
+    store = _lake(spark, name).rollups
+    version = store.next_version()
+    store.write(name, table, version)
+    return store.read(name, version)
+
+
 def daily_sensor_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and sensor: readings, minimum, maximum, mean and anomalies."""
-    return analytics.daily_sensor_rollup(warehouse(spark, folder).fact("fact_sensor_readings"))
+    return _stored(spark, "daily_sensor_rollup", analytics.daily_sensor_rollup(warehouse(spark, folder).fact("fact_sensor_readings")))
 
 
 def weekly_production_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per ISO week and line: records, units, defective units and downtime."""
     wh = warehouse(spark, folder)
-    return analytics.weekly_production_rollup(wh.fact("fact_production"), wh.dimension("dim_date"))
+    return _stored(spark, "weekly_production_rollup", analytics.weekly_production_rollup(wh.fact("fact_production"), wh.dimension("dim_date")))
 
 
 def sensor_detail_retention(spark: SparkSession, folder: str, as_of: str = "2026-01-01 00:00:00",
                             days: int = 90) -> DataFrame:
-    """The reading detail of the last 90 days before the cut-off."""
-    return analytics.sensor_detail_retention(warehouse(spark, folder).fact("fact_sensor_readings"), as_of, days)
+    """The reading detail of the last 90 days before the cut-off, once the rollup of all days is stored."""
+    from .plans import etl
+
+    lake = _lake(spark, "retention")
+    lake.output.write("fact_sensor_readings", warehouse(spark, folder).fact("fact_sensor_readings"), lake.next_version())
+    return etl.apply_detail_retention(spark, lake.output, lake.rollups, as_of, days)
 
 
 def maintenance_cost_per_operating_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -584,12 +596,10 @@ def fill_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The generic entity-dimension projection shown on machines (key copy first, configured columns)."""
-    from .plans.dimensions import ENTITY_DIMENSIONS
+    """The generic entity-dimension projection shown on machines (key copy first, declared columns)."""
     from .plans.dimensions import entity_dimension as project
 
-    spec = ENTITY_DIMENSIONS["dim_machine"]
-    return project(_cleaned(spark, folder, "machines"), spec.natural_key, spec.surrogate_key, spec.columns)
+    return project("machines", _cleaned(spark, folder, "machines"))
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,9 @@
 
 ``dense_key`` numbers the distinct members of an attribute (product codes, alert
 type and severity pairs, maintenance types) 1..n in ascending order, NULL first,
-strings by code point.  The distinct step is a distributed aggregation.  A
-vocabulary of up to ``single_task_limit`` members is then ranked in one window;
-a larger one is range-partitioned, ranked within each partition, and shifted by
-the number of members in all earlier partitions, so no task holds more than
-one range.
+strings by code point.  The distinct step is a distributed aggregation; the
+members are range-partitioned, ranked within each partition, and shifted by the
+number of members in all earlier partitions, so no task holds more than one range.
 
 ``row_key`` gives fact rows a unique 64-bit key without a shuffle.
 """
@@ -16,28 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of distinct members ranked inside a single task.
-SINGLE_TASK_LIMIT = 1_000_000
 
-
-def dense_key(df: DataFrame, columns: list[str], key_name: str,
-              single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+def dense_key(df: DataFrame, columns: list[str], key_name: str) -> DataFrame:
     """Distinct values of ``columns`` numbered 1..n ascending, NULL first."""
-    order = [F.col(c).asc_nulls_first() for c in columns]
-    members = df.select(*columns).distinct()
-    if members.count() <= single_task_limit:
-        return members.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(key_name), *columns)
-    return _ranked_by_range(members, columns, order, key_name)
-
-
-def _ranked_by_range(members: DataFrame, columns: list[str], order: list[Column], key_name: str) -> DataFrame:
     from ..session import work_dir
 
-    spark = members.sparkSession
+    order = [F.col(c).asc_nulls_first() for c in columns]
+    spark = df.sparkSession
     work_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Checkpointed so that the range boundaries are fixed for both uses below.
-    ranged = (members.repartitionByRange(parts, *order)
+    ranged = (df.select(*columns).distinct().repartitionByRange(parts, *order)
               .withColumn("__part", F.spark_partition_id()).checkpoint(eager=True))
     local = ranged.withColumn("__pos", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

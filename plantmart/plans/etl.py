@@ -21,7 +21,7 @@ from ..operators.cleaning import clean
 from ..schemas import ALL_TABLES, FILE_TABLES, RAW_SCHEMAS, TABLE_IDS, cleaned_schema
 from ..session import work_dir
 from ..sources.csv import write_csv
-from ..sources.payloads import payload_split, table_names, type_records
+from ..sources.payloads import payload_split, read_payload_files, table_names, type_records
 from ..sources.raw import read_table
 from ..sources.snapshots import SnapshotStore, _filesystem
 from .dimensions import DIMENSION_ORDER
@@ -54,7 +54,7 @@ def _in_parallel(tasks: list, max_workers: int = 8) -> list:
 
 @dataclass
 class Lake:
-    """The layers of one warehouse: raw, processed and output snapshots plus CSV exports."""
+    """The layers of one warehouse: raw, processed, output and rollup snapshots plus CSV exports."""
 
     spark: SparkSession
     root: str
@@ -71,12 +71,16 @@ class Lake:
     def output(self) -> SnapshotStore:
         return SnapshotStore(self.spark, f"{self.root}/output")
 
+    @property
+    def rollups(self) -> SnapshotStore:
+        return SnapshotStore(self.spark, f"{self.root}/rollups")
+
     @property
     def exports(self) -> str:
         return f"{self.root}/exports"
 
     def next_version(self) -> str:
-        stores = [self.raw, self.processed, self.output]
+        stores = [self.raw, self.processed, self.output, self.rollups]
         return max(s.next_version() for s in stores)
 
 
@@ -100,6 +104,20 @@ def land_tables(spark: SparkSession, folder: str, lake: Lake, version: str,
     return stored
 
 
+class NoRecordsError(ValueError):
+    """A delivery holds no payload record."""
+
+
+def landed_payloads(spark: SparkSession, folder: str) -> DataFrame | None:
+    """A day's payload documents: the table ``payloads.parquet``, or else one JSON document per file in ``payloads/``."""
+    fs, base = _filesystem(folder)
+    if fs.get_file_info(f"{base}/payloads.parquet").type != pafs.FileType.NotFound:
+        return read_table(spark, folder, "payloads")
+    if fs.get_file_info(f"{base}/payloads").type == pafs.FileType.Directory:
+        return read_payload_files(spark, f"{folder}/payloads")
+    return None
+
+
 def extract_payloads(spark: SparkSession, payloads: DataFrame, raw: SnapshotStore, version: str) -> DataFrame:
     """Split payload documents into typed raw tables, one new snapshot per table.
 
@@ -112,7 +130,7 @@ def extract_payloads(spark: SparkSession, payloads: DataFrame, raw: SnapshotStor
     records = payload_split(payloads).checkpoint(eager=True)
     names = table_names(records)
     if not names:
-        raise ValueError("no payload document holds a record")
+        raise NoRecordsError("no payload document holds a record")
     listed = (payloads.select(F.explode(F.map_keys(F.from_json("body", "struct<tables: map<string, string>>")
                                                    .getField("tables"))).alias("n")).distinct())
     skipped = sorted(set(r["n"] for r in listed.collect()) - set(names))
@@ -292,14 +310,18 @@ def daily_etl_run(spark: SparkSession, landing: str, lake: Lake, run_date: str,
     version = lake.next_version()
     if not _stage_done(lake, run_date, "extract"):
         land_tables(spark, landing, lake, version)
-        payloads = read_table(spark, landing, "payloads")
+        payloads = landed_payloads(spark, landing)
         try:
+            if payloads is None:
+                raise NoRecordsError(f"no payload documents in {landing}")
             extract_payloads(spark, payloads, lake.raw, version)
-        except ValueError:
-            log.warning("no payload records landed for %s", run_date)
+        except NoRecordsError as missing:
+            log.warning("%s: %s", run_date, missing)
         _mark_stage(lake, run_date, "extract", version)
     if not _stage_done(lake, run_date, "transform"):
         build_warehouse(spark, lake, version, strict=strict)
+        if {"fact_sensor_readings", "fact_production"} <= set(lake.output.tables()):
+            build_rollups(spark, lake.output, lake.rollups, version)
         _mark_stage(lake, run_date, "transform", version)
     manifest = export_tables(spark, lake.output, lake.exports)
     _mark_stage(lake, run_date, "load", version)
@@ -351,39 +373,51 @@ QUALITY_CHECKS_SQL = "SELECT * FROM quality_checks"
 
 # -- rollups, detail retention and raw-data quarantine ----------------------------------------------------------
 
-def build_rollups(spark: SparkSession, output: SnapshotStore, version: str) -> DataFrame:
-    """Store the daily sensor rollup and the weekly production rollup as output tables of ``version``.
+def build_rollups(spark: SparkSession, output: SnapshotStore, rollups: SnapshotStore, version: str) -> DataFrame:
+    """Store the daily sensor rollup and the weekly production rollup under ``version``.
 
+    Days whose reading detail was shortened since keep their earlier rollup.
     Manifest: table_name, row_count.
     """
     from .analytics import daily_sensor_rollup, weekly_production_rollup
 
-    readings = output.read("fact_sensor_readings")
-    rollups = {
-        "daily_sensor_rollup": daily_sensor_rollup(readings),
+    fresh = {
+        "daily_sensor_rollup": _with_history(daily_sensor_rollup(output.read("fact_sensor_readings")), rollups, "daily_sensor_rollup"),
         "weekly_production_rollup": weekly_production_rollup(output.read("fact_production"), output.read("dim_date")),
     }
-    _in_parallel([lambda n=n: output.write(n, rollups[n], version) for n in rollups])
-    return _union([output.read(n, version).agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit(n).alias("table_name"), "row_count") for n in rollups])
+    _in_parallel([lambda n=n: rollups.write(n, fresh[n], version) for n in fresh])
+    return _union([rollups.read(n, version).agg(F.count(F.lit(1)).alias("row_count"))
+                   .select(F.lit(n).alias("table_name"), "row_count") for n in fresh])
+
+
+def _with_history(fresh: DataFrame, rollups: SnapshotStore, name: str) -> DataFrame:
+    """A daily rollup in which each day comes from the stored or the fresh one, whichever has seen more of its readings."""
+    try:
+        stored = rollups.read(name, schema=fresh.schema)
+    except KeyError:
+        return fresh
+    both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(stored.withColumn("is_fresh", F.lit(False)))
+    seen = both.groupBy("date_sk", "is_fresh").agg(F.sum("reading_count").alias("seen"))
+    chosen = seen.groupBy("date_sk").agg(F.max_by("is_fresh", F.struct("seen", "is_fresh")).alias("is_fresh"))
+    return both.join(chosen, ["date_sk", "is_fresh"], "left_semi").select(*fresh.columns)
 
 
-def apply_detail_retention(spark: SparkSession, output: SnapshotStore, version: str,
+def apply_detail_retention(spark: SparkSession, output: SnapshotStore, rollups: SnapshotStore,
                            as_of: str = "2026-01-01 00:00:00", days: int = 90) -> DataFrame:
     """Replace the stored reading detail by its last ``days`` days, keeping history in daily rollups.
 
-    The daily rollup is (re)built from the full detail first and stored under
-    ``version``; only then is the shortened detail written as a newer version of
-    the reading fact.  Older versions stay readable.  Returns the retained rows.
+    The daily rollup of the full detail is stored first; only then is the
+    shortened detail written as a newer version of the reading fact.  Older
+    versions stay readable.  Returns the retained rows.
     """
     from .analytics import daily_sensor_rollup, sensor_detail_retention
 
     detail = output.read("fact_sensor_readings")
-    if not output.has_version("daily_sensor_rollup", version):
-        output.write("daily_sensor_rollup", daily_sensor_rollup(detail), version)
-    retained_version = output.next_version(["fact_sensor_readings", "daily_sensor_rollup"])
-    output.write("fact_sensor_readings", sensor_detail_retention(detail, as_of, days), retained_version)
-    return output.read("fact_sensor_readings", retained_version)
+    rollup = _with_history(daily_sensor_rollup(detail), rollups, "daily_sensor_rollup")
+    rollups.write("daily_sensor_rollup", rollup, rollups.next_version(["daily_sensor_rollup"]))
+    version = output.next_version(["fact_sensor_readings"])
+    output.write("fact_sensor_readings", sensor_detail_retention(detail, as_of, days), version)
+    return output.read("fact_sensor_readings", version)
 
 
 def validate_and_quarantine(spark: SparkSession, raw_tables: dict[str, DataFrame], quarantine: SnapshotStore,

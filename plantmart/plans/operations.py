@@ -43,27 +43,22 @@ def alerts_before_corrective_maintenance(alerts: DataFrame, logs: DataFrame, day
                                          maintenance_type: str = "corrective", strict: bool = True) -> DataFrame:
     """Each alert with the first corrective maintenance of its machine within ``days`` days.
 
-    Logs are reduced to the smallest log id per (machine, day).  Each alert is
-    expanded to its ``days + 1`` candidate days and matched on (machine, day), an
-    equi-join whose keys spread a busy machine over many days, so no all-pairs
-    comparison within a machine ever happens.
+    Logs are reduced to the smallest log id per (machine, day), and each of these
+    is spread over the days before it.  Every (machine, day) then knows its
+    first maintenance ahead, and alerts meet it in one equi-join, one row per alert row.
     """
     log_day = F.to_date(parse_time("performed_date", strict))
-    per_day = (logs.where((F.col("maintenance_type") == maintenance_type) & F.col("machine_id").isNotNull())
-               .select(F.col("machine_id").alias("l_machine"), log_day.alias("l_day"), "log_id")
-               .where(F.col("l_day").isNotNull())
-               .groupBy("l_machine", "l_day").agg(F.min("log_id").alias("l_log")))
-    identity = alerts.columns
-    a = (alerts.where(F.col("machine_id").isNotNull())
-         .withColumn("__trig", parse_time("triggered_at", strict))
-         .where(F.col("__trig").isNotNull())
-         .withColumn("__k", F.explode(F.sequence(F.lit(0), F.lit(days))))
-         .withColumn("__cand", F.date_add(F.to_date("__trig"), F.col("__k"))))
-    m = a.join(per_day, (a["machine_id"] == per_day["l_machine"]) & (a["__cand"] == per_day["l_day"]))
-    best = (m.groupBy(*identity, "__trig")
-            .agg(F.min(F.struct(F.col("__k"), F.col("l_log"))).alias("b")))
-    return best.select("alert_id", "machine_id", F.col("__trig").alias("triggered_at"),
-                       F.col("b.l_log").alias("log_id"), F.col("b.__k").cast("int").alias("days_to_maintenance"))
+    ahead = (logs.where((F.col("maintenance_type") == maintenance_type) & F.col("machine_id").isNotNull())
+             .select("machine_id", log_day.alias("log_day"), "log_id").where(F.col("log_day").isNotNull())
+             .groupBy("machine_id", "log_day").agg(F.min("log_id").alias("log_id"))
+             .withColumn("days", F.explode(F.sequence(F.lit(0), F.lit(days))))
+             .groupBy("machine_id", F.date_sub("log_day", F.col("days")).alias("alert_day"))
+             .agg(F.min(F.struct("days", "log_id")).alias("first")))
+    triggered = (alerts.where(F.col("machine_id").isNotNull())
+                 .select("alert_id", "machine_id", parse_time("triggered_at", strict).alias("triggered_at"))
+                 .withColumn("alert_day", F.to_date("triggered_at")))
+    return triggered.join(ahead, ["machine_id", "alert_day"]).select(
+        "alert_id", "machine_id", "triggered_at", "first.log_id", F.col("first.days").cast("int").alias("days_to_maintenance"))
 
 
 def open_alerts_by_machine(alerts: DataFrame, strict: bool = True) -> DataFrame:
@@ -94,10 +89,8 @@ GROUP BY t.sensor_id, t.min_threshold, t.max_threshold""")
 ALERTS_BEFORE_CORRECTIVE_MAINTENANCE_SQL = with_warehouse("""
 SELECT alert_id, machine_id, trig AS triggered_at, log_id, CAST(days AS INTEGER) AS days_to_maintenance
 FROM (SELECT a.*, g.log_id, g.d - CAST(a.trig AS DATE) AS days,
-             row_number() OVER (PARTITION BY a.alert_id, a.sensor_id, a.machine_id, a.alert_type, a.severity,
-                                 a.triggered_at, a.acknowledged_at, a.resolved_at, a.resolved_by
-                                ORDER BY g.d, g.log_id) AS rn
-      FROM (SELECT *, try_strptime(triggered_at, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS trig FROM c_alerts WHERE machine_id IS NOT NULL) a
+             row_number() OVER (PARTITION BY a.alert_row ORDER BY g.d, g.log_id) AS rn
+      FROM (SELECT *, row_number() OVER () AS alert_row, try_strptime(triggered_at, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS trig FROM c_alerts WHERE machine_id IS NOT NULL) a
       JOIN (SELECT machine_id, log_id, CAST(try_strptime(performed_date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS DATE) AS d FROM c_maintenance_logs
             WHERE maintenance_type = 'corrective') g
         ON g.machine_id = a.machine_id AND g.d BETWEEN CAST(a.trig AS DATE) AND CAST(a.trig AS DATE) + 7)

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from ..schemas import RAW_SCHEMAS
 
-SPLIT_SCHEMA = "struct<tables: map<string, array<string>>>"
+# A body in square brackets: exactly one element means one whole JSON document.
+BODY_SCHEMA = "array<struct<tables: map<string, string>>>"
 
 
 def read_payload_files(spark, path: str, one_per_line: bool = False) -> DataFrame:
@@ -41,22 +42,20 @@ def read_payload_files(spark, path: str, one_per_line: bool = False) -> DataFram
 def payload_split(payloads: DataFrame, strict: bool = True) -> DataFrame:
     """One row per delivered record: payload_id, table_name, record_index, record (JSON text).
 
-    Empty and JSON-null record lists give no rows; keys other than ``tables`` are
+    Empty and JSON-null record lists give no rows, nor do entries that are not lists; keys other than ``tables`` are
     ignored.  A body that is not valid JSON fails the job, naming the document,
     unless ``strict`` is off, in which case it gives no rows.
     """
-    body = F.col("body")
-    valid = F.try_parse_json(body).isNotNull()
+    found = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), BODY_SCHEMA)
+    documents = payloads.select("payload_id", found.alias("found"))
+    valid = F.coalesce(F.size("found") == 1, F.lit(False))
     if strict:
-        guard = F.when(~valid, F.raise_error(F.concat(F.lit("payload "), F.col("payload_id").cast("string"),
-                                                      F.lit(" is not valid JSON"))))
-        parsed = F.coalesce(guard, F.from_json(body, SPLIT_SCHEMA))
+        message = F.concat(F.lit("payload "), F.col("payload_id").cast("string"), F.lit(" is not valid JSON"))
+        document = F.when(valid, F.col("found")[0]).otherwise(F.raise_error(message))
     else:
-        parsed = F.when(valid, F.from_json(body, SPLIT_SCHEMA))
-    per_table = payloads.select("payload_id", F.explode(parsed.getField("tables")).alias("table_name", "records"))
-    return per_table.select("payload_id", "table_name",
-                            F.posexplode("records").alias("record_index", "record")
-                            ).select("payload_id", "table_name", F.col("record_index").cast("int"), "record")
+        document = F.when(valid, F.col("found")[0])
+    entries = documents.select("payload_id", F.explode(document["tables"]).alias("table_name", "entry"))
+    return entries.select("payload_id", "table_name", F.posexplode(F.from_json("entry", "array<string>")).alias("record_index", "record"))
 
 
 def records_to_table(records: DataFrame, schema: T.StructType) -> DataFrame:
@@ -69,7 +68,9 @@ def records_to_table(records: DataFrame, schema: T.StructType) -> DataFrame:
     return typed.select(*[F.col("r").getField(f.name).alias(f.name) for f in schema.fields])
 
 
-_NUMERIC = re.compile(r"\b(?:BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE)\b|\bDECIMAL\(\d+,\s*\d+\)", re.IGNORECASE)
+# In a type string: a key with its colon (kept as it is), a number type, or the start of an object.
+_TYPE_PARTS = re.compile(r"(?P<key>(?:`(?:[^`]|``)*`|[^<>,:`]+):)|(?P<number>\b(?:BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE)\b"
+                         r"|\bDECIMAL\(\d+,\s*\d+\))|(?P<object>\bOBJECT<)")
 
 
 def infer_record_schema(records: DataFrame) -> str:
@@ -81,8 +82,7 @@ def infer_record_schema(records: DataFrame) -> str:
     merged = records.select(F.schema_of_variant_agg(F.parse_json("record")).alias("s")).first()["s"]
     if not merged or not merged.startswith("OBJECT<"):
         return "struct<>"
-    ddl = _NUMERIC.sub("DOUBLE", merged)
-    return ddl.replace("OBJECT<", "STRUCT<")
+    return _TYPE_PARTS.sub(lambda m: m["key"] or ("DOUBLE" if m["number"] else "STRUCT<"), merged)
 
 
 def type_records(records: DataFrame, table: str) -> DataFrame:

@@ -121,3 +121,15 @@ def test_approx_distinct_sensors_close_to_exact(spark, data_root):
     for r in exact:
         n, est = approx[(r.line_sk, r.date_sk)]
         assert n == r.n and (est == r.d if r.d < 100 else abs(est - r.d) <= 0.05 * r.d)
+
+
+def test_alerts_made_equal_by_fills_stay_apart(spark):
+    from plantmart.plans.operations import alerts_before_corrective_maintenance
+
+    # Two made-up alert rows that differ in nothing any more.
+    alerts = spark.createDataFrame([(1, 5, "2024-01-03 10:00:00")] * 2 + [(2, 5, "2024-01-20 00:00:00"), (3, None, "2024-01-03 10:00:00")],
+                                   "alert_id bigint, machine_id bigint, triggered_at string")
+    logs = spark.createDataFrame([(9, 5, "2024-01-10", "corrective"), (8, 5, "2024-01-10", "corrective"), (7, 5, "2024-01-11", "corrective")],
+                                 "log_id bigint, machine_id bigint, performed_date string, maintenance_type string")
+    found = alerts_before_corrective_maintenance(alerts, logs).collect()
+    assert [(r.alert_id, r.log_id, r.days_to_maintenance) for r in found] == [(1, 8, 7)] * 2

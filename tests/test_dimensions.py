@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from plantmart.plans import dimensions as D
 
@@ -31,11 +32,11 @@ def test_dim_time(spark):
 
 def test_entity_dimension_key_first_and_absent_columns(spark):
     df = spark.createDataFrame([(1, "A", "x"), (2, "B", "y")], "factory_id bigint, factory_name string, extra string")
-    out = D.build_entity_dimension("dim_factory", df)
+    out = D.entity_dimension("factories", df)
     assert out.columns == ["factory_sk", "factory_id", "factory_name"]
     assert sorted(out.collect()) == [(1, 1, "A"), (2, 2, "B")]
-    with pytest.raises(ValueError):
-        D.entity_dimension(df, "factory_id", "factory_sk", ["factory_name"])
+    with pytest.raises(AnalysisException):
+        D.entity_dimension("factories", df.drop("factory_id"))
 
 
 def test_dim_product_dense_keys(spark):
@@ -62,12 +63,11 @@ def test_dim_maintenance_type(spark):
     assert got == [(1, "corrective"), (2, "predictive"), (3, "preventive")]
 
 
-def test_dense_key_by_ranges_equals_single_window(spark):
+def test_dense_key_numbers_members_in_order(spark):
     from plantmart.operators.keys import dense_key
 
     rows = [(f"P{(i * 7919) % 1000:04d}" if i % 13 else None, i % 3) for i in range(3000)]
     df = spark.createDataFrame(rows, "code string, grp int")
-    single = sorted(dense_key(df, ["code", "grp"], "k").collect())
-    ranged = sorted(dense_key(df, ["code", "grp"], "k", single_task_limit=0).collect())
-    assert single == ranged
-    assert [r.k for r in single] == list(range(1, len(single) + 1))
+    found = [tuple(r) for r in dense_key(df, ["code", "grp"], "k").collect()]
+    members = sorted(set(rows), key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    assert sorted(found) == [(i, *member) for i, member in enumerate(members, 1)]

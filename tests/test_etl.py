@@ -93,15 +93,51 @@ def test_rollups_and_retention(spark, data_root, scratch):
     etl.extract_payloads(spark, read_table(spark, src, "payloads"), lake.raw, version)
     etl.build_warehouse(spark, lake, version)
     full = lake.output.read("fact_sensor_readings")
-    names = {r.table_name for r in etl.build_rollups(spark, lake.output, version).collect()}
+    names = {r.table_name for r in etl.build_rollups(spark, lake.output, lake.rollups, version).collect()}
     assert names == {"daily_sensor_rollup", "weekly_production_rollup"}
-    kept = etl.apply_detail_retention(spark, lake.output, version)
+    kept = etl.apply_detail_retention(spark, lake.output, lake.rollups)
     expected = analytics.sensor_detail_retention(full)
     assert kept.exceptAll(expected).count() == 0 and expected.exceptAll(kept).count() == 0
     assert lake.output.read("fact_sensor_readings").count() == kept.count() < full.count()
-    rollup = lake.output.read("daily_sensor_rollup")
-    assert rollup.agg(F.sum("reading_count")).first()[0] == full.where("date_sk IS NOT NULL").count()
     assert len(lake.output.versions("fact_sensor_readings")) == 2
+    etl.apply_detail_retention(spark, lake.output, lake.rollups, days=30)
+    etl.build_rollups(spark, lake.output, lake.rollups, lake.next_version())
+    rollup, history = lake.rollups.read("daily_sensor_rollup"), analytics.daily_sensor_rollup(full)
+    assert rollup.select("date_sk", "sensor_sk", "reading_count").exceptAll(history.select("date_sk", "sensor_sk", "reading_count")).count() == 0
+    assert rollup.count() == history.count()
+
+
+@pytest.mark.parametrize("stage", ["extract_payloads", "build_dimensions", "export_tables"])
+def test_restart_after_a_stop_gives_the_same_exports(spark, data_root, scratch, monkeypatch, stage):
+    src = os.path.join(data_root, "sf0.001")
+    lake = etl.Lake(spark, os.path.join(scratch, "lake"))
+    done = getattr(etl, stage)
+
+    def stopped(*args, **kwargs):
+        done(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(etl, stage, stopped)
+        etl.daily_etl_run(spark, src, lake, "2025-03-01")
+    found = {tuple(r) for r in etl.daily_etl_run(spark, src, lake, "2025-03-01").collect()}
+    expected = duckdb_connection(src).execute(etl.EXPORT_TABLES_SQL).fetchall()
+    assert found == set(expected)
+
+
+def test_days_with_json_files_and_without_payloads(spark, data_root, scratch):
+    src, landing = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "payloads"))
+    lake = etl.Lake(spark, os.path.join(scratch, "lake"))
+    bodies = [r.body for r in read_table(spark, src, "payloads").collect()]
+    for i, body in enumerate(bodies):
+        with open(os.path.join(landing, "payloads", f"{i}.json"), "w", encoding="utf-8") as out:
+            out.write(body)
+    first = {tuple(r) for r in etl.daily_etl_run(spark, landing, lake, "2025-03-01").collect()}
+    assert ("dim_shift", 3) in first
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    assert {tuple(r) for r in etl.daily_etl_run(spark, empty, lake, "2025-03-02").collect()} == first
 
 
 def test_quarantine_holds_each_breaking_row_once(spark, scratch):

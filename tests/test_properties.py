@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 
 from compare import compare, rows_of
 from plantmart.plans import analytics
-from plantmart.plans.dimensions import ENTITY_DIMENSIONS
+from plantmart.plans.dimensions import ENTITY_TABLES, surrogate_key
 from plantmart.plans.warehouse import Warehouse
 
 
 def _unique_dims(wh):
     dims = {}
-    for name, spec in ENTITY_DIMENSIONS.items():
-        dims[name] = wh.dimension(name).dropDuplicates([spec.surrogate_key])
+    for name, table in ENTITY_TABLES.items():
+        dims[name] = wh.dimension(name).dropDuplicates([surrogate_key(table)])
     for name in ("dim_date", "dim_time", "dim_product", "dim_alert_type", "dim_maintenance_type"):
         dims[name] = wh.dimension(name)
     return dims

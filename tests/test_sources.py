@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantmart.schemas import RAW_SCHEMAS
 from plantmart.sources import payloads as P
 from plantmart.sources.csv import read_csv, write_csv
+from plantmart.sources.payloads import payload_split, type_records
 from plantmart.sources.snapshots import SnapshotStore
 
 
@@ -112,3 +113,36 @@ def test_landed_payload_files(spark, scratch):
         out.write(DOC_A + "\n" + DOC_B + "\n\n")
     lines = P.read_payload_files(spark, os.path.join(scratch, "lines.jsonl"), one_per_line=True)
     assert lines.count() == 2 and P.payload_table(lines, "defects").count() == 4
+
+
+def _bodies(spark, *bodies):
+    return spark.createDataFrame(list(enumerate(bodies)), "payload_id bigint, body string")
+
+
+def test_split_keeps_good_entries_beside_odd_ones(spark):
+    # Made-up documents.
+    docs = _bodies(spark, '{"tables": {"g": {"a": 1}, "n": null, "e": [], "defects": [{"x": 1}, {"x": "]"}]}}',
+                   '{"source": 1, "source": 2, "tables": {"a": [{"k": {"n": [1, 2]}}]}}', '{"other": 1}')
+    found = [tuple(r) for r in payload_split(docs).orderBy("payload_id", "record_index").collect()]
+    assert found == [(0, "defects", 0, '{"x":1}'), (0, "defects", 1, '{"x":"]"}'), (1, "a", 0, '{"k":{"n":[1,2]}}')]
+
+
+@pytest.mark.parametrize("body", ["", '{"tables": {"a": [', '{"tables": {}} more', '{"tables": {}}, {"tables": {}}', "text"])
+def test_split_names_documents_that_are_not_json(spark, body):
+    with pytest.raises(Exception, match="payload 1 is not valid JSON"):
+        payload_split(_bodies(spark, "{}", body)).collect()
+    assert payload_split(_bodies(spark, "{}", body), strict=False).count() == 0
+
+
+def test_bodies_of_any_size_are_read(spark, scratch):
+    record = json.dumps({"defect_id": 1, "defect_type": "x" * 150})
+    _bodies(spark, "{}").select("payload_id", F.concat(
+        F.lit('{"tables": {"defects": ['), F.repeat(F.lit(record + ","), F.lit(760_000) + F.col("payload_id").cast("int")),
+        F.lit(record + "]}}")).alias("body")).write.parquet(f"{scratch}/large")
+    assert payload_split(spark.read.parquet(f"{scratch}/large")).count() == 760_001
+
+
+def test_keys_named_like_types_are_kept(spark):
+    docs = _bodies(spark, '{"tables": {"new": [{"int": 1, "double": "a", "two words": 2.5, "in": {"bigint": 3}}]}}')
+    row = type_records(payload_split(docs), "new").first().asDict(recursive=True)
+    assert row == {"int": 1.0, "double": "a", "two words": 2.5, "in": {"bigint": 3.0}}

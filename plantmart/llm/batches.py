@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Rows whose values are Python objects at a time.
+ROWS = 1000
+
 
 def add_columns(df: DataFrame, column: str, start: Callable[[], Callable[[list], Sequence[Sequence]]],
                 fields: str) -> DataFrame:
     """``df`` with the columns ``fields`` (a DDL string) computed from ``column``.
 
-    ``start`` runs once per task and returns the function that turns a batch of
+    ``start`` runs once per task and returns the function that turns some
     values into one sequence per new column; what it sets up is shared by the
     task's batches.  New names must not repeat existing ones.
     """
@@ -23,7 +26,7 @@ def add_columns(df: DataFrame, column: str, start: Callable[[], Callable[[list],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             values = work(batch.column(column).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(v, t) for v, t in zip(values, types, strict=True))],

@@ -182,6 +182,22 @@ def fact_to_fact_join(spark: SparkSession, folder: str, date_from: int = 2025010
     return analytics.fact_to_fact_join(wh.fact("fact_sensor_readings"), wh.fact("fact_production"), date_from, date_to)
 
 
+def alert_storms(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of alerts per machine, from the plant's and the machine controllers' alerts together."""
+    from .sources.raw import table_path
+
+    ensure_utc(spark)
+    columns = ["alert_id", "machine_id", "triggered_at"]
+    both = [spark.read.parquet(table_path(folder, name)).select(*columns) for name in ("alerts", "controller_alerts")]
+    return operations.alert_storms(both[0].union(both[1]))
+
+
+def defect_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    """The defect types of every line, most frequent first, with cumulative shares."""
+    wh = warehouse(spark, folder, ["defects", "production_output"])
+    return operations.defect_pareto(wh.cleaned("defects"), wh.cleaned("production_output"))
+
+
 def _stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
     """The table as read back from its first snapshot in a new lake."""
     store = _lake(spark, name).rollups

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_time
@@ -70,6 +70,46 @@ def open_alerts_by_machine(alerts: DataFrame, strict: bool = True) -> DataFrame:
         F.min(parse_time("triggered_at", strict)).alias("oldest_triggered_at"))
 
 
+def alert_storms(alerts: DataFrame, gap: str = "10 minutes", min_alerts: int = 5, strict: bool = True) -> DataFrame:
+    """Bursts of alerts (alert_id, machine_id, triggered_at) per machine, each at most ``gap`` after the one before.
+
+    Bursts are found within each day first and then joined across days, so a busy
+    machine's alerts are never sorted in one task.
+    """
+    once = (alerts.where("alert_id IS NOT NULL AND machine_id IS NOT NULL AND triggered_at IS NOT NULL")
+            .select("machine_id", "alert_id", parse_time("triggered_at", strict).alias("at"))
+            .groupBy("machine_id", "alert_id").agg(F.min("at").alias("started_at")))
+    single = once.select("machine_id", "started_at", F.col("started_at").alias("ended_at"), F.lit(1).cast("bigint").alias("alert_count"),
+                         F.to_date("started_at").alias("day"))
+    bursts = _join_bursts(_join_bursts(single, ["machine_id", "day"], gap), ["machine_id"], gap)
+    return bursts.withColumn("is_storm", F.col("alert_count") >= min_alerts)
+
+
+def _join_bursts(bursts: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy("started_at")
+    starts = F.coalesce(F.col("started_at") > F.lag("ended_at").over(order) + F.expr(f"INTERVAL {gap}"), F.lit(True))
+    return (bursts.withColumn("starts", starts.cast("int")).withColumn("number", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "number").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                                          F.sum("alert_count").alias("alert_count"))
+            .select("machine_id", "started_at", "ended_at", "alert_count"))
+
+
+def defect_pareto(defects: DataFrame, output: DataFrame) -> DataFrame:
+    """Defect types of each line by frequency, with their share and cumulative share in percent.
+
+    A defect counts for every distinct line of its output record, or for the NULL line without one.
+    """
+    lines = output.select("output_id", "line_id").distinct()
+    counts = defects.join(lines, "output_id", "left").groupBy("line_id", "defect_type").agg(
+        F.count("*").alias("defect_count"), count_if(F.col("severity") == "critical").alias("critical_count"))
+    line = Window.partitionBy("line_id")
+    ranked = line.orderBy(F.desc("defect_count"), F.asc_nulls_first("defect_type"))
+    total = F.sum("defect_count").over(line)
+    return counts.select("line_id", "defect_type", "defect_count", "critical_count", (F.col("defect_count") * 100 / total).alias("share_pct"),
+                         F.row_number().over(ranked).alias("defect_rank"),
+                         (F.sum("defect_count").over(ranked.rowsBetween(Window.unboundedPreceding, 0)) * 100 / total).alias("cumulative_pct"))
+
+
 # -- the same views in plain SQL over the raw tables, for checking -----------------------------------------------
 
 ANOMALY_THRESHOLD_CHECK_SQL = with_warehouse("""
@@ -100,3 +140,22 @@ OPEN_ALERTS_BY_MACHINE_SQL = with_warehouse("""
 SELECT machine_id, severity, count(*) AS open_count, count(*) FILTER (WHERE status = 'acknowledged') AS acknowledged_count,
        min(try_strptime(triggered_at, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d'])) AS oldest_triggered_at
 FROM c_alerts WHERE status <> 'resolved' GROUP BY ALL""")
+
+_TIMES = "['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']"
+ALERT_STORMS_SQL = f"""
+WITH once AS (SELECT machine_id, alert_id, min(try_strptime(triggered_at, {_TIMES})) AS t
+              FROM (SELECT machine_id, alert_id, triggered_at FROM alerts UNION ALL
+                    SELECT machine_id, alert_id, triggered_at FROM controller_alerts)
+              WHERE machine_id IS NOT NULL AND alert_id IS NOT NULL AND triggered_at IS NOT NULL GROUP BY ALL),
+marked AS (SELECT *, coalesce(t > lag(t) OVER (PARTITION BY machine_id ORDER BY t, alert_id) + INTERVAL 10 MINUTE, true) AS starts FROM once),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY machine_id ORDER BY t, alert_id ROWS UNBOUNDED PRECEDING) AS n FROM marked)
+SELECT machine_id, min(t) AS started_at, max(t) AS ended_at, count(*) AS alert_count, count(*) >= 5 AS is_storm
+FROM numbered GROUP BY machine_id, n"""
+
+DEFECT_PARETO_SQL = with_warehouse("""
+SELECT *, row_number() OVER w AS defect_rank, sum(share_pct) OVER w AS cumulative_pct
+FROM (SELECT line_id, defect_type, count(*) AS defect_count, count(*) FILTER (WHERE severity = 'critical') AS critical_count,
+             count(*) * 100 / sum(count(*)) OVER (PARTITION BY line_id) AS share_pct
+      FROM c_defects d LEFT JOIN (SELECT DISTINCT output_id, line_id FROM c_production_output) o USING (output_id)
+      GROUP BY line_id, defect_type)
+WINDOW w AS (PARTITION BY line_id ORDER BY defect_count DESC, defect_type ASC NULLS FIRST)""")

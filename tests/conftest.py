@@ -12,7 +12,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from plantmart.session import build_session
 
-    session = build_session("local[*]", app_name="plantmart-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="plantmart-tests", shuffle_partitions=8,
+                            extra_conf={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plantmart-tests-"))

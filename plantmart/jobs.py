@@ -549,7 +549,16 @@ def stream_sensor_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _stream_paths(spark, "stream-window-stats")
     streams.stream_sensor_window_stats(spark, _stream_source(folder, "sensor_readings"), sink,
                                        checkpoint).awaitTermination()
-    return streams.read_window_stats(spark, sink)
+    return streams.read_window_stats(spark, sink).drop("is_final")
+
+
+def sensor_silence_report(spark: SparkSession, folder: str, hours: int = 72) -> DataFrame:
+    """Sensors and machines that stopped reporting for more than ``hours``, from the streamed readings."""
+    from .streaming import jobs as streams
+
+    sink, checkpoint = _stream_paths(spark, "stream-reporting-days")
+    streams.stream_reporting_days(spark, _stream_source(folder, "sensor_readings"), sink, checkpoint).awaitTermination()
+    return streams.read_silences(spark, sink, hours)
 
 
 def stream_alert_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC as the session zone (all plant times are UTC
 # text without a zone), adaptive execution for runtime re-planning of joins and
-# skewed partitions, and no web UI.
+# skewed partitions, no web UI, and streaming state in RocksDB instead of the heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Runtime settings applied to any session a job is handed.  Constraint

@@ -198,6 +198,27 @@ def defect_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return operations.defect_pareto(wh.cleaned("defects"), wh.cleaned("production_output"))
 
 
+def line_oee_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall equipment effectiveness per line and day, against the plant calendar."""
+    from .sources.raw import table_path
+
+    output = warehouse(spark, folder, ["production_output"]).cleaned("production_output")
+    calendar = spark.read.parquet(table_path(folder, "line_calendar"))
+    return operations.line_oee_daily(output, cleaning.drop_null_ids(cleaning.dedup_rows(calendar), "calendar_id"))
+
+
+def maintenance_schedule_compliance(spark: SparkSession, folder: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Every maintenance schedule with its last logged work, its due date and the days it is late."""
+    wh = warehouse(spark, folder, ["maintenance_schedules", "maintenance_logs"])
+    return operations.maintenance_schedule_compliance(wh.cleaned("maintenance_schedules"), wh.cleaned("maintenance_logs"), as_of)
+
+
+def alert_reading_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert of a sensor with that sensor's last reading and its preceding 24 hours."""
+    wh = warehouse(spark, folder, ["alerts", "sensor_readings"])
+    return operations.alert_reading_context(wh.cleaned("alerts"), wh.cleaned("sensor_readings"))
+
+
 def _stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
     """The table as read back from its first snapshot in a new lake."""
     store = _lake(spark, name).rollups

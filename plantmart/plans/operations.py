@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_time
-from .analytics import count_if
+from .analytics import count_if, ratio
 from .warehouse_sql import with_warehouse
 
 
@@ -110,6 +110,86 @@ def defect_pareto(defects: DataFrame, output: DataFrame) -> DataFrame:
                          (F.sum("defect_count").over(ranked.rowsBetween(Window.unboundedPreceding, 0)) * 100 / total).alias("cumulative_pct"))
 
 
+def line_oee_daily(output: DataFrame, calendar: DataFrame, strict: bool = True) -> DataFrame:
+    """Overall equipment effectiveness per line and day: availability x performance x quality.
+
+    Each record spans its whole shift, so downtime is averaged within a shift and summed over the day's shifts.
+    """
+    def per_day(table: DataFrame, day: str) -> DataFrame:
+        days = table.withColumn("production_date", F.to_date(parse_time(day, strict)))
+        return days.where(F.col("line_id").isNotNull() & F.year("production_date").between(2020, 2030))
+
+    line_day = ["line_id", "production_date"]
+    planned = per_day(calendar, "calendar_date").groupBy(*line_day).agg((F.max("planned_hours") * 60).alias("planned_minutes"))
+    whole = F.col("units_produced").isNotNull() & F.col("units_defective").isNotNull()
+    shifts = per_day(output, "production_date").groupBy(*line_day, "shift_id").agg(
+        F.avg("downtime_minutes").alias("downtime"), F.sum("efficiency_percentage").alias("efficiency"),
+        F.count("efficiency_percentage").alias("rated"), F.sum(F.when(whole, F.col("units_produced"))).alias("produced"),
+        F.sum(F.when(whole, F.col("units_defective"))).alias("defective"))
+    made = shifts.groupBy(*line_day).agg(*[F.sum(c).alias(c) for c in ("downtime", "efficiency", "rated", "produced", "defective")],
+                                         F.lit(True).alias("ran"))
+    p, down = F.col("planned_minutes"), F.coalesce("downtime", F.lit(0.0))
+    factors = made.join(planned, line_day, "full_outer").where(F.col("ran") | (p > 0)).select(
+        *line_day, "planned_minutes", down.alias("downtime_minutes"),
+        F.when(p > 0, F.when(F.col("ran"), F.greatest((p - down) / p, F.lit(0.0))).otherwise(0.0)).alias("availability"),
+        (ratio(F.col("efficiency"), F.col("rated")) / 100).alias("performance"),
+        ratio((F.col("produced") - F.col("defective")).cast("double"), F.col("produced")).alias("quality"))
+    oee = F.when(F.col("availability") == 0, F.lit(0.0)).otherwise(F.col("availability") * F.col("performance") * F.col("quality"))
+    return factors.withColumn("oee", oee)
+
+
+def maintenance_schedule_compliance(schedules: DataFrame, logs: DataFrame, as_of: str = "2026-01-01", strict: bool = True) -> DataFrame:
+    """When each scheduled maintenance was last done before ``as_of``, when it is due, and by how many days it is late."""
+    today, work = F.lit(as_of).cast("date"), ["machine_id", "maintenance_type"]
+    done = (logs.withColumn("day", F.to_date(parse_time("performed_date", strict))).where(F.col("day") < today)
+            .groupBy(*work).agg(F.max("day").alias("last_performed")))
+    due = F.greatest(F.to_date(parse_time("next_due_date", strict)), F.date_add("last_performed", F.col("frequency_days").cast("int")))
+    return (schedules.join(done, work, "left").select("schedule_id", *work, "last_performed", due.alias("due_date"))
+            .withColumn("days_overdue", F.when(F.col("due_date").isNotNull(), F.greatest(F.date_diff(today, "due_date"), F.lit(0)))))
+
+
+def alert_reading_context(alerts: DataFrame, readings: DataFrame, strict: bool = True) -> DataFrame:
+    """Each alert with its sensor's last reading and the readings of the 24 hours before it.
+
+    An alert is looked up at two points: its own time, for the readings of that
+    day up to it, and 24 hours earlier, for those later that day.  Running totals
+    within each sensor's day answer both, so no alert is paired with readings and
+    the largest sort is one sensor's day.
+    """
+    raised = (alerts.select("alert_id", "sensor_id", parse_time("triggered_at", strict).alias("triggered_at"))
+              .where(F.col("sensor_id").isNotNull() & F.col("triggered_at").isNotNull()))
+    moments = (readings.select("sensor_id", parse_time("timestamp", strict).alias("at"), "value", "is_anomaly")
+               .where(F.col("sensor_id").isNotNull() & F.year("at").between(2020, 2030)).groupBy("sensor_id", "at")
+               .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.count("value").alias("valued"),
+                    count_if(F.col("is_anomaly")).alias("anomalies")))
+    totals = ["n", "total", "valued", "anomalies"]
+    moments = moments.select("sensor_id", "at", *totals, F.struct("at", ratio(F.col("total"), F.col("valued")).alias("value")).alias("last"))
+    points = F.array(F.struct(F.col("triggered_at").alias("at"), F.lit(True).alias("before")),
+                     F.struct((F.col("triggered_at") - F.expr("INTERVAL 24 HOURS")).alias("at"), F.lit(False).alias("before")))
+    looked_up = raised.select("sensor_id", "triggered_at").distinct().select("sensor_id", "triggered_at", F.inline(points))
+    events = (moments.unionByName(looked_up, allowMissingColumns=True)
+              .withColumn("day", F.to_date("at")).withColumn("is_point", F.col("before").isNotNull()))
+    # Readings at exactly a point's time sort before it: they count up to the alert, but not after the start of its 24 hours.
+    day = Window.partitionBy("sensor_id", "day")
+    so_far = day.orderBy("at", "is_point").rowsBetween(Window.unboundedPreceding, 0)
+    still_to_come = day.orderBy(F.desc("at"), F.desc("is_point")).rowsBetween(Window.unboundedPreceding, 0)
+    sums = [F.when(F.col("before"), F.sum(c).over(so_far)).otherwise(F.sum(c).over(still_to_come)).alias(c) for c in totals]
+    found = (events.select("sensor_id", "triggered_at", "is_point", *sums, F.when(F.col("before"), F.max("last").over(so_far)).alias("last"))
+             .where("is_point").groupBy("sensor_id", "triggered_at").agg(*[F.sum(c).alias(c) for c in totals], F.max("last").alias("last"))
+             .withColumn("day", F.to_date("triggered_at")))
+    # The last reading of an earlier day, for alerts before the first reading of theirs: one row per sensor and day.
+    days = (moments.groupBy("sensor_id", F.to_date("at").alias("day")).agg(F.max("last").alias("last"))
+            .unionByName(found.select("sensor_id", "day").distinct(), allowMissingColumns=True)
+            .groupBy("sensor_id", "day").agg(F.max("last").alias("last")))
+    earlier = F.max("last").over(Window.partitionBy("sensor_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    context = found.join(days.select("sensor_id", "day", earlier.alias("earlier")), ["sensor_id", "day"])
+    last = F.coalesce("last", "earlier")
+    return raised.join(context, ["sensor_id", "triggered_at"]).select(
+        "alert_id", "sensor_id", "triggered_at", last["at"].alias("last_reading_at"), last["value"].alias("last_value"),
+        F.coalesce("n", F.lit(0)).alias("readings_24h"), ratio(F.col("total"), F.col("valued")).alias("mean_24h"),
+        F.coalesce("anomalies", F.lit(0)).alias("anomalies_24h"))
+
+
 # -- the same views in plain SQL over the raw tables, for checking -----------------------------------------------
 
 ANOMALY_THRESHOLD_CHECK_SQL = with_warehouse("""
@@ -159,3 +239,43 @@ FROM (SELECT line_id, defect_type, count(*) AS defect_count, count(*) FILTER (WH
       FROM c_defects d LEFT JOIN (SELECT DISTINCT output_id, line_id FROM c_production_output) o USING (output_id)
       GROUP BY line_id, defect_type)
 WINDOW w AS (PARTITION BY line_id ORDER BY defect_count DESC, defect_type ASC NULLS FIRST)""")
+
+LINE_OEE_DAILY_SQL = with_warehouse(f"""
+SELECT line_id, production_date, planned_minutes, downtime_minutes, availability, performance, quality,
+       CASE WHEN availability = 0 THEN 0 ELSE availability * performance * quality END AS oee
+FROM (SELECT line_id, production_date, planned_minutes, coalesce(downtime, 0) AS downtime_minutes,
+             CASE WHEN planned_minutes > 0 THEN
+               CASE WHEN records > 0 THEN greatest((planned_minutes - coalesce(downtime, 0)) / planned_minutes, 0) ELSE 0 END
+             END AS availability, efficiency / 100 AS performance, good / nullif(produced, 0) AS quality
+      FROM (SELECT line_id, d AS production_date, count(*) AS records, avg(efficiency_percentage) AS efficiency,
+                   sum(units_produced) FILTER (WHERE units_defective IS NOT NULL) AS produced,
+                   sum(units_produced - units_defective) AS good
+            FROM (SELECT *, CAST(try_strptime(production_date, {_TIMES}) AS DATE) AS d FROM c_production_output)
+            WHERE line_id IS NOT NULL AND year(d) BETWEEN 2020 AND 2030 GROUP BY ALL)
+      LEFT JOIN (SELECT line_id, d AS production_date, sum(m) AS downtime
+                 FROM (SELECT line_id, shift_id, CAST(try_strptime(production_date, {_TIMES}) AS DATE) AS d, avg(downtime_minutes) AS m
+                       FROM c_production_output GROUP BY ALL) GROUP BY ALL) USING (line_id, production_date)
+      FULL JOIN (SELECT line_id, CAST(try_strptime(calendar_date, {_TIMES}) AS DATE) AS production_date, 60 * max(planned_hours) AS planned_minutes
+                 FROM line_calendar WHERE calendar_id IS NOT NULL AND line_id IS NOT NULL AND calendar_date IS NOT NULL GROUP BY ALL)
+        USING (line_id, production_date)
+      WHERE records > 0 OR planned_minutes > 0)""")
+
+MAINTENANCE_SCHEDULE_COMPLIANCE_SQL = with_warehouse(f"""
+SELECT schedule_id, machine_id, maintenance_type, last_performed, due_date,
+       CAST(CASE WHEN due_date < DATE '2026-01-01' THEN DATE '2026-01-01' - due_date WHEN due_date IS NOT NULL THEN 0 END AS INTEGER) AS days_overdue
+FROM (SELECT *, greatest(CAST(try_strptime(next_due_date, {_TIMES}) AS DATE), last_performed + CAST(frequency_days AS INTEGER)) AS due_date
+      FROM (SELECT s.*, (SELECT max(CAST(try_strptime(performed_date, {_TIMES}) AS DATE)) FROM c_maintenance_logs l
+                         WHERE l.machine_id = s.machine_id AND l.maintenance_type = s.maintenance_type
+                           AND try_strptime(performed_date, {_TIMES}) < DATE '2026-01-01') AS last_performed
+            FROM c_maintenance_schedules s))""")
+
+ALERT_READING_CONTEXT_SQL = with_warehouse(f"""
+, r AS (SELECT sensor_id, try_strptime("timestamp", {_TIMES}) AS t, value, is_anomaly FROM c_sensor_readings WHERE sensor_id IS NOT NULL),
+a AS (SELECT row_number() OVER () AS i, alert_id, sensor_id, try_strptime(triggered_at, {_TIMES}) AS raised
+      FROM c_alerts WHERE sensor_id IS NOT NULL AND triggered_at IS NOT NULL)
+SELECT alert_id, sensor_id, raised AS triggered_at, last_at AS last_reading_at,
+       (SELECT avg(value) FROM r WHERE r.sensor_id = x.sensor_id AND t = last_at) AS last_value, readings_24h, mean_24h, anomalies_24h
+FROM (SELECT i, alert_id, a.sensor_id, raised, max(t) AS last_at, count(t) FILTER (WHERE t > raised - INTERVAL 24 HOUR) AS readings_24h,
+             avg(value) FILTER (WHERE t > raised - INTERVAL 24 HOUR) AS mean_24h,
+             count(*) FILTER (WHERE is_anomaly AND t > raised - INTERVAL 24 HOUR) AS anomalies_24h
+      FROM a LEFT JOIN r ON r.sensor_id = a.sensor_id AND t <= raised AND year(t) BETWEEN 2020 AND 2030 GROUP BY ALL) x""")

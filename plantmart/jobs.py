@@ -13,14 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import cleaning
 from .plans import analytics, operations, reports, statistics
-from .plans.warehouse import Warehouse
+from .plans.etl import Lake
+from .plans.warehouse import StoredWarehouse, Warehouse
 from .schemas import ALL_TABLES
 from .session import ensure_utc
 
 
-def warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None) -> Warehouse:
-    """The warehouse plans over a raw folder (tables read lazily); also applies the job session settings."""
+def warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None) -> Warehouse | StoredWarehouse:
+    """The warehouse plans over a raw folder (tables read lazily), or the stored tables if the folder is a lake.
+
+    Also applies the job session settings.
+    """
     ensure_utc(spark)
+    lake = Lake(spark, folder)
+    if lake.output.latest_run():
+        return StoredWarehouse(lake.processed, lake.output)
     return Warehouse.from_folder(spark, folder, tables=tables)
 
 
@@ -245,7 +252,30 @@ def sensor_detail_retention(spark: SparkSession, folder: str, as_of: str = "2026
 
     lake = _lake(spark, "retention")
     lake.output.write("fact_sensor_readings", warehouse(spark, folder).fact("fact_sensor_readings"), lake.next_version())
-    return etl.apply_detail_retention(spark, lake.output, lake.rollups, as_of, days)
+    kept = etl.apply_detail_retention(spark, lake.output, lake.rollups, as_of, days)
+    return analytics.sensor_detail_retention(kept, as_of, days)
+
+
+def daily_rollup_retention_job(spark: SparkSession, folder: str, as_of: tuple[str, ...] = ("2025-07-01", "2026-01-01"),
+                               days: int = 90) -> DataFrame:
+    """The stored daily rollup after successive retention runs, with the detail rows each group still has."""
+    from .plans import etl
+
+    lake = _lake(spark, "rollup-retention")
+    lake.output.write("fact_sensor_readings", warehouse(spark, folder).fact("fact_sensor_readings"), lake.next_version())
+    for day in as_of:
+        etl.apply_detail_retention(spark, lake.output, lake.rollups, day, days)
+    return analytics.rollup_with_detail(lake.rollups.read("daily_sensor_rollup"), lake.output.read("fact_sensor_readings"))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then answer and store the dashboard's reports from the stored star schema alone."""
+    from .plans import dashboard, etl
+    from .sources.snapshots import SnapshotStore
+
+    lake, version = _landed_lake(spark, folder, "dashboard")
+    etl.build_warehouse(spark, lake, version)
+    return dashboard.refresh_dashboard(warehouse(spark, lake.root), SnapshotStore(spark, f"{lake.root}/reports"))
 
 
 def maintenance_cost_per_operating_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,7 +428,6 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 # These jobs write; each works in a fresh folder under the session's shared work folder.
 
 def _lake(spark: SparkSession, name: str):
-    from .plans.etl import Lake
     from .session import scratch_dir
 
     ensure_utc(spark)
@@ -573,6 +602,16 @@ def stream_sensor_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_window_stats(spark, sink).drop("is_final")
 
 
+def stream_threshold_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """One alarm for each time a sensor left its allowed range, from the streamed readings."""
+    from .streaming import jobs as streams
+
+    sink, checkpoint = _stream_paths(spark, "stream-alarms")
+    sensors = warehouse(spark, folder, ["sensors"]).cleaned("sensors")
+    streams.stream_threshold_alarms(spark, _stream_source(folder, "sensor_readings"), sensors, sink, checkpoint).awaitTermination()
+    return streams.read_alarms(spark, sink)
+
+
 def sensor_silence_report(spark: SparkSession, folder: str, hours: int = 72) -> DataFrame:
     """Sensors and machines that stopped reporting for more than ``hours``, from the streamed readings."""
     from .streaming import jobs as streams

@@ -203,7 +203,8 @@ def telemetry_vs_defects(fact_sensor_readings: DataFrame, fact_production: DataF
 def top_anomalous_sensors(fact_sensor_readings: DataFrame, dim_sensor: DataFrame, dim_machine: DataFrame,
                           date_from: int = 20250101, date_to: int = 20251231, k: int = 50) -> DataFrame:
     """The ``k`` (sensor, line, machine name) groups with the most device-flagged anomalies."""
-    part = (fact_sensor_readings.where(F.col("is_anomaly") & F.col("date_sk").between(date_from, date_to))
+    known = F.col("sensor_sk").isNotNull() & F.col("machine_sk").isNotNull()
+    part = (fact_sensor_readings.where(F.col("is_anomaly") & F.col("date_sk").between(date_from, date_to) & known)
             .groupBy("sensor_sk", "machine_sk")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("quality_score").alias("sq"), F.count("quality_score").alias("cq")))
     joined = (part.join(dim_sensor.select("sensor_sk", "sensor_id"), "sensor_sk")
@@ -218,6 +219,7 @@ def top_anomalous_sensors(fact_sensor_readings: DataFrame, dim_sensor: DataFrame
 def star_join(fact_sensor_readings: DataFrame, dim_machine: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every reading with its machine name and calendar date."""
     return (fact_sensor_readings.select("sensor_reading_sk", "machine_sk", "date_sk")
+            .where(F.col("machine_sk").isNotNull() & F.col("date_sk").isNotNull())
             .join(dim_machine.select("machine_sk", "machine_name"), "machine_sk")
             .join(F.broadcast(dim_date.select("date_sk", "date_actual")), "date_sk")
             .select("sensor_reading_sk", "machine_name", "date_actual"))
@@ -255,6 +257,19 @@ def sensor_detail_retention(fact_sensor_readings: DataFrame, as_of: str | dt.dat
     return fact_sensor_readings.where((ts >= F.lit(start)) & (ts < F.lit(end)))
 
 
+def rollup_with_detail(rollup: DataFrame, fact_sensor_readings: DataFrame) -> DataFrame:
+    """The daily sensor rollup with the number of readings of each group still held as detail."""
+    held = fact_sensor_readings.groupBy("date_sk", F.col("sensor_sk").alias("held_sk")).agg(F.count("*").alias("detail_rows"))
+    same = (rollup["date_sk"] == held["date_sk"]) & rollup["sensor_sk"].eqNullSafe(held["held_sk"])
+    return rollup.join(held, same, "left").select(*[rollup[c] for c in rollup.columns], F.coalesce("detail_rows", F.lit(0)).alias("detail_rows"))
+
+
+def production_by_day(stored: DataFrame) -> DataFrame:
+    """Records and units of each stored production day, with the version its rows come from."""
+    return stored.groupBy("date_sk").agg(F.max("version").alias("version"), F.count("*").alias("record_count"),
+                                         F.sum("units_produced").alias("units_produced"), F.sum("units_defective").alias("units_defective"))
+
+
 def approx_distinct_sensors(fact_sensor_readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per (line_sk, date_sk): exact readings and an approximate count of distinct sensors.
 
@@ -350,7 +365,8 @@ def technician_maintenance_summary(fact_maintenance: DataFrame) -> DataFrame:
 def quality_by_order(fact_quality: DataFrame, dim_order: DataFrame, dim_product: DataFrame,
                      date_from: int = 20250101, date_to: int = 20251231, threshold: float = 5.0) -> DataFrame:
     """Orders and products whose mean inspection defect rate is above ``threshold``, worst first."""
-    part = (fact_quality.where(F.col("date_sk").between(date_from, date_to))
+    known = F.col("order_sk").isNotNull() & F.col("product_sk").isNotNull()
+    part = (fact_quality.where(F.col("date_sk").between(date_from, date_to) & known)
             .groupBy("order_sk", "product_sk")
             .agg(F.sum("defects_found").alias("sd"), F.sum("defect_rate_pct").alias("sr"),
                  F.count("defect_rate_pct").alias("cr"), count_if(~F.col("check_passed")).alias("nf")))
@@ -504,6 +520,12 @@ SELECT date_sk, sensor_sk, count(*) AS reading_count, min(value) AS value_min, m
        avg(value) AS value_avg, count(*) FILTER (WHERE is_anomaly) AS anomaly_count
 FROM f_sensor_readings WHERE date_sk IS NOT NULL GROUP BY ALL""")
 
+DAILY_ROLLUP_RETENTION_JOB_SQL = with_warehouse("""
+SELECT date_sk, sensor_sk, count(*) AS reading_count, min(value) AS value_min, max(value) AS value_max,
+       avg(value) AS value_avg, count(*) FILTER (WHERE is_anomaly) AS anomaly_count,
+       count(*) FILTER (WHERE "timestamp" >= TIMESTAMP '2026-01-01' - INTERVAL 90 DAY) AS detail_rows
+FROM f_sensor_readings WHERE date_sk IS NOT NULL GROUP BY ALL""")
+
 WEEKLY_PRODUCTION_ROLLUP_SQL = with_warehouse("""
 SELECT dd.year, dd.week_of_year, f.line_sk, count(*) AS records, CAST(sum(f.units_produced) AS BIGINT) AS units_produced,
        CAST(sum(f.units_defective) AS BIGINT) AS units_defective,

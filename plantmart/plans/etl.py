@@ -250,6 +250,7 @@ def build_warehouse(spark: SparkSession, lake: Lake, version: str, strict: bool
     cleaned = clean_all(spark, lake.raw, lake.processed, version)
     dims = build_dimensions(spark, lake.processed, lake.output, version)
     facts = build_facts(spark, lake.processed, lake.output, version, strict=strict)
+    lake.output.finish_run(version)
     register_views(spark, lake.output)
     return _union([
         cleaned.select(F.lit("processed").alias("layer"), "table_name", "row_count"),
@@ -258,6 +259,25 @@ def build_warehouse(spark: SparkSession, lake: Lake, version: str, strict: bool
     ])
 
 
+def warehouse_from_documents(spark: SparkSession, documents: DataFrame, lake: Lake) -> DataFrame:
+    """Build the whole warehouse from JSON documents (payload_id, body) that together hold every raw table.
+
+    Returns every table written to the processed and output layers: layer, table_name, row_count, null_count.
+    """
+    version = lake.next_version()
+    extract_payloads(spark, documents, lake.raw, version)
+    build_warehouse(spark, lake, version)
+    return _union([table_sizes(store, version).select(F.lit(layer).alias("layer"), "*")
+                   for layer, store in (("processed", lake.processed), ("output", lake.output))])
+
+
+def table_sizes(store: SnapshotStore, version: str) -> DataFrame:
+    """Rows, and NULL values over all columns, of every table of a version."""
+    tables = {name: store.read(name, version) for name in store.tables() if store.has_version(name, version)}
+    return _union([table.agg(F.count("*").alias("row_count"), sum((F.count_if(F.isnull(c)) for c in table.columns), F.lit(0)).alias("null_count"))
+                   .select(F.lit(name).alias("table_name"), "row_count", "null_count") for name, table in tables.items()])
+
+
 def export_tables(spark: SparkSession, output: SnapshotStore, exports_root: str,
                   version: str | None = None) -> DataFrame:
     """Export the latest snapshot of every output table as ``<table>.csv``, replacing earlier exports.
@@ -404,19 +424,20 @@ def _with_history(fresh: DataFrame, rollups: SnapshotStore, name: str) -> DataFr
 
 def apply_detail_retention(spark: SparkSession, output: SnapshotStore, rollups: SnapshotStore,
                            as_of: str = "2026-01-01 00:00:00", days: int = 90) -> DataFrame:
-    """Replace the stored reading detail by its last ``days`` days, keeping history in daily rollups.
+    """Drop stored reading detail older than ``days`` days before ``as_of``, keeping history in daily rollups.
 
     The daily rollup of the full detail is stored first; only then is the
     shortened detail written as a newer version of the reading fact.  Older
     versions stay readable.  Returns the retained rows.
     """
-    from .analytics import daily_sensor_rollup, sensor_detail_retention
+    from .analytics import daily_sensor_rollup
 
     detail = output.read("fact_sensor_readings")
     rollup = _with_history(daily_sensor_rollup(detail), rollups, "daily_sensor_rollup")
     rollups.write("daily_sensor_rollup", rollup, rollups.next_version(["daily_sensor_rollup"]))
     version = output.next_version(["fact_sensor_readings"])
-    output.write("fact_sensor_readings", sensor_detail_retention(detail, as_of, days), version)
+    oldest = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
+    output.write("fact_sensor_readings", detail.where(F.col("timestamp") >= oldest), version)
     return output.read("fact_sensor_readings", version)
 
 

@@ -17,6 +17,7 @@ from ..operators.cleaning import clean
 from ..schemas import FILE_TABLES, PAYLOAD_TABLES
 from ..sources.payloads import payload_split, type_records
 from ..sources.raw import read_table
+from ..sources.snapshots import SnapshotStore
 from .dimensions import (CALENDAR_END, CALENDAR_START, DIMENSION_SOURCES, build_dimension, dim_date,
                          dim_time)
 from .facts import FACT_INPUTS, build_fact
@@ -41,6 +42,25 @@ class LazyTables(Mapping):
         return len(self._loaders)
 
 
+class StoredWarehouse:
+    """Cleaned tables, dimensions and facts as the latest finished run stored them; tables of different runs never mix."""
+
+    def __init__(self, processed: SnapshotStore, output: SnapshotStore):
+        self.version = output.latest_run()
+        if self.version is None:
+            raise ValueError(f"no finished run under {output.root}")
+        self.processed, self.output = processed, output
+
+    def cleaned(self, table: str) -> DataFrame:
+        return self.processed.read(table, self.version)
+
+    def dimension(self, name: str) -> DataFrame:
+        return self.output.read(name, self.version)
+
+    def fact(self, name: str) -> DataFrame:
+        return self.output.read(name, self.version)
+
+
 class Warehouse:
     """Cleaned tables, dimensions and facts over one set of raw tables."""
 

@@ -1,0 +1,65 @@
+"""A fact stored in one folder per day, whose days can be replaced in one step.
+
+Layout: ``<root>/v<number>-<first day>-<last day>-<attempt>/date_sk=<day>/``.  A
+version counts once its ``_SUCCESS`` mark is there, and then gives all rows of
+the days it covers; so a day never shows rows of two versions.  One writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from functools import reduce
+
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .snapshots import SUCCESS_MARKER, _filesystem
+
+_VERSION = re.compile(r"^v(\d+)-(\d+)-(\d+)-[0-9a-f]+$")
+ALL_DAYS = (0, 99999999)
+
+
+class DayVersions:
+    """A table with a ``date_sk`` column (yyyyMMdd), stored by day with a version for each day."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _versions(self) -> list[tuple[int, int, int, str]]:
+        """Finished versions, oldest first: number, first day, last day, folder."""
+        fs, base = _filesystem(self.root)
+        names = [e.base_name for e in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))]
+        return sorted((*map(int, m.groups()), f"{self.root}/{n}") for n in names if (m := _VERSION.match(n))
+                      and fs.get_file_info(f"{base}/{n}/{SUCCESS_MARKER}").type == pafs.FileType.File)
+
+    def replace(self, rows: DataFrame, days: tuple[int, int] = ALL_DAYS) -> int:
+        """Store ``rows`` of the given days (both included) in place of what was stored for them; returns the version.
+
+        Rows without a day are only replaced together with all days.
+        """
+        number = max((v[0] for v in self._versions()), default=0) + 1
+        if days != ALL_DAYS:
+            rows = rows.where(F.col("date_sk").between(*days))
+        target = f"{self.root}/v{number}-{days[0]}-{days[1]}-{uuid.uuid4().hex[:8]}"
+        rows.hint("rebalance", F.col("date_sk")).write.partitionBy("date_sk").parquet(target)
+        return number
+
+    def read(self) -> DataFrame:
+        """All current rows with the ``version`` of their day; filters on ``date_sk`` skip the files of other days."""
+        parts, current = [], F.lit(True)
+        for number, first, last, folder in reversed(self._versions()):
+            if _has_days(folder):
+                parts.append(self.spark.read.parquet(folder).where(current).withColumn("version", F.lit(number)))
+            if (first, last) == ALL_DAYS:
+                break
+            current &= F.col("date_sk").isNull() | ~F.col("date_sk").between(first, last)
+        if not parts:
+            raise KeyError(f"no finished version under {self.root}")
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _has_days(folder: str) -> bool:
+    fs, base = _filesystem(folder)
+    return any(e.type == pafs.FileType.Directory for e in fs.get_file_info(pafs.FileSelector(base)))

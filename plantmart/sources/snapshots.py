@@ -106,5 +106,16 @@ class SnapshotStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table, version))
 
+    def finish_run(self, version: str) -> None:
+        """Record that every table of a run is stored; until then ``latest_run`` passes it over."""
+        self._fs.create_dir(f"{self._base}/_finished", recursive=True)
+        with self._fs.open_output_stream(f"{self._base}/_finished/{version}"):
+            pass
+
+    def latest_run(self) -> str | None:
+        """The version of the latest run that stored all its tables."""
+        entries = self._fs.get_file_info(pafs.FileSelector(f"{self._base}/_finished", allow_not_found=True))
+        return max((e.base_name for e in entries if STAMP_RE.match(e.base_name)), default=None)
+
     def has_version(self, table: str, version: str) -> bool:
         return version in self.versions(table)

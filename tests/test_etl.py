@@ -6,9 +6,11 @@ import shutil
 import pytest
 
 from compare import compare, duckdb_connection, rows_of
+from plantmart import jobs
 from plantmart.plans import etl
 from plantmart.schemas import RAW_SCHEMAS
 from plantmart.sources.csv import read_csv
+from plantmart.sources.day_versions import DayVersions
 from plantmart.sources.raw import read_table
 
 
@@ -96,7 +98,7 @@ def test_rollups_and_retention(spark, data_root, scratch):
     names = {r.table_name for r in etl.build_rollups(spark, lake.output, lake.rollups, version).collect()}
     assert names == {"daily_sensor_rollup", "weekly_production_rollup"}
     kept = etl.apply_detail_retention(spark, lake.output, lake.rollups)
-    expected = analytics.sensor_detail_retention(full)
+    expected = full.where("timestamp >= TIMESTAMP '2026-01-01' - INTERVAL 90 DAYS")
     assert kept.exceptAll(expected).count() == 0 and expected.exceptAll(kept).count() == 0
     assert lake.output.read("fact_sensor_readings").count() == kept.count() < full.count()
     assert len(lake.output.versions("fact_sensor_readings")) == 2
@@ -152,3 +154,36 @@ def test_quarantine_holds_each_breaking_row_once(spark, scratch):
     assert counts == {("log_id", "null_id"): 2, ("performed_date", "bad_time"): 2}
     q = lake.raw.read("quarantine").collect()
     assert len(q) == 3 and sorted(len(r.broken_rules) for r in q) == [1, 1, 2]
+
+
+def test_reports_read_only_the_latest_finished_run(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    lake = etl.Lake(spark, os.path.join(scratch, "lake"))
+    first = lake.next_version()
+    etl.land_tables(spark, src, lake, first)
+    etl.extract_payloads(spark, read_table(spark, src, "payloads"), lake.raw, first)
+    etl.build_warehouse(spark, lake, first)
+    # A later run that stopped after its first fact.
+    lake.output.write("fact_production", lake.output.read("fact_production").limit(0), lake.next_version())
+    stored, raw = jobs.production_kpis(spark, lake.root), jobs.production_kpis(spark, src)
+    assert stored.count() > 0 and compare(rows_of(stored.collect()), rows_of(raw.collect())) is None
+    assert all("/output/" in f for f in stored.inputFiles())
+
+
+def test_replaced_days_never_mix_versions(spark, scratch):
+    table = DayVersions(spark, os.path.join(scratch, "fact"))
+
+    def rows(v, *days):
+        return spark.createDataFrame([(d, v) for d in days], "date_sk int, v int")
+
+    with pytest.raises(KeyError):
+        table.read()
+    table.replace(rows(1, 20250101, 20250102, 20250103, None))
+    for _ in range(2):
+        number = table.replace(rows(2, 20250101, 20250102, 20250102, None), (20250102, 20250103))
+    # An unfinished version (no completion mark) is passed over.
+    os.makedirs(os.path.join(scratch, "fact", "v9-0-99999999-ab"))
+    assert number == 3
+    assert {tuple(r) for r in table.read().select("date_sk", "v", "version").collect()} == {
+        (20250101, 1, 1), (None, 1, 1), (20250102, 2, 3)}
+    assert table.read().where("date_sk = 20250102").count() == 2

@@ -25,9 +25,12 @@ def warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None)
     Also applies the job session settings.
     """
     ensure_utc(spark)
-    lake = Lake(spark, folder)
-    if lake.output.latest_run():
-        return StoredWarehouse(lake.processed, lake.output)
+    try:
+        lake = Lake(spark, folder)
+        if lake.output.latest_run():
+            return StoredWarehouse(lake.processed, lake.output)
+    except (ValueError, OSError):  # a store that only Spark can open holds no lake
+        pass
     return Warehouse.from_folder(spark, folder, tables=tables)
 
 

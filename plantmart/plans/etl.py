@@ -13,17 +13,17 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean
 from ..schemas import ALL_TABLES, FILE_TABLES, RAW_SCHEMAS, TABLE_IDS, cleaned_schema
 from ..session import work_dir
+from ..sources import storage
 from ..sources.csv import write_csv
 from ..sources.payloads import payload_split, read_payload_files, table_names, type_records
-from ..sources.raw import read_table
-from ..sources.snapshots import SnapshotStore, _filesystem
+from ..sources.raw import read_table, table_path
+from ..sources.snapshots import SnapshotStore
 from .dimensions import DIMENSION_ORDER
 from .facts import FACT_ORDER
 from .warehouse import Warehouse
@@ -91,11 +91,9 @@ def _manifest(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def land_tables(spark: SparkSession, folder: str, lake: Lake, version: str,
                 tables: list[str] | None = None) -> list[str]:
     """Store the landed raw tables of a folder as raw snapshots; returns the names stored."""
-    fs, base = _filesystem(folder)
     stored = []
     for name in tables or FILE_TABLES:
-        info = fs.get_file_info(f"{base}/{name}.parquet")
-        if info.type == pafs.FileType.NotFound:
+        if not storage.exists(spark, table_path(folder, name)):
             log.warning("raw table %s is not in %s; skipped", name, folder)
             continue
         stored.append(name)
@@ -110,10 +108,9 @@ class NoRecordsError(ValueError):
 
 def landed_payloads(spark: SparkSession, folder: str) -> DataFrame | None:
     """A day's payload documents: the table ``payloads.parquet``, or else one JSON document per file in ``payloads/``."""
-    fs, base = _filesystem(folder)
-    if fs.get_file_info(f"{base}/payloads.parquet").type != pafs.FileType.NotFound:
+    if storage.exists(spark, table_path(folder, "payloads")):
         return read_table(spark, folder, "payloads")
-    if fs.get_file_info(f"{base}/payloads").type == pafs.FileType.Directory:
+    if storage.exists(spark, f"{folder}/payloads"):
         return read_payload_files(spark, f"{folder}/payloads")
     return None
 
@@ -306,15 +303,11 @@ def _stage_marker(lake: Lake, run_date: str, stage: str) -> str:
 
 
 def _stage_done(lake: Lake, run_date: str, stage: str) -> bool:
-    fs, path = _filesystem(_stage_marker(lake, run_date, stage))
-    return fs.get_file_info(path).type == pafs.FileType.File
+    return storage.exists(lake.spark, _stage_marker(lake, run_date, stage))
 
 
 def _mark_stage(lake: Lake, run_date: str, stage: str, version: str) -> None:
-    fs, path = _filesystem(_stage_marker(lake, run_date, stage))
-    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with fs.open_output_stream(path) as out:
-        out.write(version.encode())
+    storage.mark(lake.spark, _stage_marker(lake, run_date, stage), version)
 
 
 def daily_etl_run(spark: SparkSession, landing: str, lake: Lake, run_date: str, strict: bool = True) -> DataFrame:

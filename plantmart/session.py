@@ -79,13 +79,4 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file://")
-
-
-def local_path(path: str) -> str:
-    return path[len("file://"):] if path.startswith("file://") else path
-
-
-__all__ = ["build_session", "ensure_utc", "work_dir", "scratch_dir", "DEFAULT_CONF",
-           "is_local_path", "local_path"]
+__all__ = ["build_session", "ensure_utc", "work_dir", "scratch_dir", "DEFAULT_CONF"]

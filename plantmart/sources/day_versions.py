@@ -11,11 +11,11 @@ import re
 import uuid
 from functools import reduce
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .snapshots import SUCCESS_MARKER, _filesystem
+from . import storage
+from .snapshots import SUCCESS_MARKER
 
 _VERSION = re.compile(r"^v(\d+)-(\d+)-(\d+)-[0-9a-f]+$")
 ALL_DAYS = (0, 99999999)
@@ -29,10 +29,9 @@ class DayVersions:
 
     def _versions(self) -> list[tuple[int, int, int, str]]:
         """Finished versions, oldest first: number, first day, last day, folder."""
-        fs, base = _filesystem(self.root)
-        names = [e.base_name for e in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))]
-        return sorted((*map(int, m.groups()), f"{self.root}/{n}") for n in names if (m := _VERSION.match(n))
-                      and fs.get_file_info(f"{base}/{n}/{SUCCESS_MARKER}").type == pafs.FileType.File)
+        folders = storage.names(self.spark, self.root)
+        return sorted((*map(int, m.groups()), f"{self.root}/{n}") for n in folders if (m := _VERSION.match(n))
+                      and storage.exists(self.spark, f"{self.root}/{n}/{SUCCESS_MARKER}"))
 
     def replace(self, rows: DataFrame, days: tuple[int, int] = ALL_DAYS) -> int:
         """Store ``rows`` of the given days (both included) in place of what was stored for them; returns the version.
@@ -50,7 +49,7 @@ class DayVersions:
         """All current rows with the ``version`` of their day; filters on ``date_sk`` skip the files of other days."""
         parts, current = [], F.lit(True)
         for number, first, last, folder in reversed(self._versions()):
-            if _has_days(folder):
+            if storage.names(self.spark, folder):  # a version may leave its days empty
                 parts.append(self.spark.read.parquet(folder).where(current).withColumn("version", F.lit(number)))
             if (first, last) == ALL_DAYS:
                 break
@@ -58,8 +57,3 @@ class DayVersions:
         if not parts:
             raise KeyError(f"no finished version under {self.root}")
         return reduce(DataFrame.unionByName, parts)
-
-
-def _has_days(folder: str) -> bool:
-    fs, base = _filesystem(folder)
-    return any(e.type == pafs.FileType.Directory for e in fs.get_file_info(pafs.FileSelector(base)))

@@ -3,9 +3,7 @@
 Layout: ``<root>/<table>/<version>/`` where the version is a UTC stamp
 ``yyyyMMddTHHmmss``.  A version counts only once its write finished, which the
 job commit marks with ``_SUCCESS``; the current version of a table is the
-greatest finished one.  Writes never replace a version.  Folder listings are
-metadata calls made through ``pyarrow.fs``; table data never passes through the
-driver.
+greatest finished one.  Writes never replace a version.
 """
 
 from __future__ import annotations
@@ -13,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from . import storage
+
 STAMP_FORMAT = "%Y%m%dT%H%M%S"
 STAMP_RE = re.compile(r"^\d{8}T\d{6}$")
 SUCCESS_MARKER = "_SUCCESS"
@@ -27,62 +26,36 @@ def utc_stamp(when: dt.datetime | None = None) -> str:
     return when.strftime(STAMP_FORMAT)
 
 
-def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    if uri.startswith("s3a://") or uri.startswith("s3n://"):
-        uri = "s3://" + uri.split("://", 1)[1]
-    if "://" not in uri:
-        import os
-
-        uri = os.path.abspath(uri)
-    return pafs.FileSystem.from_uri(uri)
-
-
 class SnapshotStore:
     """A layer of versioned tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs, self._base = _filesystem(self.root)
 
     def path(self, table: str, version: str | None = None) -> str:
         return f"{self.root}/{table}" + (f"/{version}" if version else "")
 
-    def _list_dirs(self, base: str) -> list[str]:
-        info = self._fs.get_file_info(base)
-        if info.type != pafs.FileType.Directory:
-            return []
-        entries = self._fs.get_file_info(pafs.FileSelector(base, recursive=False))
-        return sorted(e.base_name for e in entries if e.type == pafs.FileType.Directory)
-
     def tables(self) -> list[str]:
         """Every first-level table folder, finished versions or not."""
-        return [d for d in self._list_dirs(self._base) if not d.startswith(("_", "."))]
+        return [d for d in storage.names(self.spark, self.root) if not d.startswith(("_", "."))]
 
     def versions(self, table: str) -> list[str]:
         """Finished versions of a table, oldest first (all of them; no paging limit)."""
-        base = f"{self._base}/{table}"
-        done = []
-        for name in self._list_dirs(base):
-            if not STAMP_RE.match(name):
-                continue
-            marker = self._fs.get_file_info(f"{base}/{name}/{SUCCESS_MARKER}")
-            if marker.type == pafs.FileType.File:
-                done.append(name)
-        return done
+        return [name for name in storage.names(self.spark, self.path(table)) if self.has_version(table, name)]
 
     def latest_version(self, table: str) -> str:
-        found = self.versions(table)
-        if not found:
-            raise KeyError(f"table {table!r} has no finished snapshot under {self.root}")
-        return found[-1]
+        for name in reversed(storage.names(self.spark, self.path(table))):
+            if self.has_version(table, name):
+                return name
+        raise KeyError(f"table {table!r} has no finished snapshot under {self.root}")
 
     def next_version(self, tables: list[str] | None = None) -> str:
         """A UTC stamp for a new run, later than every existing version of ``tables``."""
         stamp = utc_stamp()
         existing = []
         for t in tables if tables is not None else self.tables():
-            existing.extend(self._list_dirs(f"{self._base}/{t}"))
+            existing.extend(storage.names(self.spark, self.path(t)))
         existing = [v for v in existing if STAMP_RE.match(v)]
         if existing and max(existing) >= stamp:
             last = dt.datetime.strptime(max(existing), STAMP_FORMAT)
@@ -108,14 +81,12 @@ class SnapshotStore:
 
     def finish_run(self, version: str) -> None:
         """Record that every table of a run is stored; until then ``latest_run`` passes it over."""
-        self._fs.create_dir(f"{self._base}/_finished", recursive=True)
-        with self._fs.open_output_stream(f"{self._base}/_finished/{version}"):
-            pass
+        storage.mark(self.spark, self.path("_finished", version))
 
     def latest_run(self) -> str | None:
         """The version of the latest run that stored all its tables."""
-        entries = self._fs.get_file_info(pafs.FileSelector(f"{self._base}/_finished", allow_not_found=True))
-        return max((e.base_name for e in entries if STAMP_RE.match(e.base_name)), default=None)
+        return max(filter(STAMP_RE.match, storage.names(self.spark, self.path("_finished"), folders=False)), default=None)
 
     def has_version(self, table: str, version: str) -> bool:
-        return version in self.versions(table)
+        """Whether this version of a table is finished."""
+        return bool(STAMP_RE.match(version)) and storage.exists(self.spark, f"{self.path(table, version)}/{SUCCESS_MARKER}")

@@ -146,3 +146,15 @@ def test_keys_named_like_types_are_kept(spark):
     docs = _bodies(spark, '{"tables": {"new": [{"int": 1, "double": "a", "two words": 2.5, "in": {"bigint": 3}}]}}')
     row = type_records(payload_split(docs), "new").first().asDict(recursive=True)
     assert row == {"int": 1.0, "double": "a", "two words": 2.5, "in": {"bigint": 3.0}}
+
+
+def test_snapshots_in_a_store_that_spark_mounts(spark, scratch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.plant.link./lake", f"file://{scratch}")
+    store = SnapshotStore(spark, "viewfs://plant/lake/output")
+    assert store.tables() == [] and store.latest_run() is None
+    version = store.next_version()
+    store.write("t", spark.range(3), version)
+    store.finish_run(version)
+    assert store.tables() == ["t"] and store.latest_run() == version
+    assert store.read("t").count() == 3
+    assert SnapshotStore(spark, f"{scratch}/output").versions("t") == [version]

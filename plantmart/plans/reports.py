@@ -76,25 +76,29 @@ def quarantine_rows(table: str, df: DataFrame) -> DataFrame:
 def orphan_key_report(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Per relation: child rows, NULL references, orphan references and distinct orphan values.
 
-    Each child table is first reduced to one row per referenced value with its
-    row count, so only distinct values meet the parent's distinct ids.
+    Each child table is read once and reduced to one row per column and
+    referenced value with its row count, so a frequent value meets its parent once.
     """
-    frames = []
-    for child, column, parent in RELATIONS:
-        if child not in cleaned or parent not in cleaned:
-            continue
-        refs = cleaned[child].groupBy(F.col(column).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
-        ids = cleaned[parent].select(F.col(TABLE_IDS[parent]).alias("pid")).distinct()
-        j = refs.join(ids, refs["ref"] == ids["pid"], "left")
-        orphan = F.col("ref").isNotNull() & F.col("pid").isNull()
-        frames.append(j.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("child_rows"),
-            F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_refs"),
-            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_refs"),
-            count_if(orphan).alias("orphan_values"),
-        ).select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-                 F.lit(parent).alias("parent_table"), "child_rows", "null_refs", "orphan_refs", "orphan_values"))
-    return _union(frames)
+    relations = [r for r in RELATIONS if r[0] in cleaned and r[2] in cleaned]
+    names = ["child_table", "child_column", "parent_table"]
+    references = []
+    for child in dict.fromkeys(r[0] for r in relations):
+        values = F.inline(F.array(*(
+            F.struct(F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"), F.col(column).alias("ref"))
+            for table, column, parent in relations if table == child)))
+        references.append(cleaned[child].select(F.lit(child).alias("child_table"), values)
+                          .groupBy(*names, "ref").agg(F.count(F.lit(1)).alias("n")))
+    ids = _union([cleaned[parent].select(F.lit(parent).alias("parent_table"), F.col(TABLE_IDS[parent]).alias("ref")).distinct()
+                  for parent in dict.fromkeys(r[2] for r in relations)])
+    orphan = F.col("ref").isNotNull() & F.col("known").isNull()
+    counts = _union(references).join(ids.withColumn("known", F.lit(True)), ["parent_table", "ref"], "left").groupBy(*names).agg(
+        F.sum("n").alias("child_rows"), F.sum(F.when(F.col("ref").isNull(), F.col("n"))).alias("null_refs"),
+        F.sum(F.when(orphan, F.col("n"))).alias("orphan_refs"), count_if(orphan).alias("orphan_values"))
+    # Relations of empty child tables are reported too.
+    every = ids.sparkSession.range(1).select(F.inline(F.array(*(
+        F.struct(*(F.lit(value).alias(name) for name, value in zip(names, relation))) for relation in relations))))
+    return every.join(counts, names, "left").select(
+        *names, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("child_rows", "null_refs", "orphan_refs", "orphan_values")))
 
 
 def duplicate_key_report(cleaned: dict[str, DataFrame]) -> DataFrame:

@@ -21,6 +21,8 @@ def test_orphan_and_duplicate_reports(spark):
     assert (m.child_rows, m.null_refs, m.orphan_refs, m.orphan_values) == (4, 1, 1, 1)
     g = orphans[("maintenance_logs", "machine_id")]
     assert (g.child_rows, g.null_refs, g.orphan_refs, g.orphan_values) == (4, 1, 2, 1)
+    nothing = reports.orphan_key_report({**cleaned, "maintenance_logs": logs.limit(0)}).where("child_table = 'maintenance_logs'")
+    assert [tuple(r)[3:] for r in nothing.collect()] == [(0, 0, 0, 0)]
     dups = {r.table_name: r for r in reports.duplicate_key_report(cleaned).collect()}
     assert (dups["machines"].rows, dups["machines"].repeated_ids, dups["machines"].rows_with_repeated_ids) == (4, 1, 2)
     assert (dups["production_lines"].repeated_ids, dups["production_lines"].rows_with_repeated_ids) == (0, 0)

@@ -1,16 +1,15 @@
-"""Near-duplicate embeddings by spherical-cap filters.
+"""Near-duplicate embeddings by the nearest of random directions.
 
-Filter directions are all combinations of random unit vectors, one for each
-block of dimensions.  Each embedding is list-decoded to every direction whose
-inner product exceeds a threshold; close embeddings exceed many of the same.
-Embeddings that share a filter are compared exactly.
+Each of several independent codes divides the sphere into cells, by which of its
+random directions are nearest.  Close embeddings often share a cell, with a chance
+that depends on their angle alone, so as many codes are used as the wanted recall
+takes.  Embeddings that share a cell of any code are compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
-from statistics import NormalDist
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,12 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 
-BLOCK_CODES = 400
+MOST_DIRECTIONS = 1024
+LEAST_CHANCE = 0.1
 GROUP_ROWS = 20_000
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.93, filters: int = 48, bucket_rows: int = 16,
+def near_duplicates(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.999, bucket_rows: float = 16,
                     chunk_rows: int = 2000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
@@ -31,9 +31,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, filters: int = 48,
     component is the smallest vec_id reachable.  Null labels, and embeddings that
     are null, zero, or hold null or non-finite values, link with nothing; so do
     embeddings of different lengths.  Equal embeddings are compared once and counted each.
-    An embedding exceeds about ``filters`` filters, which ``bucket_rows`` distinct
-    random embeddings share on average; more of the former find more of the links.
-    Filters shared by more than ``chunk_rows`` embeddings are compared in blocks.
+    A link at exactly ``cosine`` is found with a chance of about ``recall``, whatever the
+    number of rows, and closer ones more surely.  About ``bucket_rows`` distinct random
+    embeddings share a cell.  Cells shared by more than ``chunk_rows`` embeddings are compared in blocks.
     Every row needs an own vec_id; rows without one come back with null results.
     """
     usable = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(
@@ -42,7 +42,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, filters: int = 48,
     rows = vectors.select("vec_id", "label", "embedding", usable.alias("usable"))
     classes = (rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
                .select("id", "copies", "label", F.col("embedding").cast("array<double>").alias("embedding")).checkpoint())
-    links = _links(classes, cosine, filters, bucket_rows, chunk_rows).checkpoint()
+    links = _links(classes, cosine, recall, bucket_rows, chunk_rows).checkpoint()
 
     copies = classes.select(F.col("id").alias("b"), "copies")
     others = links.union(links.select("b", "a")).join(copies, "b").groupBy("a").agg(F.sum("copies").alias("others"))
@@ -58,25 +58,26 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, filters: int = 48,
     return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _links(classes: DataFrame, cosine: float, filters: int, bucket_rows: int, chunk_rows: int) -> DataFrame:
-    """Distinct pairs (a, b) of classes that share a filter and reach the cosine."""
-    chance = min(0.1, bucket_rows / max(classes.count(), 1))  # that a random embedding exceeds a filter
+def _links(classes: DataFrame, cosine: float, recall: float, bucket_rows: float, chunk_rows: int) -> DataFrame:
+    """Distinct pairs (a, b) of classes that share a cell and reach the cosine."""
+    wanted = classes.count() / bucket_rows
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes: dict[int, CapFilters] = {}
+        codes: dict[int, DirectionCodes] = {}
         for batch in batches:
             lengths = np.asarray(pa.compute.list_value_length(batch.column("embedding")))
             for length in np.unique(lengths).tolist():
                 part = batch.filter(pa.array(lengths == length))
-                code = codes.setdefault(length, CapFilters(length, filters, chance))
-                rows, numbers = code.decode(_matrix(part.column("embedding")))
-                for at in range(0, len(rows), GROUP_ROWS):
-                    taken = part.take(pa.array(rows[at:at + GROUP_ROWS]))
+                if length not in codes:
+                    codes[length] = DirectionCodes(length, wanted, cosine, recall)
+                numbers = codes[length].cells(_matrix(part.column("embedding"))).ravel()
+                for at in range(0, len(numbers), GROUP_ROWS):
+                    taken = part.take(pa.array(np.arange(at, min(at + GROUP_ROWS, len(numbers))) % len(part)))
                     yield pa.RecordBatch.from_arrays([taken.column("id"), taken.column("label").cast(pa.int64()), taken.column("embedding"),
-                                                      pa.array(numbers[at:at + GROUP_ROWS])], names=["id", "label", "embedding", "filter"])
+                                                      pa.array(numbers[at:at + GROUP_ROWS])], names=["id", "label", "embedding", "number"])
 
-    passed = classes.mapInArrow(decode, "id bigint, label bigint, embedding array<double>, filter bigint")
-    passed = passed.withColumn("bucket", F.xxhash64("label", F.size("embedding"), "filter")).checkpoint()
+    passed = classes.mapInArrow(decode, "id bigint, label bigint, embedding array<double>, number bigint")
+    passed = passed.withColumn("bucket", F.xxhash64("label", F.size("embedding"), "number")).checkpoint()
     # A crowded bucket of k chunks becomes one cell for each two chunks, and one for each chunk with itself.
     crowded = (passed.groupBy("bucket").count().where(F.col("count") > chunk_rows)
                .select("bucket", F.ceil(F.col("count") / chunk_rows).cast("int").alias("chunks")))
@@ -115,37 +116,47 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).copy()
 
 
-class CapFilters:
-    """A random product code over ``length`` dimensions, of which a unit vector exceeds about ``filters`` words."""
+class DirectionCodes:
+    """Independent codes of about ``wanted`` cells each for unit vectors of ``length`` dimensions.
 
-    def __init__(self, length: int, filters: int, chance: float, seed: int = 5):
-        words = filters / chance
-        self.blocks = max(1, min(length // 8, ceil(np.log(words) / np.log(BLOCK_CODES))))
-        self.each = ceil(words ** (1 / self.blocks))
-        self.threshold = min(0.9, NormalDist().inv_cdf(1 - chance) / length ** 0.5)
-        self.cuts = np.linspace(0, length, self.blocks + 1).astype(int)
-        draw = np.random.default_rng(seed)
-        self.codes = []
-        for start, end in zip(self.cuts, self.cuts[1:]):
-            code = draw.normal(size=(end - start, self.each))
-            self.codes.append(code / np.linalg.norm(code, axis=0) * ((end - start) / length) ** 0.5)
-
-    def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) for all filters that each vector exceeds, found block by block.
+    There are as many codes as it takes for two vectors at the cosine to share a cell
+    of any of them with the chance ``recall``.  Where so many cells would part nearly
+    all such vectors, as in few dimensions, the codes have fewer.
+    """
 
-        A partial word is given up once even the best rest could not lift it over the threshold.
+    def __init__(self, length: int, wanted: float, cosine: float, recall: float, seed: int = 5):
+        self.length, self.seed = length, seed
+        left, right = _pairs_at(cosine, length, seed)
+        while True:
+            self.parts = max(1, ceil(log(max(wanted, 1)) / log(MOST_DIRECTIONS)))
+            self.each = max(1, ceil(wanted ** (1 / self.parts)))
+            self.count = 4
+            chance = float((self.cells(left) == self.cells(right)).mean())
+            if chance >= LEAST_CHANCE or self.each == 1:
+                break
+            wanted /= 2
+        self.count = max(1, ceil(log(1 - recall) / log(max(1 - chance, 1e-12))))
+
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell of each vector in each code, one row a code; codes share no cell numbers.
+
+        Directions are drawn anew for each call, as those of all codes may not fit in memory.
         """
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        products = [unit[:, start:end] @ code for start, end, code in zip(self.cuts, self.cuts[1:], self.codes)]
-        best = np.stack([p.max(axis=1) for p in products])
-        rows, words, sums = np.arange(len(unit)), np.zeros(len(unit), np.int64), np.zeros(len(unit))
-        for i, product in enumerate(products):
-            rest = best[i + 1:].sum(axis=0)
-            kept = []
-            for at in range(0, len(rows), 4096):
-                part = slice(at, at + 4096)
-                total = sums[part, None] + product[rows[part]]
-                which, code = np.nonzero(total + rest[rows[part], None] >= self.threshold)
-                kept.append((rows[part][which], words[part][which] * self.each + code, total[which, code]))
-            rows, words, sums = map(np.concatenate, zip(*kept)) if kept else (rows, words, sums)
-        return rows, words
+        unit = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        found = np.repeat(np.arange(self.count)[:, None], len(unit), axis=1)
+        for code in range(self.count):
+            draw = np.random.default_rng((self.seed, code))
+            for _ in range(self.parts):
+                directions = draw.standard_normal((self.length, self.each), np.float32)
+                directions /= np.linalg.norm(directions, axis=0)
+                found[code] = found[code] * self.each + (unit @ directions).argmax(axis=1)
+        return found
+
+
+def _pairs_at(cosine: float, length: int, seed: int, count: int = 2000) -> tuple[np.ndarray, np.ndarray]:
+    """Random pairs of unit vectors at exactly the cosine; in one dimension, of equal ones."""
+    left, other = np.random.default_rng(seed).normal(size=(2, count, length))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    other -= (left * other).sum(axis=1, keepdims=True) * left
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-9)
+    return left, cosine * left + max(0.0, 1 - cosine ** 2) ** 0.5 * other

@@ -23,6 +23,18 @@ def test_finds_the_links_of_all_pairs(spark, chunk_rows):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+@pytest.mark.parametrize("table_rows", [50_000, 500_000, 3_000_000])
+def test_links_are_found_with_the_cells_of_large_tables(spark, table_rows):
+    draw = np.random.default_rng(7)
+    left, other = draw.normal(size=(2, 1000, 64))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    other -= (left * other).sum(axis=1, keepdims=True) * left
+    right = 0.931 * left + (1 - 0.931 ** 2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 1, "") for i, v in enumerate(np.concatenate([left, right]))]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), bucket_rows=16 * len(rows) / table_rows)
+    assert found.where("n_links = 1 AND component_id = vec_id % 1000").count() >= 0.99 * len(rows)
+
+
 def test_odd_vectors_stay_alone(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], 1, ""), (2, [2.0, 0.0], 1, ""), (3, [1.0, 0.0], None, ""), (4, [1.0, 0.0], 2, ""), (5, [0.0, 0.0], 1, ""),

@@ -27,10 +27,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 BASE_KINDS = ("assign", "access", "hex")
 
 #: Candidates for structural confirmation.
-KEY_FILE = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----", re.A)
+KEY_FILE = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\\"',]+)-----END \1-----", re.A)
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]*)")
-ENCODED_KEY = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{39,}={0,2}")
+ENCODED_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))M[A-Za-z0-9+/]{39,}={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{38,}")
+#: Within key files in JSON or source strings: escaped white space and slashes, and the joints of strings in several parts.
+ESCAPED_SPACE = re.compile(r"\\+[nrt]")
+JOINT = re.compile(r"[\"']\s*[+,]?\s*[\"']")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -74,7 +77,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     if "-----BEGIN " in text:
         for m in KEY_FILE.finditer(text):
-            blob = _base64("".join(m[2].split()))
+            blob = _base64("".join(JOINT.sub("", ESCAPED_SPACE.sub(" ", m[2]).replace("\\", "")).split()))
             if blob and (blob.startswith(OPENSSH_MAGIC) or is_key(blob)):
                 yield "key_file", *m.span()
     if ".ey" in text or "ey" in text and "." in text:
@@ -106,16 +109,19 @@ def _names_algorithm(header: str) -> bool:
 
 
 def is_key(blob: bytes) -> bool:
-    """Whether the bytes are one DER sequence of a private key: a small version number, then key values.
+    """Whether the bytes are one DER sequence of a private key: a small version number, then key values; or an encrypted one.
 
     The version is followed by integers (RSA, DSA), an octet string (elliptic
     curves) or an algorithm sequence with an octet string (PKCS #8), and all
-    lengths must fill the whole exactly.
+    lengths must fill the whole exactly.  An encrypted key is an algorithm sequence with
+    parameters, which digests lack, and an octet string.
     """
     parts = _values(blob, 0, len(blob))
     if not parts or len(parts) != 1 or parts[0][0] != 0x30:
         return False
     inner = _values(blob, parts[0][1], parts[0][2])
+    if inner and [tag for tag, _, _ in inner] == [0x30, 0x04]:
+        return [tag for tag, _, _ in _values(blob, inner[0][1], inner[0][2]) or []] == [0x06, 0x30]
     if not inner or len(inner) < 2 or inner[0][0] != 0x02 or inner[0][2] - inner[0][1] != 1 or blob[inner[0][1]] > 3:
         return False
     tags = [tag for tag, _, _ in inner[1:]]

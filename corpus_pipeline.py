@@ -30,11 +30,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=2)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return rows.dropDuplicates(["doc_id"]).select("row.*")
+    """Keep the document with the smallest id of each group of near duplicates; a null id counts as the smallest.
+
+    Ids may be null or repeated, so documents are told apart by a hash of id and text.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), words=3, max_bits=2)
+    groups = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct()
+    kept = docs.select("doc_id", key).join(groups, "key").groupBy("group").agg(F.min(F.struct("doc_id", "key")).alias("least")).select("least.key")
+    return docs.select(key, F.struct("*").alias("row")).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

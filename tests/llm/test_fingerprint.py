@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from plantmart.llm.fingerprint import delete, fingerprint_texts, insert, likeness, with_next
+from plantmart.llm.jobs import fingerprint_edits
 
 
 def prints(spark, texts):
@@ -36,3 +37,13 @@ def test_next_documents_across_ranges(spark):
         assert found == {i: (n, "" if n == 9 else f"t{n}") for i, n in zip(ids, ids[1:] + ids[:1])}
     assert with_next(docs.limit(0)).count() == 0
     assert with_next(docs.where("doc_id = 3")).first().next_id == 3
+
+
+def test_documents_without_ids_have_their_own_fingerprints(spark, scratch):
+    rows = [(1, "a b c"), (2, "d e f"), (None, "a b c"), (None, "g h"), (None, "g h"), (None, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = fingerprint_edits(spark, scratch).collect()
+    prints = {r.doc_id: r.fingerprint for r in found if r.doc_id}
+    alone = [r for r in found if r.doc_id is None]
+    assert len(found) == 6 and sorted(r.n_chars for r in alone) == [0, 3, 3, 5] and all(r.edited_fingerprint is None for r in alone)
+    assert len({r.fingerprint for r in alone}) == 3 and prints[1] in {r.fingerprint for r in alone}

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, fingerprint, line_dedup, packing, quality, secret_scan, sharding, simhash, url_filter
+from . import bpe, embedding_dedup, filter_audit, fingerprint, line_dedup, packing, quality, secret_scan, sharding, simhash, url_filter
 
 #: Host and path rules of the page filter.
 PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -115,3 +115,9 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", fingerprint.to_hex(before).alias("fingerprint"),
         fingerprint.to_hex(after).alias("edited_fingerprint"), fingerprint.likeness(before, after).alias("near_edited"),
         fingerprint.likeness(before, following_print).alias("near_next")).unionByName(alone, allowMissingColumns=True)
+
+
+def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language's documents in every order of applying them."""
+    failures = filter_audit.count_failures(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
+    return filter_audit.audit_filters(failures)

@@ -8,7 +8,6 @@ verified on the whole fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -18,24 +17,10 @@ from pyspark.sql import functions as F
 
 from .batches import add_columns
 from .components import connected_components
+from .words import LOWER, word_blocks
 
 NULL_ID = -(1 << 63)
 
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-SPACES = b" \t\n\x0b\x0c\r"
-BLOCK_BYTES = 1 << 22
-
-
-def _word_blocks(text: bytes) -> Iterator[list[bytes]]:
-    """Words of the text in blocks of a few megabytes; a block ends where a word ends."""
-    start = 0
-    while start < len(text):
-        end = start + BLOCK_BYTES
-        while end < len(text) and text[end] not in SPACES:
-            end += 1
-        yield text[start:end].split()
-        start = end
-
 
 def simhash(text: str | None, words: int, seed: int = 42) -> int:
     """64-bit SimHash of all word shingles: a bit is 1 if it is set in over half of their hashes.
@@ -45,7 +30,7 @@ def simhash(text: str | None, words: int, seed: int = 42) -> int:
     """
     counts, total, tail = np.zeros(64, np.int64), 0, []
     digest = xxhash.xxh64_intdigest
-    for block in _word_blocks((text or "").encode().translate(LOWER)):
+    for block in word_blocks((text or "").encode().translate(LOWER)):
         tail += block
         if len(tail) < words:
             continue

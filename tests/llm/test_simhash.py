@@ -32,7 +32,7 @@ def test_fingerprint_counts_every_shingle():
 def test_long_texts_are_hashed_whole(monkeypatch):
     text = " ".join(random.Random(1).choices(["ab", "cd", "ef", "gh"], k=5000))
     whole = simhash(text, 3)
-    monkeypatch.setattr("plantmart.llm.simhash.BLOCK_BYTES", 7)
+    monkeypatch.setattr("plantmart.llm.words.BLOCK_BYTES", 7)
     assert simhash(text, 3) == whole
 
 

@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 ROWS, BYTES = 1000, 1 << 24
 
 
-def parts(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of at most ROWS rows and, where rows are not longer themselves, BYTES bytes of ``column``."""
+def parts(batch: pa.RecordBatch, column: str, rows: int = ROWS, size: int = BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of at most ``rows`` rows and, where rows are not longer themselves, ``size`` bytes of ``column``."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(ends):
-        full = np.searchsorted(ends, (ends[at - 1] if at else 0) + BYTES, side="right")
-        end = min(at + ROWS, max(int(full), at + 1))
+        full = np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")
+        end = min(at + rows, max(int(full), at + 1))
         yield batch.slice(at, end - at)
         at = end
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, filter_audit, fingerprint, line_dedup, packing, quality, secret_scan, sharding, simhash, url_filter
+from . import bpe, embedding_dedup, filter_audit, fingerprint, line_dedup, markov, packing, quality, secret_scan, sharding, simhash, url_filter
 
 #: Host and path rules of the page filter.
 PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -121,3 +121,12 @@ def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from each language's documents in every order of applying them."""
     failures = filter_audit.count_failures(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
     return filter_audit.audit_filters(failures)
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is by single words and by a hidden Markov model; a fifth of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    blocks = markov.encode_blocks(_read(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("trained")))
+    counted = markov.count_words(blocks)
+    return markov.score_blocks(blocks, counted, markov.fit_model(blocks, counted)).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

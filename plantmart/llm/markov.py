@@ -27,11 +27,11 @@ from .storage import stored
 #: Word classes; the end of a text is one more class of its own.
 CLASSES = 1 << 15
 STATES, STEPS = 8, 4
-BLOCK_ROWS, BLOCK_BYTES = 10_000, 1 << 23
+BLOCK_ROWS, BLOCK_BYTES = 10_000, 1 << 24
 #: Training takes long texts in sequences of this many tokens, and this many tokens at a time.
-SEQUENCE, CHUNK = 1024, 1 << 18
-BLOCK = ("block bigint, doc_ids array<bigint>, trained array<boolean>, lengths array<int>, tokens binary, words array<string>, "
-         "classes array<int>, counts array<int>")
+SEQUENCE, CHUNK = 256, 1 << 17
+BLOCK = ("block bigint, tokens binary, doc_ids array<bigint>, trained array<boolean>, lengths array<int>, classes array<int>, "
+         "counts array<int>, words array<string>")
 
 
 def encode_blocks(docs: DataFrame) -> DataFrame:
@@ -49,14 +49,12 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
             lengths, tokens, words = encode_texts(part.column("text"))
             counts = np.bincount(tokens[np.repeat(trained.to_numpy(zero_copy_only=False), lengths)], minlength=len(words) + 1)[:-1]
             classes = [xxhash.xxh64_intdigest(word) % CLASSES for word in words.to_pylist()]
-            columns = [number, part.column("doc_id").to_pylist(), trained.to_pylist(), lengths, tokens.tobytes(), words, classes, counts]
-            yield pa.RecordBatch.from_arrays([pa.array([c if isinstance(c, (int, bytes)) else pa.array(c).to_pylist()], t)
-                                              for c, t in zip(columns, types)], names)
+            lists = [part.column("doc_id").cast(pa.int64()), trained, *(pa.array(c, pa.int32()) for c in (lengths, classes, counts)), words]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([tokens.tobytes()]), *(
+                pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists)], names)
             number += 1
 
-    names = ["block", "doc_ids", "trained", "lengths", "tokens", "words", "classes", "counts"]
-    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string()),
-             pa.list_(pa.int32()), pa.list_(pa.int32())]
+    names = ["block", "tokens", "doc_ids", "trained", "lengths", "classes", "counts", "words"]
     return stored(docs.select("doc_id", "text", "trained").mapInArrow(encode, BLOCK), "text-blocks")
 
 
@@ -159,10 +157,9 @@ def fit_model(blocks: DataFrame, counted: DataFrame, states: int = STATES, steps
     for _ in range(steps if tokens.any() else 0):
         def expect(batches: Iterator[pa.RecordBatch], model: MarkovModel = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros((CLASSES + 2 + states, states))
-            for batch in batches:
-                for block in batch.to_pylist():
-                    for classes, lengths in _sequences(block):
-                        total += model.expected(classes, lengths)
+            for block in _blocks(batches):
+                for classes, lengths in _sequences(block):
+                    total += model.expected(classes, lengths)
             rows = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(c) for c in total[rows].T)], ["row", *names])
 
@@ -176,16 +173,20 @@ def fit_model(blocks: DataFrame, counted: DataFrame, states: int = STATES, steps
     return model
 
 
-def _classes(block: dict) -> tuple[np.ndarray, np.ndarray]:
-    """(tokens as positions, their classes) of a block."""
-    tokens = np.frombuffer(block["tokens"], np.int32)
-    return tokens, np.array([*block["classes"], CLASSES])[tokens]
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row's tokens as positions and as classes, and its lists as arrays."""
+    for batch in batches:
+        for i in range(len(batch)):
+            block = {name: batch.column(name)[i].values for name in batch.schema.names if name != "tokens"}
+            tokens = np.frombuffer(batch.column("tokens")[i].as_buffer(), np.int32)
+            lengths, kinds = block["lengths"].to_numpy(), np.append(block["classes"].to_numpy(), CLASSES)
+            yield block | {"tokens": tokens, "lengths": lengths, "kinds": kinds, "classes": kinds[tokens]}
 
 
 def _sequences(block: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The trained texts of a block as classes and lengths of sequences, some at a time."""
-    lengths, trained = np.array(block["lengths"]), np.array(block["trained"])
-    classes, lengths = _classes(block)[1][np.repeat(trained, lengths)], lengths[trained]
+    lengths, trained = block["lengths"], block["trained"].to_numpy(zero_copy_only=False)
+    classes, lengths = block["classes"][np.repeat(trained, lengths)], lengths[trained]
     pieces = -(-lengths // SEQUENCE)
     sizes = np.full(pieces.sum(), SEQUENCE)
     sizes[np.cumsum(pieces) - 1] = lengths - SEQUENCE * (pieces - 1)
@@ -203,28 +204,26 @@ def score_blocks(blocks: DataFrame, counted: DataFrame, model: MarkovModel) -> D
     Both scores are log10 probabilities of the whole text with its end: ``base_score`` by smoothed counts of single
     tokens, ``score`` by the model.  ``n_known`` counts the tokens that occur in training.
     """
-    size, kinds = model.train_tokens, int(model.class_words.sum())
+    size, types = model.train_tokens, int(model.class_words.sum())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            lengths = np.array(block["lengths"])
-            tokens, classes = _classes(block)
-            counts = np.empty(len(block["classes"]) + 1)
-            counts[-1] = model.class_tokens[-1]
-            if block["found"]:
-                counts[np.array([f["position"] for f in block["found"]])] = [f["count"] for f in block["found"]]
-            own = np.array([*block["classes"], CLASSES])
-            base = np.log10((counts + 0.5) / (size + 0.5 * (kinds + 1)))
-            within = np.log10((counts + 0.5) / (model.class_tokens + 0.5 * (model.class_words + 1))[own])
+        for block in _blocks(batches):
+            lengths, tokens, kinds = block["lengths"], block["tokens"], block["kinds"]
+            counts = np.full(len(kinds), model.class_tokens[-1])
+            if block["positions"] is not None:
+                counts[block["positions"].to_numpy()] = block["found"].to_numpy()
+            base = np.log10((counts + 0.5) / (size + 0.5 * (types + 1)))
+            within = np.log10((counts + 0.5) / (model.class_tokens + 0.5 * (model.class_words + 1))[kinds])
             within[-1] = 0  # the end mark is alone in its class
             starts = np.cumsum(lengths) - lengths
             known, base, within = (np.add.reduceat(values[tokens], starts) for values in ((counts > 0).astype(np.int64), base, within))
-            found = model.forward(classes, lengths) / np.log(10) + within
+            found = model.forward(block["classes"], lengths) / np.log(10) + within
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block["doc_ids"], pa.int64()), pa.array(block["trained"]), pa.array(lengths), pa.array(known),
+                [block["doc_ids"], block["trained"], pa.array(lengths, pa.int64()), pa.array(known),
                  pa.array(np.full(len(lengths), size)), pa.array(base), pa.array(found)],
                 ["doc_id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     found = counted.groupBy("block").agg(F.collect_list(F.struct("position", "count")).alias("found"))
-    return blocks.select("block", "doc_ids", "trained", "lengths", "tokens", "classes").join(found, "block", "left").mapInArrow(
+    found = found.select("block", F.col("found.position").alias("positions"), F.col("found.count").alias("found"))
+    return blocks.select("block", "doc_ids", "trained", "lengths", "tokens", "classes").join(found, "block", "left").drop("block").mapInArrow(
         score, "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -60,11 +60,11 @@ def encode_and_decode(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """A quality score for every document; a fifth of the ids is held out from learning."""
-    docs, labels = _read(spark, folder, "documents").select("doc_id", "text"), _read(spark, folder, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = quality.fit_quality(docs.where(~held_out), labels.where(~held_out))
-    return quality.score_documents(docs, model).select(
+    """A quality score for every document; the labels of a fifth of the ids are held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    described = quality.describe_documents(_read(spark, folder, "documents"))
+    model = quality.fit_quality(described, _read(spark, folder, "labels").where(~held_out))
+    return quality.score_described(described, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 

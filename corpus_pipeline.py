@@ -16,8 +16,7 @@ from plantmart.session import scratch_dir
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    texts = docs.select("doc_id", "text")
-    model = quality.fit_quality(texts, spark.read.parquet(f"{folder}/labels.parquet"))
+    model = quality.fit_quality(quality.describe_documents(docs), spark.read.parquet(f"{folder}/labels.parquet"))
     scored = quality.score_documents(docs.select(F.struct("*").alias("doc"), "text"), model)
     return scored.where(F.col("score") >= GOOD_FROM).select("doc.*")
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 POWER = 1 << 32
 #: Numbers that hash whole paragraphs, and longs that each hold two counters of hash bits.
 WHOLE, COUNTERS = 8, 32
@@ -74,24 +76,19 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).when(both == 0, 0.0).otherwise(F.greatest(F.lit(0.0), 1 - apart / both))
 
 
-def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
-    """``docs`` (doc_id, text) with next_id and next_text of the document that follows by doc_id; the first follows the last.
+def compare_versions(docs: DataFrame) -> DataFrame:
+    """The other columns of ``docs`` (row, next_row, text, edited, ...) with fingerprints of both texts and how alike they are.
 
-    Ids are cut into ranges at quantiles.  The first document of a range is also
-    sent to the range before, so that every range finds its neighbours alone.
-    Needs distinct ids that are not null; other rows are left out.
+    ``row`` is different in every row; ids may repeat or be null.  ``near_edited`` compares the text with its edited version, and
+    ``near_next`` with the text of the row that ``next_row`` names.  Other columns must not be named like the results.
     """
-    spark = docs.sparkSession
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 10 * parts)).first()
-    cuts = sorted({found[0], *(found[1] or [])} - {None})
-    starts = F.lit(",".join(map(str, cuts)))
-    starts = F.filter(F.split(starts, ",").cast("array<bigint>"), lambda c: c.isNotNull())
-    part = F.size(F.filter(starts, lambda c: c <= F.col("doc_id"))) - 1
-    home = F.struct(part.alias("part"), F.lit(False).alias("guest"), F.lit(0).alias("turn"))
-    before = F.struct(F.pmod(part - 1, F.lit(max(len(cuts), 1))).alias("part"), F.lit(True).alias("guest"), F.lit(1).alias("turn"))
-    placed = docs.select("doc_id", "text", F.inline(F.when(F.array_contains(starts, F.col("doc_id")), F.array(home, before)).otherwise(F.array(home))))
-    window = "OVER (PARTITION BY part ORDER BY turn, doc_id)"
-    return (placed.select("doc_id", "text", "guest", F.expr(f"lead(doc_id) {window}").alias("next_id"), F.expr(f"lead(text) {window}").alias("next_text"))
-            .where("NOT guest").drop("guest"))
+    versions = F.inline(F.array(*(F.struct(F.lit(flag).alias("is_edited"), F.col(name).alias("text")) for flag, name in ((False, "text"), (True, "edited")))))
+    prints = stored(fingerprint_texts(docs.select("row", versions), ["row", "is_edited"]), "fingerprints")
+    own, edited = (prints.where(F.col("is_edited") == flag) for flag in (False, True))
+    before, after, following = F.col("before"), F.col("after"), F.col("following")
+    return (docs.drop("text", "edited").join(own.select("row", F.col("fingerprint").alias("before")), "row")
+            .join(edited.select("row", F.col("fingerprint").alias("after")), "row")
+            .join(own.select(F.col("row").alias("next_row"), F.col("fingerprint").alias("following")), "next_row")
+            .select(*(c for c in docs.columns if c not in ("row", "next_row", "text", "edited")), to_hex(before).alias("fingerprint"),
+                    to_hex(after).alias("edited_fingerprint"), likeness(before, after).alias("near_edited"),
+                    likeness(before, following).alias("near_next")))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, filter_audit, fingerprint, line_dedup, markov, packing, quality, secret_scan, sharding, simhash, url_filter
+from . import bpe, embedding_dedup, filter_audit, line_dedup, markov, packing, quality, secret_scan, sharding, simhash, url_filter
 
 #: Host and path rules of the page filter.
 PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -90,33 +90,6 @@ def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "host", "path", "rule", "verdict")
 
 
-def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document before and after half of it is overwritten by the next one, and how alike they are.
-
-    Documents with a null id have no next one, so they only have their own fingerprint.
-    """
-    documents = _read(spark, folder, "documents")
-    docs = fingerprint.with_next(documents)
-    chars, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), chars - half), F.substring("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", "next_id", chars.cast("bigint").alias("n_chars"), "text", edited.alias("edited"))
-    both = docs.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.inline(F.array(
-        F.struct(F.lit(False).alias("is_edited"), F.col("text")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))))
-    prints = fingerprint.fingerprint_texts(both, ["doc_id", "next_id", "n_chars", "edited_sha256", "is_edited"]).checkpoint()
-    own = prints.where("NOT is_edited").withColumnRenamed("fingerprint", "before")
-    changed = prints.where("is_edited").select("doc_id", F.col("fingerprint").alias("after"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("before").alias("next"))
-    before, after, following_print = F.col("before"), F.col("after"), F.col("next")
-    unnamed = documents.where("doc_id IS NULL").select("doc_id", F.monotonically_increasing_id().alias("row"),
-                                                       F.char_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"), "text")
-    alone = fingerprint.fingerprint_texts(unnamed, ["doc_id", "row", "n_chars"]).select(
-        "doc_id", "n_chars", fingerprint.to_hex(F.col("fingerprint")).alias("fingerprint"))
-    return own.join(changed, "doc_id").join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint.to_hex(before).alias("fingerprint"),
-        fingerprint.to_hex(after).alias("edited_fingerprint"), fingerprint.likeness(before, after).alias("near_edited"),
-        fingerprint.likeness(before, following_print).alias("near_next")).unionByName(alone, allowMissingColumns=True)
-
-
 def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from each language's documents in every order of applying them."""
     failures = filter_audit.count_failures(_read(spark, folder, "documents"), _read(spark, folder, "labels"))

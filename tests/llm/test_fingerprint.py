@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
-from plantmart.llm.fingerprint import delete, fingerprint_texts, insert, likeness, with_next
-from plantmart.llm.jobs import fingerprint_edits
+from plantmart.llm.fingerprint import compare_versions, delete, fingerprint_texts, insert, likeness
 
 
 def prints(spark, texts):
@@ -29,21 +28,12 @@ def test_likeness_follows_shared_text(spark):
     assert same == 1 and 0.25 < half < 0.75 and other < 0.35 and empty <= 0.01
 
 
-def test_next_documents_across_ranges(spark):
-    ids = [3, 8, 9, 20, 21, 22, 40, 41, 99]
-    docs = spark.createDataFrame([(i, None if i == 9 else f"t{i}", "") for i in ids] + [(None, "x", "")], "doc_id bigint, text string, part string")
-    for parts in (1, 4, 50):
-        found = {r.doc_id: (r.next_id, r.next_text) for r in with_next(docs, parts).collect()}
-        assert found == {i: (n, "" if n == 9 else f"t{n}") for i, n in zip(ids, ids[1:] + ids[:1])}
-    assert with_next(docs.limit(0)).count() == 0
-    assert with_next(docs.where("doc_id = 3")).first().next_id == 3
-
-
-def test_documents_without_ids_have_their_own_fingerprints(spark, scratch):
-    rows = [(1, "a b c"), (2, "d e f"), (None, "a b c"), (None, "g h"), (None, "g h"), (None, None)]
-    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
-    found = fingerprint_edits(spark, scratch).collect()
-    prints = {r.doc_id: r.fingerprint for r in found if r.doc_id}
-    alone = [r for r in found if r.doc_id is None]
-    assert len(found) == 6 and sorted(r.n_chars for r in alone) == [0, 3, 3, 5] and all(r.edited_fingerprint is None for r in alone)
-    assert len({r.fingerprint for r in alone}) == 3 and prints[1] in {r.fingerprint for r in alone}
+def test_versions_are_compared_row_by_row(spark):
+    texts = ["one two three\nfour", "one two three\nfour", None, "", "far away " * 50_000]
+    rows = [(i, (i + 1) % 5, None if i % 2 else 7, text, texts[0], "x") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "row bigint, next_row bigint, doc_id bigint, text string, edited string, paragraph string")
+    found = compare_versions(docs.withColumn("row_copy", F.col("row"))).orderBy("row_copy").collect()
+    assert [r.doc_id for r in found] == [7, None, 7, None, 7] and found[0].fingerprint == found[1].fingerprint == found[4].edited_fingerprint
+    assert [r.near_edited == 1 for r in found] == [True, True, False, False, False]
+    assert [r.near_next == 1 for r in found] == [True, False, True, False, False]
+    assert compare_versions(docs.limit(0)).count() == 0

@@ -21,10 +21,15 @@ def test_finds_the_links_of_all_pairs(spark, chunk_rows):
     got = np.array([found[i].n_links for i in range(500)])
     assert (got <= counts).all() and got.sum() >= 0.99 * counts.sum() > 1000
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
+    if got.sum() == counts.sum():
+        reach = linked.astype(int)
+        while (further := (reach @ reach > 0).astype(int)).sum() > reach.sum():
+            reach = further
+        assert [found[i].component_id for i in range(500)] == reach.argmax(axis=1).tolist()
 
 
 @pytest.mark.parametrize("table_rows", [50_000, 500_000, 3_000_000])
-def test_links_are_found_with_the_cells_of_large_tables(spark, table_rows):
+def test_links_are_found_with_the_filters_of_large_tables(spark, table_rows):
     draw = np.random.default_rng(7)
     left, other = draw.normal(size=(2, 1000, 64))
     left /= np.linalg.norm(left, axis=1, keepdims=True)
@@ -43,3 +48,9 @@ def test_odd_vectors_stay_alone(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {i: (2, 1) if i in (1, 2, 12) else (0, i) for i in range(1, 13)}
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_that_share_an_id_stay_single_rows(spark):
+    rows = [(1, [1.0, 0.0], 1, ""), (1, [0.0, 1.0], 1, ""), (1, [0.0, 1.0], 1, ""), (2, [0.0, 2.0], 1, ""), (None, [0.0, 1.0], 1, "")]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, 0, 1, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (None,) * 4], key=str)

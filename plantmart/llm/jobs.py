@@ -39,8 +39,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_on_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, by its id."""
-    return sharding.assign_shards(_read(spark, folder, "documents").select("doc_id", "source", "n_chars"), SHARDS, ["doc_id"])
+    """Every document with its shard, by its id."""
+    return sharding.assign_shards(_read(spark, folder, "documents"), SHARDS, ["doc_id"])
 
 
 def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +79,9 @@ def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence and position of every piece of every document, as UTF-8 bytes and an end mark."""
+    """Every piece of every document, as UTF-8 bytes and an end mark, with its training sequence and position."""
     docs = _read(spark, folder, "documents")
-    return packing.pack_documents(docs.select("doc_id", packing.byte_length("text").alias("length")))
+    return packing.pack_documents(docs.select("doc_id", packing.byte_length("text").alias("length"), F.col("text").cast("binary").alias("content")))
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Permitted sequence lengths with their costs: the length itself and a fixed overhead for each sequence.
-SIZES = {size: size + 64.0 for size in (1024, 2048, 4096, 8192)}
+#: Permitted sequence lengths with their costs: a part for each token, attention's part for each pair of tokens, and an overhead for each sequence.
+SIZES = {size: size + size ** 2 / 8192 + 256 for size in (1024, 2048, 4096, 8192)}
 
 
 def byte_length(text: str) -> Column:
@@ -25,34 +25,40 @@ def byte_length(text: str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)) + 1
 
 
-def pack_documents(docs: DataFrame, sizes: Mapping[int, float] = SIZES, group_length: int = 1 << 26) -> DataFrame:
+def pack_documents(docs: DataFrame, sizes: Mapping[int, float] = SIZES, group_length: int = 1 << 25, width: int = 1) -> DataFrame:
     """Where each piece of each document (doc_id, length) goes, one row a piece.
 
     A document longer than the largest size is cut into pieces of that size and
     a rest.  Returns doc_id, piece (from 0), start and length within the document,
-    sequence_id, sequence_size and position within the sequence.  Documents with
-    a null length, or of length 0, take no room and are not returned.  Repeated rows are
-    packed as often as they occur.  Groups hold about ``group_length`` in total.
+    sequence_id, sequence_size and position within the sequence.  If ``docs`` has a binary column ``content`` with
+    ``width`` bytes for each token, each piece also carries its own part of it; tokens past its end, such as an end
+    mark, have none.  Documents with a null length, or of length 0, take no room and are not returned.  Repeated rows are
+    packed as often as they occur.  Groups hold about ``group_length`` tokens.  Rows are spread over them by their place in the input, so
+    ``docs`` should come from a stored table, whose rows stay in place when a lost task runs again.
     """
     largest = max(sizes)
-    lengths = docs.select("doc_id", F.col("length").cast("bigint").alias("total")).where("total > 0")
+    content = "content" in docs.columns
+    lengths = docs.select("doc_id", F.col("length").cast("bigint").alias("total"), *(["content"] if content else [])).where("total > 0")
     total = lengths.agg(F.sum("total")).first()[0] or 0
     groups = int(total // group_length) + 1
-    pieces = (lengths.select("doc_id", "total", F.posexplode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, F.lit(largest).cast("bigint")))
-                             .alias("piece", "start"))
-              .select("doc_id", "piece", "start", F.least(F.lit(largest), F.col("total") - F.col("start")).alias("length"),
-                      F.pmod(F.xxhash64("doc_id", "total", "piece"), F.lit(groups)).alias("group")))
+    start, length = F.col("start"), F.least(F.lit(largest), F.col("total") - F.col("start")).alias("length")
+    numbered = lengths.withColumn("place", F.monotonically_increasing_id())
+    pieces = numbered.select("*", F.posexplode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, F.lit(largest).cast("bigint"))).alias("piece", "start"))
+    parts = [F.substring("content", (start * width + 1).cast("int"), (length * width).cast("int")).alias("content")] if content else []
+    pieces = pieces.select("doc_id", "piece", "start", length, F.pmod(F.xxhash64("place", "piece"), F.lit(groups)).alias("group"), *parts)
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         bins, positions, chosen = pack_best_fit(table.column("length").to_numpy(), sizes)
         group = table.column("group")[0].as_py() << 32
-        return (table.drop_columns(["group"]).append_column("sequence_id", pa.array(group + bins, pa.int64()))
-                .append_column("sequence_size", pa.array(chosen[bins], pa.int64()))
-                .append_column("position", pa.array(positions, pa.int64())))
+        added = {"sequence_id": group + bins, "sequence_size": chosen[bins], "position": positions}
+        columns = {name: table.column(name) for name in names if name not in added} | {name: pa.array(values, pa.int64()) for name, values in added.items()}
+        return pa.table({name: columns[name] for name in names})
 
-    return pieces.groupBy("group").applyInArrow(pack, "doc_id bigint, piece int, start bigint, length bigint, "
-                                                "sequence_id bigint, sequence_size bigint, position bigint")
+    schema = ("doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, sequence_size bigint, position bigint"
+              + ", content binary" * content)
+    names = [field.split()[0] for field in schema.split(", ")]
+    return pieces.groupBy("group").applyInArrow(pack, schema)
 
 
 def pack_best_fit(lengths: np.ndarray, sizes: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

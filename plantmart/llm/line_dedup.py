@@ -10,16 +10,20 @@ names the one document that keeps the line.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
+from .storage import stored
 
 NULL_ID = -(1 << 63)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 KEY = ["key1", "key2"]
+BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 6, fanout: int = 3, buckets: int | None = None,
@@ -51,7 +55,9 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 6, fanout:
     runs = LineRuns(spark, f"{folder}/runs", fanout, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     for number in range(len(cuts) + 1):
         runs.add(lines.where(F.col("batch") == number).groupBy(*KEY).agg(F.min("id").alias("id")))
-    return _without(docs, lines.join(runs.keys(), [*KEY, "id"], "left_anti"))
+    dropped = stored(lines.join(runs.keys(), [*KEY, "id"], "left_anti").select("id", "text_key", "position"), "dropped-lines")
+    runs.forget()
+    return _without(docs, dropped)
 
 
 class LineRuns:
@@ -60,6 +66,13 @@ class LineRuns:
     def __init__(self, spark: SparkSession, folder: str, fanout: int, buckets: int):
         self.spark, self.folder, self.fanout, self.buckets = spark, folder, fanout, buckets
         self.levels: list[list[str]] = []
+        self.tables: list[str] = []
+
+    def forget(self) -> None:
+        """Take the runs out of the catalog; their files stay in the folder."""
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE {name}")
+        self.levels, self.tables = [], []
 
     def add(self, batch: DataFrame) -> None:
         """Keep the keys (key1, key2, id) of ``batch`` that no run holds yet as a new run."""
@@ -87,11 +100,24 @@ class LineRuns:
     def _write(self, keys: DataFrame) -> str:
         name = f"line_run_{uuid4().hex}"
         bucket = F.pmod(F.hash(*KEY), F.lit(self.buckets))
-        (keys.repartition(self.buckets, bucket).write.bucketBy(self.buckets, *KEY).sortBy(*KEY)
-         .option("path", f"{self.folder}/{name}").saveAsTable(name))
+        self.tables.append(name)
+        with _sorted_buckets(self.spark):
+            (keys.repartition(self.buckets, bucket).write.bucketBy(self.buckets, *KEY).sortBy(*KEY)
+             .option("path", f"{self.folder}/{name}").saveAsTable(name))
         return name
 
 
+@contextmanager
+def _sorted_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let Spark rely on the order within buckets of one file each, so that merges of runs need no sort."""
+    before = spark.conf.get(BUCKET_ORDER)
+    spark.conf.set(BUCKET_ORDER, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(BUCKET_ORDER, before)
+
+
 def _line_key(line: Column) -> Column:
     line = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
     # lower() is the quick way for ASCII lines; elsewhere it would also change letters beyond A-Z.

@@ -27,13 +27,16 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 BASE_KINDS = ("assign", "access", "hex")
 
 #: Candidates for structural confirmation.
-KEY_FILE = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\\"',]+)-----END \1-----", re.A)
+KEY_FILE = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:(?:\s|\\+[nrt]|[\"'+,])*(?:Proc-Type|DEK-Info):\x20[A-Z0-9a-f,-]+)*)"
+                      r"([A-Za-z0-9+/=\s\\\"',]+)-----END \1-----", re.A)
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]*)")
 ENCODED_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))M[A-Za-z0-9+/]{39,}={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{38,}")
 #: Within key files in JSON or source strings: escaped white space and slashes, and the joints of strings in several parts.
 ESCAPED_SPACE = re.compile(r"\\+[nrt]")
 JOINT = re.compile(r"[\"']\s*[+,]?\s*[\"']")
+#: The cipher of a key file that a password protects; its body is whole blocks of that cipher, 8 bytes for DES and 16 for others.
+CIPHER = re.compile(r"DEK-Info:\x20([A-Z0-9-]+),")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -43,9 +46,9 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with ``secrets``, the (kind, start, end) of every secret in the whole text.
 
     Positions count code points, the end is exclusive, and spans are ordered by
-    start and then by kind.  Null and empty texts have none.
+    start and then by kind.  Null and empty texts have none.  An existing column ``secrets`` is replaced.
     """
-    return add_columns(docs, "text", lambda: lambda texts: [[
+    return add_columns(docs.drop("secrets"), "text", lambda: lambda texts: [[
         [dict(zip(("kind", "start", "end"), span)) for span in find_secrets(text or "")] for text in texts]], f"secrets {SPANS}")
 
 
@@ -77,8 +80,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     if "-----BEGIN " in text:
         for m in KEY_FILE.finditer(text):
-            blob = _base64("".join(JOINT.sub("", ESCAPED_SPACE.sub(" ", m[2]).replace("\\", "")).split()))
-            if blob and (blob.startswith(OPENSSH_MAGIC) or is_key(blob)):
+            blob = _base64("".join(JOINT.sub("", ESCAPED_SPACE.sub(" ", m[3]).replace("\\", "")).split()))
+            cipher = CIPHER.search(m[2])
+            if blob and (len(blob) % (8 if "DES" in cipher[1] else 16) == 0 if cipher else blob.startswith(OPENSSH_MAGIC) or is_key(blob)):
                 yield "key_file", *m.span()
     if ".ey" in text or "ey" in text and "." in text:
         for m in SIGNED_TOKEN.finditer(text):

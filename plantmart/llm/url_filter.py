@@ -7,7 +7,9 @@ digits beside a digit).  One strict term, or several distinct soft ones, reject
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import csv
+from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -15,39 +17,40 @@ from pyspark.sql import functions as F
 
 from .batches import add_columns
 
-#: Terms that reject a URL alone: adult content, gambling, counterfeit medicine, spam and malware.
-STRICT_TERMS = ("adult", "bets", "betting", "casino", "escort", "gambling", "hentai", "jackpot", "malware", "nude", "phishing",
-                "pills", "poker", "porn", "pron", "roulette", "sex", "slots", "spam", "viagra", "warez", "webcam", "xxx")
-
-#: Terms that reject a URL only together: advertising, tracking and bargain wording.
-SOFT_TERMS = ("ad", "ads", "adserver", "affiliate", "banner", "bet", "bonus", "cheap", "click", "clicks", "coupon", "crack",
-              "deals", "discount", "farm", "free", "loan", "loans", "lottery", "popup", "prize", "promo", "redirect", "replica",
-              "sponsor", "torrent", "track", "tracker", "tracking", "win", "winner")
+#: Words of urls in English, German, French and Spanish: weight 2 for adult content, gambling, counterfeit medicine, fraud and
+#: malware, 1 for advertising, tracking and bargains.
+TERMS_FILE = Path(__file__).with_name("url_terms.csv")
 
 #: (host, path prefix, verdict): for the host with its subdomains.
 Rule = tuple[str, str, str]
 
 
-def judge_pages(pages: DataFrame, rules: Iterable[Rule], strict: Iterable[str] = STRICT_TERMS,
-                soft: Iterable[str] = SOFT_TERMS, soft_limit: int = 2) -> DataFrame:
+def read_terms(path: str | Path = TERMS_FILE) -> dict[str, int]:
+    """The weight of each term from a CSV file with the columns term and weight."""
+    with open(path, encoding="utf-8", newline="") as file:
+        return {row["term"]: int(row["weight"]) for row in csv.DictReader(file)}
+
+
+def judge_pages(pages: DataFrame, rules: Iterable[Rule], terms: Mapping[str, int] | None = None, limit: int = 2) -> DataFrame:
     """``pages`` with host, path, rule and verdict (allow or block) of each url.
 
     The longest fitting rule decides; where none fits, the vocabulary does:
-    block for a strict term or for ``soft_limit`` distinct soft terms.  A null
-    url, or one without ``://``, has an empty host and path, and is judged by its terms like any other.
+    block once the distinct ``terms`` found weigh ``limit`` or more, so that a strict term rejects alone.  A null
+    url, or one without ``://``, has an empty host and path, and is judged by its terms like any other.  Existing
+    columns named like the results are replaced.
     """
-    strict, soft = tuple(strict), tuple(soft)
+    terms = dict(read_terms() if terms is None else terms)
     rest = F.when(F.instr("url", "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise("")
     authority = F.regexp_extract(rest, r"\A[^/?#]*", 0)
     path = F.regexp_extract(rest, r"\A[^/?#]*([^?#]*)", 1)
     host = F.translate(authority, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    judged = add_columns(pages, "url", lambda: UrlTerms(strict, soft, soft_limit).reject, "rejected boolean")
+    judged = add_columns(pages, "url", lambda: UrlTerms(terms, limit).reject, "rejected_by_terms boolean")
     judged = judged.withColumns({"host": host, "path": path})
     rule = _longest_rule(F.col("host"), F.col("path"), list(rules))
     return (judged.withColumn("rule_found", rule)
             .withColumn("rule", F.col("rule_found.rule"))
-            .withColumn("verdict", F.coalesce("rule_found.verdict", F.when(F.col("rejected"), "block").otherwise("allow")))
-            .drop("rejected", "rule_found"))
+            .withColumn("verdict", F.coalesce("rule_found.verdict", F.when(F.col("rejected_by_terms"), "block").otherwise("allow")))
+            .drop("rejected_by_terms", "rule_found"))
 
 
 def _longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
@@ -60,17 +63,16 @@ def _longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 class UrlTerms:
-    """The automaton over strict and soft terms."""
+    """The automaton over weighted terms."""
 
-    def __init__(self, strict: Iterable[str], soft: Iterable[str], soft_limit: int):
-        self.automaton, self.soft_limit = ahocorasick.Automaton(), soft_limit
-        for weight, terms in ((1, soft), (soft_limit, strict)):
-            for term in terms:
-                self.automaton.add_word(term.lower(), (term.lower(), weight))
+    def __init__(self, terms: Mapping[str, int], limit: int):
+        self.automaton, self.limit = ahocorasick.Automaton(), limit
+        for term, weight in terms.items():
+            self.automaton.add_word(term.lower(), (term.lower(), weight))
         self.automaton.make_automaton()
 
     def reject(self, urls: list[str | None]) -> list[list[bool]]:
-        return [[sum(dict(self.found((url or "").lower())).values()) >= self.soft_limit for url in urls]]
+        return [[sum(dict(self.found((url or "").lower())).values()) >= self.limit for url in urls]]
 
     def found(self, url: str) -> list[tuple[str, int]]:
         """The (term, weight) that stand as whole words in a lower-case URL."""

@@ -1,6 +1,6 @@
 import random
 
-from plantmart.llm.line_dedup import dedup_lines
+from plantmart.llm.line_dedup import LineRuns, _sorted_buckets, dedup_lines
 
 SCHEMA = "doc_id bigint, text string, line string, row int"
 
@@ -34,3 +34,17 @@ def test_empty_table_and_missing_ids(spark):
     rows = [(None, "the very same line", "", 1), (1, "the very same line", "", 1)]
     found = {r.doc_id: (r.text, r.n_dropped) for r in dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {None: ("the very same line", 0), 1: ("", 1)}
+
+
+def test_merges_of_runs_need_no_sort_and_leave_no_tables(spark, scratch):
+    runs = LineRuns(spark, scratch, 3, 2)
+    keys = spark.range(1000).selectExpr("id AS key1", "id * 7 AS key2", "id")
+    for start in (0, 500):
+        runs.add(keys.where(f"id >= {start}"))
+    assert runs.keys().count() == 1000
+    with _sorted_buckets(spark):
+        first, second = (spark.table(name) for name in runs.tables)
+        plan = first.join(second.hint("merge"), ["key1", "key2"], "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and " Sort " not in plan and "Exchange" not in plan
+    runs.forget()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run_")]

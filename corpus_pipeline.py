@@ -6,6 +6,8 @@ the stage before kept; all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; a null id counts as the smallest.
 
-    Ids may be null or repeated, so documents are told apart by a hash of id and text.
+    Ids may be null or repeated, so documents are told apart by two hashes of id and text, as one number.
     """
-    key = F.xxhash64("doc_id", "text").alias("key")
+    key = (F.xxhash64("doc_id", "text").cast("decimal(19,0)") * F.lit(Decimal(10 ** 19)) + F.xxhash64(F.lit(1), "doc_id", "text")).cast("decimal(38,0)").alias("key")
     groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), words=3, max_bits=2)
     groups = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct()
     kept = docs.select("doc_id", key).join(groups, "key").groupBy("group").agg(F.min(F.struct("doc_id", "key")).alias("least")).select("least.key")
@@ -46,8 +48,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place all documents in training sequences."""
-    return packing.pack_documents(docs.select("doc_id", packing.byte_length("text").alias("length")))
+    """Place all documents in training sequences; each piece carries its part of the text as UTF-8 bytes."""
+    return packing.pack_documents(docs.select("doc_id", packing.byte_length("text").alias("length"), F.col("text").cast("binary").alias("content")))
 
 
 STAGES = [

@@ -13,7 +13,7 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean
@@ -24,7 +24,7 @@ from ..sources.csv import write_csv
 from ..sources.payloads import payload_split, read_payload_files, table_names, type_records
 from ..sources.raw import read_table, table_path
 from ..sources.snapshots import SnapshotStore
-from .dimensions import DIMENSION_ORDER
+from .dimensions import DERIVED_BUILDERS, DIMENSION_ORDER
 from .facts import FACT_ORDER
 from .warehouse import Warehouse
 from .warehouse_sql import with_warehouse
@@ -33,6 +33,10 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "processed", "output")
 
+#: Facts that are stored in folders by this column: the large ones, which are read, cut and replaced by day.
+#: The others have so few rows a day that a folder for each would cost more than it saves.
+DAY_FOLDERS = {"fact_sensor_readings": "date_sk", "fact_production": "date_sk"}
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -88,6 +92,27 @@ def _manifest(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _write_counted(store: SnapshotStore, tables: dict[str, DataFrame], version: str, sums: dict[str, str], sum_name: str,
+                   by: dict[str, str] | None = None) -> DataFrame:
+    """Store the tables at the same time, counting rows and adding up one column of each as they are written.
+
+    Tables named in ``by`` get one folder for each value of that column.  Returns table_name, row_count and the sum as ``sum_name``.
+    """
+    seen = {name: Observation() for name in tables}
+
+    def write(name: str) -> None:
+        total = F.sum(F.col(sums[name]).cast("decimal(38,0)")).alias(sum_name)
+        table, column = tables[name], (by or {}).get(name)
+        # Rows of one value come together, and values with many rows are split again, so that files are few and none is huge.
+        # They are observed after that, by the tasks that write them.
+        table = table.hint("rebalance", F.col(column)) if column else table
+        store.write(name, table.observe(seen[name], F.count(F.lit(1)).alias("row_count"), total), version, column)
+
+    _in_parallel([lambda n=n: write(n) for n in tables])
+    rows = [(name, found["row_count"], found[sum_name]) for name, found in ((n, o.get) for n, o in seen.items())]
+    return _manifest(next(iter(tables.values())).sparkSession, rows, f"table_name string, row_count bigint, {sum_name} decimal(38,0)")
+
+
 def land_tables(spark: SparkSession, folder: str, lake: Lake, version: str,
                 tables: list[str] | None = None) -> list[str]:
     """Store the landed raw tables of a folder as raw snapshots; returns the names stored."""
@@ -150,14 +175,7 @@ def clean_all(spark: SparkSession, raw: SnapshotStore, processed: SnapshotStore,
             log.warning("raw table %s has no snapshot; skipped", table)
     if not present:
         raise ValueError("no raw table has a snapshot")
-    _in_parallel([lambda t=t, df=df: processed.write(t, clean(t, df), version) for t, df in present])
-    frames = []
-    for table, _ in present:
-        back = processed.read(table, version, schema=cleaned_schema(table))
-        frames.append(back.agg(F.count(F.lit(1)).alias("row_count"),
-                               F.sum(F.col(TABLE_IDS[table]).cast("decimal(38,0)")).cast("decimal(38,0)").alias("id_sum"))
-                      .select(F.lit(table).alias("table_name"), "row_count", "id_sum"))
-    return _union(frames)
+    return _write_counted(processed, {t: clean(t, df) for t, df in present}, version, TABLE_IDS, "id_sum")
 
 
 def _latest_all(store: SnapshotStore, names: list[str]) -> dict[str, DataFrame]:
@@ -173,8 +191,12 @@ def _latest_all(store: SnapshotStore, names: list[str]) -> dict[str, DataFrame]:
 
 def build_dimensions(spark: SparkSession, processed: SnapshotStore, output: SnapshotStore,
                      version: str) -> DataFrame:
-    """Build every dimension whose source is present; manifest: table_name, row_count, key_sum."""
-    wh = Warehouse.from_cleaned(spark, _latest_all(processed, ALL_TABLES))
+    """Build every dimension whose source is present; manifest: table_name, row_count, key_sum.
+
+    Members of derived dimensions keep the keys of the latest stored version, also of a run that was stopped.
+    """
+    known = {name: output.read(name) for name in DERIVED_BUILDERS if output.versions(name)}
+    wh = Warehouse.from_cleaned(spark, _latest_all(processed, ALL_TABLES), known=known)
     names = []
     for name in DIMENSION_ORDER:
         if not wh.can_build_dimension(name):
@@ -182,20 +204,12 @@ def build_dimensions(spark: SparkSession, processed: SnapshotStore, output: Snap
             continue
         names.append(name)
     plans = {n: wh.dimension(n) for n in names}
-    _in_parallel([lambda n=n: output.write(n, plans[n], version) for n in names])
-    frames = []
-    for name in names:
-        back = output.read(name, version, schema=plans[name].schema)
-        key = back.columns[0]
-        frames.append(back.agg(F.count(F.lit(1)).alias("row_count"),
-                               F.sum(F.col(key).cast("decimal(38,0)")).cast("decimal(38,0)").alias("key_sum"))
-                      .select(F.lit(name).alias("table_name"), "row_count", "key_sum"))
-    return _union(frames)
+    return _write_counted(output, plans, version, {n: plan.columns[0] for n, plan in plans.items()}, "key_sum")
 
 
 def build_facts(spark: SparkSession, processed: SnapshotStore, output: SnapshotStore, version: str,
                 strict: bool = True) -> DataFrame:
-    """Build each fact whose inputs are all present, from the dimensions of ``version``.
+    """Build each fact whose inputs are all present, from the dimensions of ``version``, those of DAY_FOLDERS in one folder per day.
 
     Manifest: table_name, row_count, date_key_sum.
     """
@@ -211,20 +225,10 @@ def build_facts(spark: SparkSession, processed: SnapshotStore, output: SnapshotS
             log.warning("fact %s skipped: an input is missing", name)
             continue
         names.append(name)
-    # Rows are ordered by day within each written partition (no shuffle), so the
-    # Parquet statistics of every row group cover a narrow date_sk range and
-    # date filters of later queries skip most of the file.
-    plans = {n: wh.fact(n).sortWithinPartitions("date_sk") for n in names}
-    _in_parallel([lambda n=n: output.write(n, plans[n], version) for n in names])
-    frames = []
-    for name in names:
-        back = output.read(name, version, schema=plans[name].schema)
-        frames.append(back.agg(F.count(F.lit(1)).alias("row_count"),
-                               F.sum(F.col("date_sk").cast("decimal(38,0)")).cast("decimal(38,0)").alias("date_key_sum"))
-                      .select(F.lit(name).alias("table_name"), "row_count", "date_key_sum"))
-    if not frames:
+    if not names:
         return _manifest(spark, [], "table_name string, row_count bigint, date_key_sum decimal(38,0)")
-    return _union(frames)
+    # Within files, rows are ordered by day, so that the statistics of a row group cover few days.
+    return _write_counted(output, {n: wh.fact(n) if n in DAY_FOLDERS else wh.fact(n).sortWithinPartitions("date_sk") for n in names}, version, dict.fromkeys(names, "date_sk"), "date_key_sum", by=DAY_FOLDERS)
 
 
 def register_views(spark: SparkSession, output: SnapshotStore) -> list[str]:
@@ -430,7 +434,7 @@ def apply_detail_retention(spark: SparkSession, output: SnapshotStore, rollups:
     rollups.write("daily_sensor_rollup", rollup, rollups.next_version(["daily_sensor_rollup"]))
     version = output.next_version(["fact_sensor_readings"])
     oldest = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
-    output.write("fact_sensor_readings", detail.where(F.col("timestamp") >= oldest), version)
+    output.write("fact_sensor_readings", detail.where(F.col("timestamp") >= oldest).hint("rebalance", F.col("date_sk")), version, by="date_sk")
     return output.read("fact_sensor_readings", version)
 
 

@@ -66,7 +66,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame], strict: bool = True,
                  calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-                 cleaned: dict[str, DataFrame] | None = None, dimensions: dict[str, DataFrame] | None = None):
+                 cleaned: dict[str, DataFrame] | None = None, dimensions: dict[str, DataFrame] | None = None,
+                 known: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw = raw
         self.strict = strict
@@ -74,6 +75,7 @@ class Warehouse:
         self._cleaned: dict[str, DataFrame] = dict(cleaned or {})
         self._dims: dict[str, DataFrame] = dict(dimensions or {})
         self._facts: dict[str, DataFrame] = {}
+        self._known = known or {}  # earlier versions of derived dimensions, whose keys stay
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, strict: bool = True,
@@ -99,9 +101,9 @@ class Warehouse:
 
     @classmethod
     def from_cleaned(cls, spark: SparkSession, cleaned: dict[str, DataFrame], strict: bool = True,
-                     dimensions: dict[str, DataFrame] | None = None) -> Warehouse:
+                     dimensions: dict[str, DataFrame] | None = None, known: dict[str, DataFrame] | None = None) -> Warehouse:
         """A warehouse over tables that are already clean (for example a processed layer)."""
-        return cls(spark, dict(cleaned), strict=strict, cleaned=cleaned, dimensions=dimensions)
+        return cls(spark, dict(cleaned), strict=strict, cleaned=cleaned, dimensions=dimensions, known=known)
 
     def has(self, table: str) -> bool:
         return table in self.raw
@@ -123,7 +125,7 @@ class Warehouse:
             elif name == "dim_time":
                 self._dims[name] = dim_time(self.spark)
             else:
-                self._dims[name] = build_dimension(name, self.cleaned(DIMENSION_SOURCES[name]))
+                self._dims[name] = build_dimension(name, self.cleaned(DIMENSION_SOURCES[name]), self._known.get(name))
         return self._dims[name]
 
     def can_build_fact(self, name: str) -> bool:

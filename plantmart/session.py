@@ -24,10 +24,12 @@ DEFAULT_CONF = {
 # Runtime settings applied to any session a job is handed.  Constraint
 # propagation re-derives filters from every join and projection; on the long
 # time-parsing expressions of the facts it multiplies planning time while the
-# plans already filter explicitly, so it is switched off.
+# plans already filter explicitly, so it is switched off.  Facts lie in one folder
+# per day; a few dozen tasks list these faster than one task for each folder.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

@@ -3,12 +3,14 @@
 Layout: ``<root>/<table>/<version>/`` where the version is a UTC stamp
 ``yyyyMMddTHHmmss``.  A version counts only once its write finished, which the
 job commit marks with ``_SUCCESS``; the current version of a table is the
-greatest finished one.  Writes never replace a version.
+greatest finished one.  Writes never replace a version.  A version can be laid out in one folder for
+each value of a column; its schema then stands in ``<table>/_schemas/``, as such a column would otherwise come back last.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,20 +64,30 @@ class SnapshotStore:
             stamp = utc_stamp(last + dt.timedelta(seconds=1))
         return stamp
 
-    def write(self, table: str, df: DataFrame, version: str) -> str:
-        """Write ``df`` as a new version; fails if that version already exists."""
+    def write(self, table: str, df: DataFrame, version: str, by: str | None = None) -> str:
+        """Write ``df`` as a new version, in one folder for each value of ``by``; fails if that version already exists."""
         if not STAMP_RE.match(version):
             raise ValueError(f"version {version!r} is not a yyyyMMddTHHmmss stamp")
         target = self.path(table, version)
-        df.write.mode("errorifexists").parquet(target)
+        if by:
+            storage.mark(self.spark, self._schema_path(table, version), df.schema.json())
+            df.write.mode("errorifexists").partitionBy(by).parquet(target)
+        else:
+            df.write.mode("errorifexists").parquet(target)
         return target
 
+    def _schema_path(self, table: str, version: str) -> str:
+        return f"{self.path(table, '_schemas')}/{version}"
+
     def read(self, table: str, version: str | None = None, schema: T.StructType | None = None) -> DataFrame:
         """Read a version of a table; the latest finished one by default.
 
         With a known ``schema`` no footer has to be read to infer it.
         """
         version = version or self.latest_version(table)
+        if storage.exists(self.spark, self._schema_path(table, version)):
+            schema = T.StructType.fromJson(json.loads(storage.content(self.spark, self._schema_path(table, version))))
+            return self.spark.read.schema(schema).parquet(self.path(table, version)).select(*schema.names)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table, version))
 

@@ -29,6 +29,16 @@ def names(spark: SparkSession, path: str, folders: bool = True) -> list[str]:
     return sorted(e.getPath().getName() for e in store.listStatus(target) if e.isDirectory() == folders)
 
 
+def content(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    store, target = _open(spark, path)
+    source = store.open(target)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 def mark(spark: SparkSession, path: str, content: str = "") -> None:
     """Write a small marker file, with its folders."""
     store, target = _open(spark, path)

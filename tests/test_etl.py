@@ -1,6 +1,7 @@
 """End-to-end runs from landed files to CSV exports in fresh folders."""
 
 import os
+import re
 import shutil
 
 import pytest
@@ -10,7 +11,7 @@ from plantmart import jobs
 from plantmart.plans import etl
 from plantmart.schemas import RAW_SCHEMAS
 from plantmart.sources.csv import read_csv
-from plantmart.sources.day_versions import DayVersions
+from plantmart.sources.daily import read_days, replace_days, store_days
 from plantmart.sources.raw import read_table
 
 
@@ -171,19 +172,41 @@ def test_reports_read_only_the_latest_finished_run(spark, data_root, scratch):
 
 
 def test_replaced_days_never_mix_versions(spark, scratch):
-    table = DayVersions(spark, os.path.join(scratch, "fact"))
+    path = os.path.join(scratch, "fact")
 
     def rows(v, *days):
-        return spark.createDataFrame([(d, v) for d in days], "date_sk int, v int")
-
-    with pytest.raises(KeyError):
-        table.read()
-    table.replace(rows(1, 20250101, 20250102, 20250103, None))
-    for _ in range(2):
-        number = table.replace(rows(2, 20250101, 20250102, 20250102, None), (20250102, 20250103))
-    # An unfinished version (no completion mark) is passed over.
-    os.makedirs(os.path.join(scratch, "fact", "v9-0-99999999-ab"))
-    assert number == 3
-    assert {tuple(r) for r in table.read().select("date_sk", "v", "version").collect()} == {
-        (20250101, 1, 1), (None, 1, 1), (20250102, 2, 3)}
-    assert table.read().where("date_sk = 20250102").count() == 2
+        return spark.createDataFrame([(v, d, None) for d in days], "v int, date_sk int, note string")
+
+    store_days(rows(1, 20250101, 20250102, 20250103, None), path)
+    for version in (2, 3):
+        assert replace_days(spark, rows(2, 20250101, 20250102, 20250102, None), path, 20250102, 20250103) == version
+    found = read_days(spark, path)
+    assert {tuple(r) for r in found.select("date_sk", "v", "version").collect()} == {(20250101, 1, 1), (None, 1, 1), (20250102, 2, 3)}
+    assert found.where("date_sk = 20250102").count() == 2
+    assert replace_days(spark, rows(3, 20250103), path, 20250103, 20250104) == 4 and read_days(spark, path).where("date_sk = 20250103").first().v == 3
+
+
+def test_facts_are_read_by_day_and_keep_their_columns(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    lake = etl.Lake(spark, os.path.join(scratch, "lake"))
+    etl.daily_etl_run(spark, src, lake, "2025-03-01")
+    for name in ("fact_production", "fact_sensor_readings"):
+        stored, plan = lake.output.read(name), getattr(jobs, name)(spark, src)
+        assert stored.dtypes == plan.dtypes
+        days = stored.where("date_sk BETWEEN 20250301 AND 20250303")
+        scan = days._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^\]]*date_sk", scan) and days.count() > 0
+        assert days.count() == plan.where("date_sk BETWEEN 20250301 AND 20250303").count()
+
+
+def test_known_members_keep_their_keys(spark, scratch):
+    store = etl.Lake(spark, os.path.join(scratch, "lake"))
+    deliveries = [["b", "d"], ["a", "b", None, "d"], ["a", "c"]]
+    for number, codes in enumerate(deliveries + deliveries[-1:]):
+        version = store.next_version()
+        # Made-up orders with only their product codes.
+        orders = spark.createDataFrame([(i, code, None, None, None, None, None) for i, code in enumerate(codes)], RAW_SCHEMAS["production_orders"])
+        store.processed.write("production_orders", orders, version)
+        etl.build_dimensions(spark, store.processed, store.output, version)
+        keys = {r.product_code: r.product_sk for r in store.output.read("dim_product", version).collect()}
+        assert keys == dict(list({"b": 1, "d": 2, None: 3, "a": 4, "c": 5}.items())[:[2, 4, 5, 5][number]])

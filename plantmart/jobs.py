@@ -10,13 +10,15 @@ work in a fresh sub-folder of the session's shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import cleaning
-from .plans import analytics, operations, reports, statistics
+from .plans import analytics, history, operations, reports, signals, statistics
 from .plans.etl import Lake
 from .plans.warehouse import StoredWarehouse, Warehouse
 from .schemas import ALL_TABLES
 from .session import ensure_utc
+from .sources.raw import read_table
 
 
 def warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None) -> Warehouse | StoredWarehouse:
@@ -226,6 +228,59 @@ def alert_reading_context(spark: SparkSession, folder: str) -> DataFrame:
     return operations.alert_reading_context(wh.cleaned("alerts"), wh.cleaned("sensor_readings"))
 
 
+def _register(spark: SparkSession, folder: str, name: str, id_column: str) -> DataFrame:
+    """A table that is no part of the star schema, cleaned like the others."""
+    ensure_utc(spark)
+    return cleaning.clean_table(read_table(spark, folder, name), id_column)
+
+
+def dim_machine_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The line and status of every machine over time: a stored history of all snapshots but the last, with the last one taken in on top."""
+    return _machine_history(spark, folder).drop("seen_on")
+
+
+def _machine_history(spark: SparkSession, folder: str) -> DataFrame:
+    snapshots, store = _register(spark, folder, "machine_snapshots", "record_id"), _lake(spark, "machine-history").output
+    last = snapshots.agg({"snapshot_date": "max"}).first()[0]
+    first = store.next_version()
+    store.write("dim_machine_history", history.machine_history(snapshots.where(F.col("snapshot_date") < F.lit(last))), first)
+    version = store.next_version()
+    store.write("dim_machine_history", history.machine_history(snapshots, store.read("dim_machine_history", first)), version)
+    return store.read("dim_machine_history", version)
+
+
+def line_anomalies_by_machine_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and anomalies per month and line, each charged to the line where its machine stood at the time."""
+    return history.line_anomalies(warehouse(spark, folder, ["sensor_readings"]).cleaned("sensor_readings"), _machine_history(spark, folder))
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which machines are new, gone or changed in each snapshot, from the stored rows to remove and to add."""
+    ensure_utc(spark)
+    return history.snapshot_changes(_stored(spark, "snapshot_steps", history.snapshot_steps(read_table(spark, folder, "machine_snapshots"))))
+
+
+def sensor_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lasting levels of every sensor's process signal."""
+    return signals.sensor_level_shifts(_register(spark, folder, "process_signals", "signal_id"))
+
+
+def sensor_followers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors of one machine that follow each other, and by how many hours."""
+    return signals.sensor_followers(_register(spark, folder, "process_signals", "signal_id"))
+
+
+def production_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Production totals of all plants, factories, lines, products and shifts."""
+    return analytics.production_totals(warehouse(spark, folder).fact("fact_production"))
+
+
+def time_to_failure_by_machine_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of machines of each type that runs on without failure, by days."""
+    wh = warehouse(spark, folder, ["machines", "maintenance_logs"])
+    return statistics.time_to_failure(wh.cleaned("machines"), wh.cleaned("maintenance_logs"))
+
+
 def _stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
     """The table as read back from its first snapshot in a new lake."""
     store = _lake(spark, name).rollups

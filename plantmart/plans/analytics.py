@@ -641,3 +641,24 @@ LEFT JOIN (SELECT order_id, sum(units_produced) AS up, sum(coalesce(units_defect
            FROM (SELECT *, CAST(try_strptime(production_date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d'])
                                 AS DATE) AS d FROM c_production_output)
            WHERE order_id IS NOT NULL GROUP BY 1) p ON p.order_id = o.order_id""")
+
+
+#: The keys of the members that each level of the production totals has.
+TOTAL_LEVELS = {"all": [], "factory": ["factory_sk"], "line": ["factory_sk", "line_sk"], "product": ["product_sk"], "shift": ["shift_sk"]}
+
+
+def production_totals(production: DataFrame) -> DataFrame:
+    """Production of all plants, each factory, line, product and shift in one pass; ``level`` tells a total from a member without a key."""
+    keys = ["factory_sk", "line_sk", "product_sk", "shift_sk"]
+    sums = ["units_produced", "units_defective", "downtime_minutes"]
+    totals = production.groupingSets([[F.col(k) for k in level] for level in TOTAL_LEVELS.values()], *keys).agg(
+        F.grouping_id(*keys).alias("left_out"), F.count("*").alias("record_count"), *(F.sum(c).alias(c) for c in sums))
+    # Bit by bit from the first key on, grouping_id is 1 for the keys that a level leaves out.
+    level = F.coalesce(*(F.when(F.col("left_out") == int("".join(str(int(k not in held)) for k in keys), 2), name) for name, held in TOTAL_LEVELS.items()))
+    return totals.select(level.alias("level"), *keys, "record_count", *sums)
+
+
+PRODUCTION_TOTALS_SQL = with_warehouse("\nUNION ALL\n".join(
+    f"SELECT '{level}' AS level, {', '.join(k if k in held else f'NULL AS {k}' for k in ('factory_sk', 'line_sk', 'product_sk', 'shift_sk'))}, count(*) AS record_count, "
+    "CAST(sum(units_produced) AS BIGINT) AS units_produced, CAST(sum(units_defective) AS BIGINT) AS units_defective, CAST(sum(downtime_minutes) AS BIGINT) AS downtime_minutes "
+    f"FROM f_production GROUP BY {', '.join(held) or '()'}" for level, held in TOTAL_LEVELS.items()))

@@ -8,7 +8,7 @@ required.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_time
@@ -101,3 +101,35 @@ SELECT machine_id, count(*) AS failure_events, count(DISTINCT d) AS failure_days
 FROM (SELECT machine_id, CAST(try_strptime(performed_date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS DATE) AS d FROM c_maintenance_logs
       WHERE maintenance_type IN ('corrective', 'emergency') AND machine_id IS NOT NULL AND performed_date IS NOT NULL)
 GROUP BY machine_id""")
+
+
+def time_to_failure(machines: DataFrame, logs: DataFrame, start: str = "2024-01-01", end: str = "2026-01-01") -> DataFrame:
+    """How many machines of each type run on without failure after so many days, counting also spans that haven't ended yet.
+
+    Failures cut a machine's watched time into spans.  At each length at which a span of the type ended, the share that survives falls by
+    the failures among the spans that lasted that long.
+    """
+    day = F.to_date(parse_time("performed_date"))
+    failures = logs.where("maintenance_type IN ('corrective', 'emergency')").select("machine_id", day.alias("day")).where(
+        (F.col("day") > F.lit(start).cast("date")) & (F.col("day") < F.lit(end).cast("date"))).withColumn("failed", F.lit(1))
+    types = machines.select("machine_id", "machine_type").distinct()
+    last = machines.select("machine_id", F.lit(end).cast("date").alias("day"), F.lit(0).alias("failed"))
+    before = F.lag("day", 1).over(Window.partitionBy("machine_id").orderBy("day"))
+    spans = failures.union(last).distinct().select("machine_id", F.date_diff("day", F.coalesce(before, F.lit(start).cast("date"))).alias("days"), "failed")
+    counts = spans.join(types, "machine_id").groupBy("machine_type", "days").agg(F.count("*").alias("spans"), F.sum("failed").alias("failures"))
+    by_length = Window.partitionBy("machine_type").orderBy("days")
+    risk = counts.withColumn("at_risk", F.sum("spans").over(by_length.rowsBetween(0, Window.unboundedFollowing))).where("failures > 0")
+    return risk.select("machine_type", "days", "at_risk", "failures", F.product(1 - F.col("failures") / F.col("at_risk")).over(by_length).alias("survival"))
+
+
+TIME_TO_FAILURE_SQL = """
+WITH f AS (SELECT DISTINCT machine_id, CAST(left(performed_date, 10) AS DATE) AS d FROM maintenance_logs
+      WHERE log_id IS NOT NULL AND maintenance_type IN ('corrective', 'emergency') AND left(performed_date, 10) > '2024-01-01' AND left(performed_date, 10) < '2026-01-01'),
+m AS (SELECT DISTINCT machine_id, machine_type FROM machines WHERE machine_id IS NOT NULL),
+e AS (SELECT machine_id, d, true AS failed FROM f WHERE machine_id IN (SELECT machine_id FROM m)
+      UNION ALL SELECT DISTINCT machine_id, DATE '2026-01-01', false FROM m),
+s AS (SELECT machine_type, CAST(d - coalesce(lag_d, DATE '2024-01-01') AS INTEGER) AS days, failed
+      FROM (SELECT *, lag(d) OVER (PARTITION BY machine_id ORDER BY d) AS lag_d FROM e) JOIN m USING (machine_id))
+SELECT machine_type, days, at_risk, failures, product(1 - failures / at_risk) OVER (PARTITION BY machine_type ORDER BY days) AS survival
+FROM (SELECT e.machine_type, e.days, (SELECT count(*) FROM s WHERE s.machine_type IS NOT DISTINCT FROM e.machine_type AND s.days >= e.days) AS at_risk, count(*) AS failures
+      FROM s e WHERE e.failed GROUP BY ALL)"""

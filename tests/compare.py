@@ -20,7 +20,7 @@ def data_dir(scale: str) -> str:
 def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in [*TABLES, "controller_alerts", "line_calendar"]:
+    for t in [*TABLES, "controller_alerts", "line_calendar", "machine_snapshots", "process_signals"]:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

@@ -27,7 +27,7 @@ from .storage import stored
 #: Word classes; the end of a text is one more class of its own.
 CLASSES = 1 << 15
 STATES, STEPS = 8, 4
-BLOCK_ROWS, BLOCK_BYTES = 10_000, 1 << 24
+BLOCK_ROWS, BLOCK_BYTES = 10_000, 1 << 23
 #: Training takes long texts in sequences of this many tokens, and this many tokens at a time.
 SEQUENCE, CHUNK = 256, 1 << 17
 BLOCK = ("block bigint, tokens binary, doc_ids array<bigint>, trained array<boolean>, lengths array<int>, classes array<int>, "
@@ -179,7 +179,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for i in range(len(batch)):
             block = {name: batch.column(name)[i].values for name in batch.schema.names if name != "tokens"}
             tokens = np.frombuffer(batch.column("tokens")[i].as_buffer(), np.int32)
-            lengths, kinds = block["lengths"].to_numpy(), np.append(block["classes"].to_numpy(), CLASSES)
+            lengths, kinds = block["lengths"].to_numpy(), np.append(block["classes"].to_numpy(), np.int32(CLASSES))
             yield block | {"tokens": tokens, "lengths": lengths, "kinds": kinds, "classes": kinds[tokens]}
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import cleaning
-from .plans import analytics, history, operations, reports, signals, statistics
+from .plans import analytics, followup, history, operations, reports, signals, statistics
 from .plans.etl import Lake
 from .plans.warehouse import StoredWarehouse, Warehouse
 from .schemas import ALL_TABLES
@@ -281,6 +281,23 @@ def time_to_failure_by_machine_type(spark: SparkSession, folder: str) -> DataFra
     return statistics.time_to_failure(wh.cleaned("machines"), wh.cleaned("maintenance_logs"))
 
 
+def output_release_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each production record with whether its units can be shipped, by the next inspection of its order."""
+    wh = warehouse(spark, folder, ["production_output", "quality_checks"])
+    return followup.output_release_decisions(wh.cleaned("production_output"), wh.cleaned("quality_checks"))
+
+
+def maintenance_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomalous readings in the two weeks before and after maintenance, per maintenance type."""
+    wh = warehouse(spark, folder, ["maintenance_logs", "sensor_readings"])
+    return followup.maintenance_effectiveness(wh.cleaned("maintenance_logs"), wh.cleaned("sensor_readings"))
+
+
+def open_alert_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How many alerts are open at the same time, per severity and day."""
+    return followup.open_alert_load(warehouse(spark, folder, ["alerts"]).cleaned("alerts"))
+
+
 def _stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
     """The table as read back from its first snapshot in a new lake."""
     store = _lake(spark, name).rollups
@@ -311,16 +328,28 @@ def sensor_detail_retention(spark: SparkSession, folder: str, as_of: str = "2026
     return analytics.sensor_detail_retention(kept, as_of, days)
 
 
-def daily_rollup_retention_job(spark: SparkSession, folder: str, as_of: tuple[str, ...] = ("2025-07-01", "2026-01-01"),
-                               days: int = 90) -> DataFrame:
-    """The stored daily rollup after successive retention runs, with the detail rows each group still has."""
+def _after_retention(spark: SparkSession, folder: str, as_of: tuple[str, ...], days: int) -> Lake:
+    """A lake whose reading detail went through successive retention runs."""
     from .plans import etl
 
     lake = _lake(spark, "rollup-retention")
     lake.output.write("fact_sensor_readings", warehouse(spark, folder).fact("fact_sensor_readings"), lake.next_version())
     for day in as_of:
         etl.apply_detail_retention(spark, lake.output, lake.rollups, day, days)
-    return analytics.rollup_with_detail(lake.rollups.read("daily_sensor_rollup"), lake.output.read("fact_sensor_readings"))
+    return lake
+
+
+def daily_rollup_retention_job(spark: SparkSession, folder: str, as_of: tuple[str, ...] = ("2025-07-01", "2026-01-01"),
+                               days: int = 90) -> DataFrame:
+    """The stored daily rollup after successive retention runs, with the detail rows each group still has."""
+    lake = _after_retention(spark, folder, as_of, days)
+    return analytics.rollup_with_detail(lake.rollups.read("daily_sensor_rollup").drop("value_summary"), lake.output.read("fact_sensor_readings"))
+
+
+def sensor_percentiles_after_retention(spark: SparkSession, folder: str, as_of: tuple[str, ...] = ("2025-07-01", "2026-01-01"),
+                                       days: int = 90) -> DataFrame:
+    """Percentiles of each sensor and quarter from the stored daily rollup, most of whose reading detail is gone."""
+    return analytics.quarterly_percentiles(_after_retention(spark, folder, as_of, days).rollups.read("daily_sensor_rollup"))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:

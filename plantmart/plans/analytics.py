@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from .warehouse_sql import with_warehouse
 
 
+#: Values that a summary holds at its finest level; the error of ranks falls as it grows.
+SUMMARY_SIZE = 800
+
+
 def ratio(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or NULL."""
     return F.when(den != 0, num / den)
@@ -239,13 +243,30 @@ def fact_to_fact_join(fact_sensor_readings: DataFrame, fact_production: DataFram
     return j.select("sensor_reading_sk", "date_sk", "line_sk", "units_produced", "units_defective")
 
 
-def daily_sensor_rollup(fact_sensor_readings: DataFrame) -> DataFrame:
-    """Per (date_sk, sensor_sk): readings, min, max and mean value, anomalies."""
+def daily_sensor_rollup(fact_sensor_readings: DataFrame, *more: Column) -> DataFrame:
+    """Per (date_sk, sensor_sk): readings, min, max and mean value, anomalies, and any ``more`` measures."""
     return (fact_sensor_readings.where(F.col("date_sk").isNotNull())
             .groupBy("date_sk", "sensor_sk")
             .agg(F.count(F.lit(1)).alias("reading_count"), F.min("value").alias("value_min"),
                  F.max("value").alias("value_max"), F.avg("value").alias("value_avg"),
-                 count_if(F.col("is_anomaly")).alias("anomaly_count")))
+                 count_if(F.col("is_anomaly")).alias("anomaly_count"), *more))
+
+
+def value_summary() -> Column:
+    """A summary of any number of values in bounded space, from which percentiles of all of them can be told later."""
+    return F.kll_sketch_agg_double("value", SUMMARY_SIZE).alias("value_summary")
+
+
+def quarterly_percentiles(rollup: DataFrame) -> DataFrame:
+    """Median, 95th and 99th percentile of each sensor's values per quarter, from the stored daily summaries alone.
+
+    The rank of a returned value is off by about half a percent of the values at most; up to a few hundred values, it is exact.
+    """
+    quarter = F.trunc(F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd"), "quarter")
+    merged = (rollup.where("value_max IS NOT NULL AND value_summary IS NOT NULL").groupBy(quarter.alias("quarter_start"), "sensor_sk")
+              .agg(F.kll_merge_agg_double("value_summary", SUMMARY_SIZE).alias("summary")))
+    percentiles = [F.kll_sketch_get_quantile_double("summary", F.lit(q / 100).cast("double")).alias(f"p{q}") for q in (50, 95, 99)]
+    return merged.select("quarter_start", "sensor_sk", F.kll_sketch_get_n_double("summary").alias("readings"), *percentiles)
 
 
 def sensor_detail_retention(fact_sensor_readings: DataFrame, as_of: str | dt.datetime = "2026-01-01 00:00:00",

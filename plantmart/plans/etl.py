@@ -391,15 +391,15 @@ QUALITY_CHECKS_SQL = "SELECT * FROM quality_checks"
 # -- rollups, detail retention and raw-data quarantine ----------------------------------------------------------
 
 def build_rollups(spark: SparkSession, output: SnapshotStore, rollups: SnapshotStore, version: str) -> DataFrame:
-    """Store the daily sensor rollup and the weekly production rollup under ``version``.
+    """Store the daily sensor rollup, with a summary of each day's values, and the weekly production rollup under ``version``.
 
     Days whose reading detail was shortened since keep their earlier rollup.
     Manifest: table_name, row_count.
     """
-    from .analytics import daily_sensor_rollup, weekly_production_rollup
+    from .analytics import daily_sensor_rollup, value_summary, weekly_production_rollup
 
     fresh = {
-        "daily_sensor_rollup": _with_history(daily_sensor_rollup(output.read("fact_sensor_readings")), rollups, "daily_sensor_rollup"),
+        "daily_sensor_rollup": _with_history(daily_sensor_rollup(output.read("fact_sensor_readings"), value_summary()), rollups, "daily_sensor_rollup"),
         "weekly_production_rollup": weekly_production_rollup(output.read("fact_production"), output.read("dim_date")),
     }
     _in_parallel([lambda n=n: rollups.write(n, fresh[n], version) for n in fresh])
@@ -427,10 +427,10 @@ def apply_detail_retention(spark: SparkSession, output: SnapshotStore, rollups:
     shortened detail written as a newer version of the reading fact.  Older
     versions stay readable.  Returns the retained rows.
     """
-    from .analytics import daily_sensor_rollup
+    from .analytics import daily_sensor_rollup, value_summary
 
     detail = output.read("fact_sensor_readings")
-    rollup = _with_history(daily_sensor_rollup(detail), rollups, "daily_sensor_rollup")
+    rollup = _with_history(daily_sensor_rollup(detail, value_summary()), rollups, "daily_sensor_rollup")
     rollups.write("daily_sensor_rollup", rollup, rollups.next_version(["daily_sensor_rollup"]))
     version = output.next_version(["fact_sensor_readings"])
     oldest = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))

@@ -37,6 +37,10 @@ LAYERS = ("raw", "processed", "output")
 #: The others have so few rows a day that a folder for each would cost more than it saves.
 DAY_FOLDERS = {"fact_sensor_readings": "date_sk", "fact_production": "date_sk"}
 
+#: The fact that refers to each derived dimension, and its column of keys.
+DERIVED_FACTS = {"dim_product": ("fact_production", "product_sk"), "dim_alert_type": ("fact_alerts", "alert_type_sk"),
+                 "dim_maintenance_type": ("fact_maintenance", "maintenance_type_sk")}
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -260,6 +264,29 @@ def build_warehouse(spark: SparkSession, lake: Lake, version: str, strict: bool
     ])
 
 
+def member_keys(output: SnapshotStore) -> DataFrame:
+    """Every member of the derived dimensions with its key, the number of the finished run that first had it, and its rows in the latest fact.
+
+    Returns dimension, member_key, member_name, severity (alert types only), first_run, fact_rows.
+    """
+    runs = output.runs()
+    if not runs:
+        raise ValueError(f"no finished run under {output.root}")
+    parts = []
+    for name, (fact, reference) in DERIVED_FACTS.items():
+        stored = output.spark.read.parquet(*(output.path(name, run) for run in runs if output.has_version(name, run)))
+        key, member = stored.columns[:2]
+        severity = F.col("severity_level") if "severity_level" in stored.columns else F.lit(None).cast("string")
+        run = F.regexp_extract("_metadata.file_path", rf"/{name}/(\w+)/", 1)
+        members = (stored.select(F.col(key).alias("member_key"), F.col(member).alias("member_name"), severity.alias("severity"), run.alias("run"))
+                   .groupBy("member_key", "member_name", "severity").agg(F.min("run").alias("run")))
+        rows = output.read(fact, runs[-1]).groupBy(F.col(reference).alias("member_key")).agg(F.count("*").alias("fact_rows"))
+        number = F.array_position(F.array(*map(F.lit, runs)), F.col("run")).cast("int")
+        parts.append(members.join(rows, "member_key", "left").select(F.lit(name).alias("dimension"), "member_key", "member_name", "severity",
+                                                                     number.alias("first_run"), F.coalesce("fact_rows", F.lit(0)).alias("fact_rows")))
+    return _union(parts)
+
+
 def warehouse_from_documents(spark: SparkSession, documents: DataFrame, lake: Lake) -> DataFrame:
     """Build the whole warehouse from JSON documents (payload_id, body) that together hold every raw table.
 

@@ -95,9 +95,13 @@ class SnapshotStore:
         """Record that every table of a run is stored; until then ``latest_run`` passes it over."""
         storage.mark(self.spark, self.path("_finished", version))
 
+    def runs(self) -> list[str]:
+        """The versions of all runs that stored all their tables, oldest first."""
+        return sorted(filter(STAMP_RE.match, storage.names(self.spark, self.path("_finished"), folders=False)))
+
     def latest_run(self) -> str | None:
         """The version of the latest run that stored all its tables."""
-        return max(filter(STAMP_RE.match, storage.names(self.spark, self.path("_finished"), folders=False)), default=None)
+        return max(self.runs(), default=None)
 
     def has_version(self, table: str, version: str) -> bool:
         """Whether this version of a table is finished."""

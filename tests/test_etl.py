@@ -210,3 +210,35 @@ def test_known_members_keep_their_keys(spark, scratch):
         etl.build_dimensions(spark, store.processed, store.output, version)
         keys = {r.product_code: r.product_sk for r in store.output.read("dim_product", version).collect()}
         assert keys == dict(list({"b": 1, "d": 2, None: 3, "a": 4, "c": 5}.items())[:[2, 4, 5, 5][number]])
+
+
+def test_members_keep_their_keys_after_a_stopped_run(spark, scratch):
+    lake = etl.Lake(spark, os.path.join(scratch, "lake"))
+    sources = {"production_orders": "order_id bigint, product_code string", "alerts": "alert_id bigint, alert_type string, severity string",
+               "maintenance_logs": "log_id bigint, maintenance_type string"}
+
+    def deliver(codes):
+        version = lake.next_version()
+        for table, schema in sources.items():
+            rows = [(i, code, "low") if table == "alerts" else (i, code) for i, code in enumerate(codes)]
+            lake.processed.write(table, spark.createDataFrame(rows, schema), version)
+        return version
+
+    def build(version):
+        etl.build_dimensions(spark, lake.processed, lake.output, version)
+
+    with pytest.raises(ValueError, match="no finished run"):
+        etl.member_keys(lake.output)
+    first = deliver(["m", "x", "m"])
+    build(first)
+    lake.output.finish_run(first)
+    build(deliver(["x", None, "b"]))  # stopped before its facts
+    last = lake.next_version()
+    build(last)
+    for fact, reference in etl.DERIVED_FACTS.values():
+        lake.output.write(fact, spark.createDataFrame([(1,), (4,), (4,), (None,)], f"{reference} int"), last)
+    lake.output.finish_run(last)
+    found = etl.member_keys(lake.output).collect()
+    for name in etl.DERIVED_FACTS:
+        assert sorted((r.member_key, r.member_name, r.first_run, r.fact_rows) for r in found if r.dimension == name) == [
+            (1, "m", 1, 1), (2, "x", 1, 0), (3, None, 2, 0), (4, "b", 2, 2)]

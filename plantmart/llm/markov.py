@@ -53,6 +53,8 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([tokens.tobytes()]), *(
                 pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists)], names)
             number += 1
+            del part, trained, lengths, tokens, words, counts, classes, lists
+            pa.default_memory_pool().release_unused()  # Python workers live on after their task
 
     names = ["block", "tokens", "doc_ids", "trained", "lengths", "classes", "counts", "words"]
     return stored(docs.select("doc_id", "text", "trained").mapInArrow(encode, BLOCK), "text-blocks")

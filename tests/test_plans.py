@@ -7,6 +7,7 @@ import pytest
 from plantmart import jobs
 from plantmart.plans import analytics
 from plantmart.plans.etl import Lake, build_warehouse, extract_payloads, land_tables
+from plantmart.plans.signals import sensor_followers
 from plantmart.sources.raw import read_table
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -49,3 +50,11 @@ def test_filters_and_columns_reach_stored_fact(spark, data_root, scratch):
     assert any("GreaterThanOrEqual(date_sk,20250101)" in p and "LessThanOrEqual(date_sk,20251231)" in p for p in pushed)
     schemas = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema:") and "units_produced" in line]
     assert schemas and all("cycle_time_avg" not in s and "target_units" not in s for s in schemas)
+
+
+def test_means_of_followers_are_not_broadcast(spark):
+    signals = spark.createDataFrame([(1, sensor, f"2025-03-0{1 + hour // 24} {hour % 24:02d}:10:00", float((hour - 3 * sensor) ** 2 % 11))
+                                     for hour in range(72) for sensor in (0, 1)], "machine_id bigint, sensor_id bigint, measured_at string, value double")
+    followers = sensor_followers(signals)
+    assert "BroadcastExchange" not in _plan(followers)
+    assert [(r.sensor_a, r.sensor_b, r.lag_hours, round(r.correlation, 9), r.hours) for r in followers.collect()] == [(0, 1, 3, 1.0, 69)]

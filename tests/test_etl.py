@@ -10,6 +10,7 @@ from compare import compare, duckdb_connection, rows_of
 from plantmart import jobs
 from plantmart.plans import etl
 from plantmart.schemas import RAW_SCHEMAS
+from plantmart.session import work_dir
 from plantmart.sources.csv import read_csv
 from plantmart.sources.daily import read_days, replace_days, store_days
 from plantmart.sources.raw import read_table
@@ -242,3 +243,16 @@ def test_members_keep_their_keys_after_a_stopped_run(spark, scratch):
     for name in etl.DERIVED_FACTS:
         assert sorted((r.member_key, r.member_name, r.first_run, r.fact_rows) for r in found if r.dimension == name) == [
             (1, "m", 1, 1), (2, "x", 1, 0), (3, None, 2, 0), (4, "b", 2, 2)]
+
+
+def test_records_of_documents_take_less_room_than_their_text(spark, scratch):
+    records = ", ".join(f'{{"defect_id": {i}, "description": "scratch on the left side of the housing"}}' for i in range(20000))
+    documents = spark.createDataFrame([(1, f'{{"tables": {{"defects": [{records}]}}}}')], "payload_id bigint, body string")
+
+    def size():
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(work_dir(spark).removeprefix("file:")) for name in names)
+
+    before = size()
+    raw = etl.Lake(spark, os.path.join(scratch, "lake")).raw
+    assert [tuple(row) for row in etl.extract_payloads(spark, documents, raw, "20250101T000000").collect()] == [("defects", 20000)]
+    assert size() - before < len(records) / 4

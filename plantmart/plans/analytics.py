@@ -50,7 +50,7 @@ def production_kpis(fact_production: DataFrame, dim_date: DataFrame, dim_factory
             .groupBy("date_sk", "factory_sk", "line_sk")
             .agg(F.sum("units_produced").alias("su"), F.sum("units_defective").alias("sd"),
                  F.sum("efficiency_percentage").alias("se"), F.count("efficiency_percentage").alias("ce")))
-    days = dim_date.where(F.col("year") == year).select("date_sk", "year")
+    days = dim_date.where((F.col("year") == year) & F.col("date_sk").between(lo, hi)).select("date_sk", "year")
     factories = dim_factory.select("factory_sk", "factory_name")
     joined = part.join(days, "date_sk").join(factories, "factory_sk")
     return (joined.groupBy("year", "factory_name", "line_sk")

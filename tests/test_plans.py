@@ -36,6 +36,11 @@ def test_no_python_or_cartesian(spark, data_root, name):
         assert op not in plan, f"{name} plan contains {op}"
 
 
+def test_readings_meet_small_dimensions_without_a_shuffle(spark, data_root):
+    plan = _plan(jobs.fact_sensor_readings(spark, os.path.join(data_root, "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_filters_and_columns_reach_stored_fact(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     lake = Lake(spark, os.path.join(scratch, "lake"))

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantmart.schemas import RAW_SCHEMAS
-from plantmart.session import ensure_utc
 from plantmart.sources import payloads as P
 from plantmart.sources.csv import read_csv, write_csv
 from plantmart.sources.payloads import payload_split, type_records
@@ -162,10 +161,8 @@ def test_snapshots_in_a_store_that_spark_mounts(spark, scratch):
 
 
 def test_snapshots_take_less_room_than_spark_gives_them(spark, scratch):
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
     rows = spark.range(0, 50_000, 1, 1).select("id", F.timestamp_seconds(F.col("id") * 977 % 10**8).alias("at"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
     rows.write.parquet(f"{scratch}/plain")
-    ensure_utc(spark)
     path = SnapshotStore(spark, f"{scratch}/store").write("rows", rows, "20250301T000000")
     size = {folder: sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder)) for folder in (path, f"{scratch}/plain")}
     assert size[path] < 0.75 * size[f"{scratch}/plain"]

@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from plantmart.operators import cleaning
@@ -18,6 +20,17 @@ def test_clean_table_keeps_rows_sharing_an_id(spark):
     assert sorted(cleaning.clean_table(df, "id").collect()) == [(1, "a"), (1, "b")]
 
 
+def test_large_table_is_cleaned_like_any_other(spark, monkeypatch):
+    # Made-up readings: every tenth comes twice, every fifteenth again with another value, and some have no id.
+    monkeypatch.setattr(cleaning, "IDS_PER_TASK", 50)
+    monkeypatch.setattr(cleaning, "MARKS", 256)  # so few that readings with different ids share a mark
+    rows = [(n if n % 7 else None, None if n % 4 else n / 2) for n in range(200)]
+    rows += rows[::10] + [(n, -1.0) for n, _ in rows[::15]]
+    readings = spark.createDataFrame(rows, "reading_id bigint, value double")
+    cleaned = cleaning.clean_whole("sensor_readings", readings)
+    assert Counter(map(tuple, cleaned.collect())) == Counter({row for row in rows if row[0] is not None})
+
+
 def test_dedup_comes_before_fills(spark):
     # A NULL note and the literal default are different rows before the fill, so both survive.
     df = spark.createDataFrame(

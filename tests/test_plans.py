@@ -1,13 +1,16 @@
 """Physical plan checks: no Python in the row path, no cartesian products, filters reach the scans."""
 
 import os
+import re
 
 import pytest
 
 from plantmart import jobs
+from plantmart.operators import cleaning
 from plantmart.plans import analytics
 from plantmart.plans.etl import Lake, build_warehouse, extract_payloads, land_tables
 from plantmart.plans.signals import sensor_followers
+from plantmart.plans.warehouse import Warehouse
 from plantmart.sources.raw import read_table
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -41,6 +44,14 @@ def test_readings_meet_small_dimensions_without_a_shuffle(spark, data_root):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_readings_with_an_id_of_their_own_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "IDS_PER_TASK", 50)
+    readings = spark.range(200).selectExpr("id AS reading_id", "id / 2 AS value")
+    plan = _plan(Warehouse(spark, {"sensor_readings": readings}).cleaned("sensor_readings"))
+    alone = plan[:plan.index("HashAggregate (")]  # the rows that are not compared come first
+    assert "Union (" in alone and "Range (" in alone and not re.search(r"\bExchange \(", alone)
+
+
 def test_filters_and_columns_reach_stored_fact(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     lake = Lake(spark, os.path.join(scratch, "lake"))

@@ -158,17 +158,19 @@ def alert_reading_context(alerts: DataFrame, readings: DataFrame, strict: bool =
     """
     raised = (alerts.select("alert_id", "sensor_id", parse_time("triggered_at", strict).alias("triggered_at"))
               .where(F.col("sensor_id").isNotNull() & F.col("triggered_at").isNotNull()))
-    moments = (readings.select("sensor_id", parse_time("timestamp", strict).alias("at"), "value", "is_anomaly")
-               .where(F.col("sensor_id").isNotNull() & F.year("at").between(2020, 2030)).groupBy("sensor_id", "at")
-               .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.count("value").alias("valued"),
-                    count_if(F.col("is_anomaly")).alias("anomalies")))
+    dated = (readings.select("sensor_id", parse_time("timestamp", strict).alias("at"), "value", "is_anomaly")
+             .where(F.col("sensor_id").isNotNull() & F.year("at").between(2020, 2030)))
     totals = ["n", "total", "valued", "anomalies"]
-    moments = moments.select("sensor_id", "at", *totals, F.struct("at", ratio(F.col("total"), F.col("valued")).alias("value")).alias("last"))
     points = F.array(F.struct(F.col("triggered_at").alias("at"), F.lit(True).alias("before")),
                      F.struct((F.col("triggered_at") - F.expr("INTERVAL 24 HOURS")).alias("at"), F.lit(False).alias("before")))
     looked_up = raised.select("sensor_id", "triggered_at").distinct().select("sensor_id", "triggered_at", F.inline(points))
-    events = (moments.unionByName(looked_up, allowMissingColumns=True)
-              .withColumn("day", F.to_date("at")).withColumn("is_point", F.col("before").isNotNull()))
+    # Each sensor's day comes together once, for the sums per moment as well as for the running totals.
+    events = (dated.unionByName(looked_up, allowMissingColumns=True).withColumn("day", F.to_date("at")).repartition("sensor_id", "day")
+              .groupBy("sensor_id", "day", "at", "triggered_at", "before")
+              .agg(F.count_if(F.col("before").isNull()).alias("n"), F.sum("value").alias("total"), F.count("value").alias("valued"),
+                   count_if(F.col("is_anomaly")).alias("anomalies"))
+              .withColumn("is_point", F.col("before").isNotNull())
+              .withColumn("last", F.when(~F.col("is_point"), F.struct("at", ratio(F.col("total"), F.col("valued")).alias("value")))))
     # Readings at exactly a point's time sort before it: they count up to the alert, but not after the start of its 24 hours.
     day = Window.partitionBy("sensor_id", "day")
     so_far = day.orderBy("at", "is_point").rowsBetween(Window.unboundedPreceding, 0)
@@ -178,9 +180,9 @@ def alert_reading_context(alerts: DataFrame, readings: DataFrame, strict: bool =
              .where("is_point").groupBy("sensor_id", "triggered_at").agg(*[F.sum(c).alias(c) for c in totals], F.max("last").alias("last"))
              .withColumn("day", F.to_date("triggered_at")))
     # The last reading of an earlier day, for alerts before the first reading of theirs: one row per sensor and day.
-    days = (moments.groupBy("sensor_id", F.to_date("at").alias("day")).agg(F.max("last").alias("last"))
+    days = (events.groupBy("sensor_id", "day").agg(F.max("last").alias("last"))
             .unionByName(found.select("sensor_id", "day").distinct(), allowMissingColumns=True)
-            .groupBy("sensor_id", "day").agg(F.max("last").alias("last")))
+            .repartition("sensor_id").groupBy("sensor_id", "day").agg(F.max("last").alias("last")))
     earlier = F.max("last").over(Window.partitionBy("sensor_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
     context = found.join(days.select("sensor_id", "day", earlier.alias("earlier")), ["sensor_id", "day"])
     last = F.coalesce("last", "earlier")

@@ -9,6 +9,7 @@ from plantmart import jobs
 from plantmart.operators import cleaning
 from plantmart.plans import analytics
 from plantmart.plans.etl import Lake, build_warehouse, extract_payloads, land_tables
+from plantmart.plans.operations import alert_reading_context
 from plantmart.plans.signals import sensor_followers
 from plantmart.plans.warehouse import Warehouse
 from plantmart.sources.raw import read_table
@@ -52,6 +53,15 @@ def test_readings_with_an_id_of_their_own_are_not_shuffled(spark, monkeypatch):
     assert "Union (" in alone and "Range (" in alone and not re.search(r"\bExchange \(", alone)
 
 
+def test_alert_context_brings_each_sensor_day_together_once(spark):
+    alerts = spark.createDataFrame([(1, 7, "2025-03-02 06:00:00")], "alert_id bigint, sensor_id bigint, triggered_at string")
+    readings = spark.createDataFrame([(7, "2025-03-01 07:00:00", 2.0, True), (7, "2025-03-01 07:00:00", 4.0, False), (7, "2025-03-01 05:00:00", 9.0, True)],
+                                     "sensor_id bigint, timestamp string, value double, is_anomaly boolean")
+    context = alert_reading_context(alerts, readings)
+    assert not re.search(r"hashpartitioning\(sensor_id#\d+L, at#", _plan(context))
+    assert [(r.last_value, r.readings_24h, r.mean_24h, r.anomalies_24h) for r in context.collect()] == [(3.0, 2, 3.0, 1)]
+
+
 def test_filters_and_columns_reach_stored_fact(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     lake = Lake(spark, os.path.join(scratch, "lake"))

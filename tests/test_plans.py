@@ -8,11 +8,12 @@ import pytest
 from plantmart import jobs
 from plantmart.operators import cleaning
 from plantmart.plans import analytics
-from plantmart.plans.etl import Lake, build_warehouse, extract_payloads, land_tables
+from plantmart.plans.etl import Lake, _with_history, build_warehouse, extract_payloads, land_tables
 from plantmart.plans.operations import alert_reading_context
 from plantmart.plans.signals import sensor_followers
 from plantmart.plans.warehouse import Warehouse
 from plantmart.sources.raw import read_table
+from plantmart.sources.snapshots import SnapshotStore
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -62,6 +63,21 @@ def test_alert_context_brings_each_sensor_day_together_once(spark):
     assert [(r.last_value, r.readings_24h, r.mean_24h, r.anomalies_24h) for r in context.collect()] == [(3.0, 2, 3.0, 1)]
 
 
+def test_stored_rollup_is_not_shuffled_to_choose_its_days(spark, scratch):
+    rollups = SnapshotStore(spark, f"{scratch}/rollups")
+    rollup = spark.createDataFrame([(20250301, 7, 5), (20250302, 7, 2)], "date_sk int, sensor_sk bigint, reading_count bigint")
+    rollups.write("daily_sensor_rollup", rollup, "20250303T000000")
+    fresh = spark.createDataFrame([(20250301, 7, 1), (20250302, 7, 3)], rollup.schema)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rollup were large
+    try:
+        chosen = _with_history(fresh, rollups, "daily_sensor_rollup")
+        assert "SortMergeJoin" not in _plan(chosen)
+        assert sorted(map(tuple, chosen.collect())) == [(20250301, 7, 5), (20250302, 7, 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_filters_and_columns_reach_stored_fact(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     lake = Lake(spark, os.path.join(scratch, "lake"))

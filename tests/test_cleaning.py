@@ -83,3 +83,12 @@ def test_fill_from_column(spark):
     got = [r[0] for r in df.select(cleaning.fill_from_column("acknowledged_at", "resolved_at")).collect()]
     assert got == ["x", "y", None]
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_repeated_ids_are_found_in_few_groups(spark):
+    sparse = [-5, 2 ** 62, 2 ** 62, 7, 7, 7, 8, 200, 201, 201, -70, -70]
+    ids = spark.createDataFrame([(i,) for i in sparse], "id bigint")
+    # 8 stands beside an id that occurs three times, so it may be named too.
+    assert sorted(r.id for r in cleaning.repeated_ids(ids, "id", 3).collect()) == [-70, 7, 8, 201, 2 ** 62]
+    found = cleaning.repeated_ids(spark.range(6400).union(spark.range(63, 65)), "id", 3)
+    assert sorted(r.id for r in found.collect()) == [63, 64]

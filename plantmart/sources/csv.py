@@ -50,12 +50,13 @@ def _flatten_nested(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, single_file: bool = False) -> str:
-    """Write ``df`` as CSV at ``path``, replacing an earlier export there."""
+def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, single_file: bool = False,
+              compression: str = "none") -> str:
+    """Write ``df`` as CSV at ``path``, replacing an earlier export there; ``compression`` is that of each file (``gzip``, for example)."""
     out = _flatten_nested(df)
     if single_file:
         out = out.coalesce(1)
-    opts = dict(CSV_OPTIONS, sep=sep, header=str(header).lower())
+    opts = dict(CSV_OPTIONS, sep=sep, header=str(header).lower(), compression=compression)
     out.write.mode("overwrite").options(**opts).csv(path)
     return path
 

@@ -256,3 +256,20 @@ def test_records_of_documents_take_less_room_than_their_text(spark, scratch):
     raw = etl.Lake(spark, os.path.join(scratch, "lake")).raw
     assert [tuple(row) for row in etl.extract_payloads(spark, documents, raw, "20250101T000000").collect()] == [("defects", 20000)]
     assert size() - before < len(records) / 4
+
+
+def test_exports_are_compressed_text(spark, scratch):
+    import glob
+    import gzip
+
+    lake = etl.Lake(spark, os.path.join(scratch, "lake"))
+    rows = spark.range(5000).selectExpr("id", "if(id % 2 = 0, 'stopped, \"cleaned\"', null) AS note")
+    lake.output.write("fact_stop", rows, lake.next_version())
+    assert etl.export_tables(spark, lake.output, lake.exports).first().row_count == 5000
+    files = glob.glob(os.path.join(lake.exports, "fact_stop.csv", "part-*"))
+    assert files
+    for name in files:
+        with gzip.open(name, "rt", encoding="utf-8") as text:
+            assert text.readline() == "id,note\n"
+    back = read_csv(spark, os.path.join(lake.exports, "fact_stop.csv"), rows.schema)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
